@@ -65,18 +65,64 @@ def drop_repeated_quotes(raw: DataFrame,
 
 
 def clean_quotes(raw: DataFrame, block_rows: int = sequence.DEFAULT_BLOCK_ROWS,
-                 numbered: str | None = None) -> DataFrame:
+                 numbered: str | None = None, state: DataFrame | None = None) -> DataFrame:
     """Drop repeats, then flag bad ticks and number by the high-water rule.
 
     Adds ``is_bad`` (broker time below the previous kept quote's) and
     ``tick_no`` (0 when the receive millisecond passes every earlier one of
     the feed, else the previous number plus one).  With ``numbered`` naming a
     boolean column, only those rows are numbered; the rest still count for
-    ``is_bad``.  Keeps ``_feed`` and ``_blk`` for callers that continue.
+    ``is_bad``.  ``state`` (see ``feed_state``) continues each feed from an
+    earlier run, so runs over consecutive slices of a feed give the same
+    result as one run over all of it.  Keeps ``_feed`` and ``_blk``.
     """
-    kept = sequence.drop_repeats(_prepare(raw, block_rows), REPEAT_FIELDS, "seq")
+    prepared = _prepare(raw, block_rows)
+    last = None if state is None else state.select(sequence.FEED, F.col("last_raw").alias("_last"))
+    kept = sequence.drop_repeats(prepared, REPEAT_FIELDS, "seq", initial=last)
     kept = kept.withColumn(RECV_MARK, _recv_mark())
-    return sequence.flag_and_number(kept, "broker_epoch", RECV_MARK, "seq", numbered)
+    init = None if state is None else state.select(
+        sequence.FEED, F.col("last_epoch").alias("_last_epoch"),
+        F.col("high_mark").alias("_high"), F.col("last_tick").alias("_last_tick"))
+    return sequence.flag_and_number(kept, "broker_epoch", RECV_MARK, "seq", numbered, init)
+
+
+STATE_SCHEMA = (f"{sequence.FEED} struct<broker_name:string,broker_tz:string,is_demo:boolean,"
+                "symbol:string>, last_raw struct<broker_epoch:bigint,bid:double,ask:double,"
+                "last:double,volume:bigint>, last_seq bigint, last_epoch bigint, "
+                "high_mark bigint, last_tick int")
+
+
+def feed_state(raw: DataFrame, cleaned: DataFrame, numbered: str | None = None,
+               previous: DataFrame | None = None) -> DataFrame:
+    """Per-feed end state after a run, to continue the next run from.
+
+    ``raw`` are the run's raw quotes, ``cleaned`` the output of
+    ``clean_quotes`` on them.  Feeds absent from the run keep ``previous``.
+    One row per feed: last raw quote values, last seq, last kept broker
+    epoch, highest numbered receive mark and last tick number.
+    """
+    row = F.struct(*[F.col(c) for c in REPEAT_FIELDS])
+    raw_last = (sequence.with_feed_key(raw, schemas.FEED_COLUMNS).groupBy(sequence.FEED)
+                .agg(F.max_by(row, "seq").alias("last_raw"), F.max("seq").alias("last_seq")))
+    use = F.col(numbered) if numbered else F.lit(True)
+    kept = (cleaned.groupBy(sequence.FEED)
+            .agg(F.max_by("broker_epoch", "seq").alias("last_epoch"),
+                 F.max(F.when(use, F.col(RECV_MARK))).alias("high_mark"),
+                 F.max_by(F.when(use, F.col("tick_no")),
+                          F.when(use, F.col("seq"))).alias("last_tick")))
+    now = raw_last.join(kept, sequence.FEED, "left")
+    if previous is None:
+        return now.select("_feed", "last_raw", "last_seq", "last_epoch", "high_mark", "last_tick")
+    p = previous.select(*[F.col(c).alias(f"p_{c}") if c != sequence.FEED else F.col(c)
+                          for c in previous.columns])
+    merged = now.join(p, sequence.FEED, "full_outer")
+    return merged.select(
+        sequence.FEED,
+        F.coalesce("last_raw", "p_last_raw").alias("last_raw"),
+        F.coalesce("last_seq", "p_last_seq").alias("last_seq"),
+        F.coalesce("last_epoch", "p_last_epoch").alias("last_epoch"),
+        F.greatest("high_mark", "p_high_mark").alias("high_mark"),
+        F.coalesce("last_tick", "p_last_tick").alias("last_tick"))
 
 
 def flag_bad_ticks(raw: DataFrame, block_rows: int = sequence.DEFAULT_BLOCK_ROWS) -> DataFrame:

@@ -67,17 +67,23 @@ def _before_block() -> Window:
 
 
 def previous_row(df: DataFrame, order: list[str], order_key: Column,
-                 values: list[str], name: str = "_prev") -> DataFrame:
+                 values: list[str], name: str = "_prev",
+                 initial: DataFrame | None = None) -> DataFrame:
     """Add ``name``: struct of ``values`` of the previous row in feed order.
 
-    Null for the first row of a feed.  ``order_key`` must be a single
-    orderable expression equal in order to ``order`` (used to pick each
-    block's last row with a hash aggregate).
+    Null for the first row of a feed, unless ``initial`` (columns ``_feed``
+    and ``_last``, a struct of ``values``) gives the row before the first
+    one, e.g. from an earlier run.  ``order_key`` must be a single orderable
+    expression equal in order to ``order`` (used to pick each block's last
+    row with a hash aggregate).
     """
     row = F.struct(*[F.col(v) for v in values])
     lagged = df.withColumn(name, F.lag(row).over(_in_block(order)))
     last = (lagged.groupBy(FEED, BLOCK)
             .agg(F.max_by(row, order_key).alias("_last")))
+    if initial is not None:
+        last = last.unionByName(initial.select(
+            FEED, F.lit(-1).cast("long").alias(BLOCK), "_last"))
     carry = (last.withColumn("_carry", F.lag("_last").over(_over_blocks()))
              .select(FEED, BLOCK, "_carry"))
     return (lagged.join(carry, [FEED, BLOCK], "left")
@@ -93,20 +99,22 @@ def same_values(a: Column, b: Column, fields: list[str]) -> Column:
     return cond
 
 
-def drop_repeats(df: DataFrame, values: list[str], order: str = "seq") -> DataFrame:
+def drop_repeats(df: DataFrame, values: list[str], order: str = "seq",
+                 initial: DataFrame | None = None) -> DataFrame:
     """Keep rows whose ``values`` differ from the previous row of the feed.
 
     Expects ``_feed`` and ``_blk``.  Replayed copies of a row (same order key)
-    are dropped too, since a copy equals the row before it.
+    are dropped too, since a copy equals the row before it.  ``initial``
+    (``_feed``, ``_last``) is the last row of an earlier run, if any.
     """
-    with_prev = previous_row(df, [order], F.col(order), values)
+    with_prev = previous_row(df, [order], F.col(order), values, initial=initial)
     keep = F.col("_prev").isNull() | ~same_values(
         F.struct(*[F.col(v) for v in values]), F.col("_prev"), values)
     return with_prev.filter(keep).drop("_prev")
 
 
 def flag_and_number(df: DataFrame, epoch: str, mark: str, order: str = "seq",
-                    counted: str | None = None) -> DataFrame:
+                    counted: str | None = None, initial: DataFrame | None = None) -> DataFrame:
     """Add ``is_bad`` and ``tick_no`` (high-water rule) in one pass.
 
     ``is_bad``: ``epoch`` strictly below the previous row's.  ``tick_no``: 0
@@ -114,7 +122,9 @@ def flag_and_number(df: DataFrame, epoch: str, mark: str, order: str = "seq",
     the previous numbered row's number plus one.  When ``counted`` names a
     boolean column, only those rows are numbered (the others get null and
     do not move the high-water mark) while all rows take part in ``is_bad``.
-    Expects ``_feed`` and ``_blk``.
+    ``initial`` carries an earlier run's end state per feed: ``_last_epoch``,
+    ``_high`` (highest numbered mark) and ``_last_tick`` (number of the last
+    numbered row).  Expects ``_feed`` and ``_blk``.
     """
     w = _in_block([order])
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -133,6 +143,15 @@ def flag_and_number(df: DataFrame, epoch: str, mark: str, order: str = "seq",
         F.max_by(epoch, order).alias("_last_epoch"),
         F.max(F.when(F.col("_use"), F.col(mark))).alias("_bmax"),
         F.max(F.when(F.col("_lraise"), F.col("_li"))).alias("_bfirst")))
+    if initial is not None:
+        # The earlier run, seen as one block before all others: its last
+        # numbered row is the (_last_tick + 1)-th since its last reset.
+        summary = summary.unionByName(initial.select(
+            FEED, F.lit(-1).cast("long").alias(BLOCK),
+            F.coalesce(F.col("_last_tick").cast("long") + 1, F.lit(0).cast("long")).alias("_cnt"),
+            F.col("_last_epoch").cast("long").alias("_last_epoch"),
+            F.col("_high").cast("long").alias("_bmax"),
+            F.when(F.col("_last_tick").isNotNull(), F.lit(1).cast("long")).alias("_bfirst")))
     wb = _before_block()
     summary = (summary
                .withColumn("_cnt_before", F.coalesce(F.sum("_cnt").over(wb), F.lit(0)).cast("long"))
