@@ -155,21 +155,31 @@ def reassign_alias(pairs: DataFrame, aliases: DataFrame, links: DataFrame,
 
 
 def apply_timeframe_template(timeframes: DataFrame, pairs: DataFrame,
-                             pair_ids: Iterable[int], run_time=None,
+                             pair_ids, run_time=None,
                              template_pair: int = schemas.TEMPLATE_PAIR_ID) -> DataFrame:
     """New timeframe rows copying the template pair's lengths to ``pair_ids``.
 
+    ``pair_ids`` is a DataFrame with a ``pair_id`` column or a list of ids.
     Lengths a pair already has are skipped; each new row takes the name of
     the lowest template timeframe id of that length.  Ids continue from the
     table's maximum in (pair_id, seconds) order.  Unknown pairs are ignored.
+    The template's lengths (one pair's timeframes, a handful of rows) are
+    read once and attached to every pair as a literal array, so the pairs
+    are never joined to the template as a product.
     """
-    ids = sorted(set(int(p) for p in pair_ids))
+    if not isinstance(pair_ids, DataFrame):
+        spark = timeframes.sparkSession
+        pair_ids = spark.createDataFrame([(int(p),) for p in set(pair_ids)], "pair_id int")
     template = (timeframes.filter(F.col("pair_id") == template_pair)
-                .groupBy("seconds").agg(F.min_by("name", "timeframe_id").alias("name")))
-    # Each template length once per listed pair id, keeping only known pairs.
-    candidates = (template.withColumn("pair_id", F.explode(F.array(*[F.lit(p) for p in ids])
-                                                           if ids else F.array().cast("array<int>")))
-                  .join(pairs.select("pair_id"), "pair_id", "left_semi"))
+                .groupBy("seconds").agg(F.min_by("name", "timeframe_id").alias("name"))
+                .orderBy("seconds").collect())
+    lengths = F.array(*[F.struct(F.lit(int(r["seconds"])).alias("seconds"),
+                                 F.lit(r["name"]).alias("name")) for r in template]) \
+        if template else F.array().cast("array<struct<seconds:int,name:string>>")
+    candidates = (pair_ids.select("pair_id").distinct()
+                  .join(pairs.select("pair_id"), "pair_id", "left_semi")
+                  .select("pair_id", F.explode(lengths).alias("_t"))
+                  .select("pair_id", "_t.seconds", "_t.name"))
     missing = candidates.join(timeframes.select("pair_id", "seconds"),
                               ["pair_id", "seconds"], "left_anti")
     numbered = _next_ids(missing, timeframes, "timeframe_id", ["pair_id", "seconds"])
