@@ -145,11 +145,15 @@ def number_ticks_by_run(raw: DataFrame,
 
 
 def with_clocks(df: DataFrame) -> DataFrame:
-    """Add broker_ts and recv_ts (UTC instants) from the two wall clocks."""
+    """Add broker_ts and recv_ts (UTC instants) from the two wall clocks.
+
+    Both are null for a row whose zones are not IANA region names.
+    """
+    ok = zones_ok()
     return (df
-            .withColumn("broker_ts", timefn.broker_instant("broker_epoch", "broker_tz"))
-            .withColumn("recv_ts", timefn.wall_to_instant(
-                timefn.truncate_ms("recv_local"), "machine_tz")))
+            .withColumn("broker_ts", F.when(ok, timefn.broker_instant("broker_epoch", "broker_tz")))
+            .withColumn("recv_ts", F.when(ok, timefn.wall_to_instant(
+                timefn.truncate_ms("recv_local"), "machine_tz"))))
 
 
 def normalize_clocks(raw: DataFrame) -> DataFrame:

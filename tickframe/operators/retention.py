@@ -7,6 +7,7 @@ new version of the tick table to a target folder (partitioned by
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,14 +90,34 @@ def compact_ticks(spark: SparkSession, ticks: DataFrame, target: str,
     return written.groupBy(store.TICK_PARTITION).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def stage_to_warehouse(ticks: DataFrame, cutoff, target_path: str, existing: DataFrame) -> DataFrame:
-    """Append ticks older than ``cutoff`` whose key is not yet in the target.
+def write_ticks(ticks: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a tick table partitioned by broker date."""
+    (store.with_broker_date(ticks.select(*schemas.TICK_COLUMNS))
+     .write.mode(mode).partitionBy(store.TICK_PARTITION).parquet(path))
 
-    ``existing`` is the target tick table as it stands.  Returns the
-    appended rows (read back from what this run wrote).
+
+STAGED_RUN = "staged_run"
+
+
+def stage_to_warehouse(spark: SparkSession, ticks: DataFrame, cutoff, target_path: str) -> DataFrame:
+    """Append ticks older than ``cutoff`` whose key is not yet in the target tick table.
+
+    The target's keys are read once and met in an anti join (broadcast
+    when small, shuffled otherwise).  Each run tags its rows with a run id
+    column, so the rows it appended can be read back; a rerun finds every
+    key present and appends nothing.  Returns the appended rows.
     """
     key = ["pair_id", "recv_ts", "tick_no"]
+    try:
+        existing = spark.read.parquet(target_path).select(*key)
+    except Exception:
+        existing = spark.createDataFrame([], "pair_id int, recv_ts timestamp, tick_no int")
+    run = uuid.uuid4().hex
     new = (ticks.filter(F.col("broker_ts") < F.lit(cutoff).cast("timestamp"))
            .select(*schemas.TICK_COLUMNS)
-           .join(existing.select(*key), key, "left_anti"))
-    return new
+           .join(existing, key, "left_anti"))
+    (store.with_broker_date(new).withColumn(STAGED_RUN, F.lit(run))
+     .write.mode("append").partitionBy(store.TICK_PARTITION).parquet(target_path))
+    return (spark.read.option("mergeSchema", "true").parquet(target_path)
+            .filter(F.col(STAGED_RUN) == run)
+            .select(*schemas.TICK_COLUMNS))
