@@ -7,6 +7,8 @@ columns are wall-clock times whose zone is given by another column.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import types as T
 
 PRICE = T.DecimalType(15, 5)
@@ -15,8 +17,26 @@ TRADE_PRICE = T.DecimalType(19, 5)
 LOT = T.DecimalType(5, 4)
 
 
+_SIMPLE = {"INT": T.IntegerType(), "BIGINT": T.LongType(), "STRING": T.StringType(),
+           "BOOLEAN": T.BooleanType(), "DOUBLE": T.DoubleType(), "TIMESTAMP": T.TimestampType(),
+           "TIMESTAMP_NTZ": T.TimestampNTZType(), "DATE": T.DateType()}
+
+
+def _type(name: str) -> T.DataType:
+    name = name.strip().upper()
+    if name.startswith("DECIMAL("):
+        precision, scale = name[len("DECIMAL("):-1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SIMPLE[name]
+
+
 def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+    """A flat schema from ``name TYPE, ...`` (no session needed)."""
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", ddl):
+        name, kind = part.strip().split(None, 1)
+        fields.append(T.StructField(name, _type(kind), True))
+    return T.StructType(fields)
 
 
 RAW_QUOTES = _schema(
