@@ -113,6 +113,37 @@ def current_table(spark: SparkSession, target: str, name: str, fallback: str | N
     return store.read_table(spark, fallback, name)
 
 
+def clean_batch(raw: DataFrame, block_rows: int = sequence.DEFAULT_BLOCK_ROWS,
+                state: DataFrame | None = None) -> DataFrame:
+    """Zone-valid quotes cleaned per feed: repeats dropped, is_bad and tick_no added.
+
+    Rows with unusable prices stay in (they count for repeats and bad
+    flags) with ``_price_ok`` false and no tick number.
+    """
+    accepted = raw.filter(clean.zones_ok())
+    return clean.clean_quotes(accepted.withColumn(OK, clean.prices_ok()), block_rows,
+                              numbered=OK, state=state)
+
+
+def ticks_from_clean(cleaned: DataFrame, brokers: DataFrame, pairs: DataFrame,
+                     stored: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Keyed ticks (with seq) from cleaned quotes; collisions renumbered against ``stored``.
+
+    ``keep`` names extra columns of ``cleaned`` to carry along.
+    """
+    good = clean.with_prices(clean.with_clocks(cleaned.filter(F.col(OK))))
+    feeds = clean.catalog_feeds(brokers, pairs)
+    keyed = good.join(feeds, schemas.FEED_COLUMNS)
+    new = keyed.select(*schemas.TICK_COLUMNS, "seq", *(keep or []))
+    return clean.resolve_key_collisions(new, stored.select(*schemas.TICK_COLUMNS))
+
+
+def rejects_of(raw: DataFrame) -> DataFrame:
+    return (clean.distinct_quotes(raw).withColumn("reason", clean.reject_reason())
+            .filter(F.col("reason").isNotNull())
+            .select("seq", "broker_name", "symbol", "reason"))
+
+
 def build_ticks(raw: DataFrame, brokers: DataFrame, pairs: DataFrame, stored: DataFrame,
                 block_rows: int = sequence.DEFAULT_BLOCK_ROWS,
                 state: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -120,24 +151,20 @@ def build_ticks(raw: DataFrame, brokers: DataFrame, pairs: DataFrame, stored: Da
 
     ``stored`` ticks take part in key-collision renumbering only.
     """
-    accepted = raw.filter(clean.zones_ok())
-    cleaned = clean.clean_quotes(accepted.withColumn(OK, clean.prices_ok()), block_rows,
-                                 numbered=OK, state=state)
-    good = clean.with_prices(clean.with_clocks(cleaned.filter(F.col(OK))))
-    feeds = clean.catalog_feeds(brokers, pairs)
-    keyed = good.join(feeds, schemas.FEED_COLUMNS)
-    new = keyed.select(*schemas.TICK_COLUMNS, "seq")
-    resolved = clean.resolve_key_collisions(new, stored.select(*schemas.TICK_COLUMNS))
-    rejected_seqs = (clean.distinct_quotes(raw).withColumn("reason", clean.reject_reason())
-                     .filter(F.col("reason").isNotNull())
-                     .select("seq", "broker_name", "symbol", "reason"))
-    return resolved, rejected_seqs, cleaned
+    cleaned = clean_batch(raw, block_rows, state)
+    return ticks_from_clean(cleaned, brokers, pairs, stored), rejects_of(raw), cleaned
 
 
 def ingest(spark: SparkSession, raw: DataFrame, cat: dict[str, DataFrame], stored: DataFrame,
            target: str, batch_id: str, block_rows: int = sequence.DEFAULT_BLOCK_ROWS,
-           state: DataFrame | None = None, run_time=None) -> IngestResult:
-    """Ingest one batch of raw quotes into the store at ``target``."""
+           state: DataFrame | None = None, run_time=None, register: bool = True) -> IngestResult:
+    """Ingest one batch of raw quotes into the store at ``target``.
+
+    With ``register`` false the catalog in ``cat`` is taken as already
+    registered for these quotes.  The cleaned rows are written once under
+    ``<target>/cleaned`` and both the ticks and the per-feed end state are
+    derived from that copy, so the cleaning runs once per batch.
+    """
     from tickframe.session import prepare
     prepare(spark)
     ticks_path = store.table_path(target, "ticks")
@@ -146,21 +173,25 @@ def ingest(spark: SparkSession, raw: DataFrame, cat: dict[str, DataFrame], store
         rejects = spark.read.parquet(store.table_path(target, "quarantine")).filter(
             F.col(BATCH) == batch_id)
         return IngestResult(written.select(*schemas.TICK_COLUMNS), rejects.drop(BATCH), True)
-    registered = register_catalog(spark, raw, cat, target, run_time)
-    new, rejects, cleaned = build_ticks(raw, registered["brokers"], registered["pairs"],
-                                        stored, block_rows, state)
+    registered = register_catalog(spark, raw, cat, target, run_time) if register else cat
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    cleaned_path = store.table_path(target, "cleaned")
+    cleaned = clean_batch(raw, block_rows, state)
+    cleaned.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite") \
+        .partitionBy(BATCH).parquet(cleaned_path)
+    cleaned = spark.read.schema(cleaned.schema).parquet(f"{cleaned_path}/{BATCH}={batch_id}")
+    new = ticks_from_clean(cleaned, registered["brokers"], registered["pairs"], stored)
     (store.with_broker_date(new.select(*schemas.TICK_COLUMNS))
      .withColumn(BATCH, F.lit(batch_id))
+     .repartitionByRange(store.TICK_PARTITION, "pair_id", "recv_ts")
      .write.mode("overwrite").partitionBy(store.TICK_PARTITION, BATCH).parquet(ticks_path))
-    (rejects.withColumn(BATCH, F.lit(batch_id))
+    (rejects_of(raw).withColumn(BATCH, F.lit(batch_id))
      .write.mode("overwrite").partitionBy(BATCH).parquet(store.table_path(target, "quarantine")))
     state_df = clean.feed_state(raw.filter(clean.zones_ok()), cleaned, OK, state)
     (state_df.withColumn(BATCH, F.lit(batch_id))
      .write.mode("overwrite").partitionBy(BATCH).parquet(store.table_path(target, "feed_state")))
     written = spark.read.parquet(ticks_path).filter(F.col(BATCH) == batch_id)
-    count = written.count()
-    spark.createDataFrame([(batch_id, count)], "batch string, rows bigint") \
+    spark.createDataFrame([(batch_id,)], "batch string") \
         .withColumn("committed_at", F.current_timestamp()) \
         .write.mode("append").parquet(_log_path(target))
     rejects_back = spark.read.parquet(store.table_path(target, "quarantine")).filter(
@@ -186,24 +217,96 @@ def stored_ticks(spark: SparkSession, target: str, fallback: DataFrame) -> DataF
     return fallback.select(*schemas.TICK_COLUMNS).unionByName(mine)
 
 
+DAY_PREFIX = "day-"
+
+
+def _day_batch() -> F.Column:
+    return F.concat(F.lit(DAY_PREFIX), F.date_format(F.to_date("recv_local"), "yyyy-MM-dd"))
+
+
+def day_state_deltas(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Per (feed, day batch): the end state of the feeds that had quotes that day.
+
+    Columns as ``clean.feed_state`` plus ``batch``; a null means the day
+    did not move that part of the state (no kept or no numbered quote).
+    """
+    row = F.struct(*[F.col(c) for c in clean.REPEAT_FIELDS])
+    raw_last = (sequence.with_feed_key(raw, schemas.FEED_COLUMNS).groupBy(sequence.FEED, BATCH)
+                .agg(F.max_by(row, "seq").alias("last_raw"), F.max("seq").alias("last_seq")))
+    use = F.col(OK)
+    kept = (cleaned.groupBy(sequence.FEED, BATCH)
+            .agg(F.max_by("broker_epoch", "seq").alias("last_epoch"),
+                 F.max(F.when(use, F.col(clean.RECV_MARK))).alias("high_mark"),
+                 F.max_by(F.when(use, F.col("tick_no")), F.when(use, F.col("seq"))).alias("last_tick")))
+    return raw_last.join(kept, [sequence.FEED, BATCH], "left")
+
+
+def state_after(spark: SparkSession, target: str, batch_id: str | None = None) -> DataFrame | None:
+    """Per-feed state after ``batch_id`` (default: after every written batch).
+
+    Folds the per-batch deltas: each part comes from the latest batch
+    that set it, the receive high-water mark is the maximum.
+    """
+    try:
+        deltas = spark.read.parquet(store.table_path(target, "feed_state"))
+    except Exception:
+        return None
+    if batch_id is not None:
+        deltas = deltas.filter(F.col(BATCH) <= batch_id)
+    b = F.col(BATCH)
+
+    def latest(c):
+        return F.max_by(c, F.when(F.col(c).isNotNull(), b)).alias(c)
+
+    folded = deltas.groupBy(sequence.FEED).agg(
+        latest("last_raw"), latest("last_seq"), latest("last_epoch"),
+        F.max("high_mark").alias("high_mark"), latest("last_tick"))
+    return folded
+
+
 def incremental_ingest(spark: SparkSession, raw: DataFrame, source: str, target: str,
                        block_rows: int = sequence.DEFAULT_BLOCK_ROWS, run_time=None) -> DataFrame:
-    """Ingest ``raw`` day by day (UTC date of recv_local), carrying per-feed state.
-
-    Each day is one batch named ``day-YYYY-MM-DD``; days already in the log
-    are skipped.  The result equals one ingest over all quotes.  The list of
-    days is a small driver-side list (one entry per date).
+    """Ingest ``raw`` as daily batches (UTC date of recv_local), carrying per-feed state.
+
+    Days already in the ingest log are skipped.  Pending days continue
+    every feed from the state stored by the written days; they are cleaned
+    in one blocked pass over all of them, which gives exactly what running
+    them one after another gives (the per-feed scan carries the previous
+    quote, high-water mark and counter across block edges, whether a
+    block ends at a day or anywhere else).  Each day is written, logged
+    and given its own state delta under the batch id ``day-YYYY-MM-DD``,
+    so a later run, or a rerun of a written day, continues exactly.
+    The catalog is registered for the pending quotes before any tick is
+    written.  Returns the whole tick table of ``target``.
     """
-    days = [r[0] for r in raw.select(F.to_date("recv_local").alias("d")).distinct()
-            .orderBy("d").collect()]
-    base_ticks = store.read_table(spark, source, "ticks")
-    state = None
-    for day in days:
-        batch = f"day-{day.isoformat()}"
-        cat = {n: current_table(spark, target, n, source)
-               for n in ("brokers", "pairs", "aliases", "pair_aliases")}
-        part = raw.filter(F.to_date("recv_local") == F.lit(day))
-        ingest(spark, part, cat, stored_ticks(spark, target, base_ticks), target, batch,
-               block_rows, state, run_time)
-        state = feed_state_after(spark, target, batch)
+    from tickframe.session import prepare
+    prepare(spark)
+    done = sorted(written_batches(spark, target))
+    days = raw.withColumn(BATCH, _day_batch())
+    pending = days.filter(~F.col(BATCH).isin(done)) if done else days
+    cat = {n: current_table(spark, target, n, source)
+           for n in ("brokers", "pairs", "aliases", "pair_aliases")}
+    registered = register_catalog(spark, pending.drop(BATCH), cat, target, run_time)
+    state = state_after(spark, target) if done else None
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    cleaned_path = store.table_path(target, "cleaned")
+    cleaned = clean_batch(pending, block_rows, state)
+    cleaned.write.mode("overwrite").partitionBy(BATCH).parquet(cleaned_path)
+    written_days = [r[0] for r in pending.select(BATCH).distinct().collect()]
+    cleaned = (spark.read.schema(cleaned.schema).parquet(cleaned_path)
+               .filter(F.col(BATCH).isin(written_days)))
+    stored = stored_ticks(spark, target, store.read_table(spark, source, "ticks"))
+    new = ticks_from_clean(cleaned, registered["brokers"], registered["pairs"], stored, [BATCH])
+    ticks_path = store.table_path(target, "ticks")
+    (store.with_broker_date(new.select(*schemas.TICK_COLUMNS, BATCH))
+     .repartitionByRange(store.TICK_PARTITION, "pair_id", "recv_ts")
+     .write.mode("overwrite").partitionBy(store.TICK_PARTITION, BATCH).parquet(ticks_path))
+    (rejects_of(pending).join(pending.select("seq", BATCH).distinct(), "seq")
+     .write.mode("overwrite").partitionBy(BATCH).parquet(store.table_path(target, "quarantine")))
+    (day_state_deltas(pending.filter(clean.zones_ok()), cleaned)
+     .write.mode("overwrite").partitionBy(BATCH).parquet(store.table_path(target, "feed_state")))
+    if written_days:
+        spark.createDataFrame([(d,) for d in sorted(written_days)], "batch string") \
+            .withColumn("committed_at", F.current_timestamp()) \
+            .write.mode("append").parquet(_log_path(target))
     return store.read_table(spark, target, "ticks").select(*schemas.TICK_COLUMNS)
