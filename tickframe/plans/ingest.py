@@ -21,6 +21,7 @@ exactly as one run over all quotes would.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,10 +79,10 @@ def register_catalog(spark: SparkSession, raw: DataFrame, cat: dict[str, DataFra
 def _materialize(spark: SparkSession, df: DataFrame, target: str, name: str) -> DataFrame:
     """Write a catalog table as the target's new version and read it back.
 
-    Each version goes to its own folder; ``<target>/<name>`` always names the
-    latest through ``catalog_versions``.
+    Each version goes to its own folder, named by the time it was written;
+    ``current_table`` picks the latest from the ``catalog_versions`` log.
     """
-    version = f"{name}_v{_next_version(spark, target, name)}"
+    version = f"{name}_v{time.time_ns()}"
     path = store.table_path(target, version)
     df.write.mode("overwrite").parquet(path)
     spark.createDataFrame([(name, version)], "table_name string, version string") \
@@ -89,15 +90,6 @@ def _materialize(spark: SparkSession, df: DataFrame, target: str, name: str) ->
     return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
-def _next_version(spark: SparkSession, target: str, name: str) -> int:
-    try:
-        n = (spark.read.parquet(store.table_path(target, "catalog_versions"))
-             .filter(F.col("table_name") == name).count())
-    except Exception:
-        n = 0
-    return n + 1
-
-
 def current_table(spark: SparkSession, target: str, name: str, fallback: str | None = None) -> DataFrame:
     """The latest written version of a catalog table, else the fallback store's table."""
     try:
