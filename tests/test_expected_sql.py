@@ -1,25 +1,25 @@
-"""Every job with reference SQL returns exactly what DuckDB returns for it."""
+"""Every job with expected SQL returns exactly what DuckDB returns for it."""
 
 import pytest
 
 from compare import compare
 from tickframe.plans import jobs
 
-NAMES = jobs.reference_sql_names()
+NAMES = jobs.expected_sql_names()
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, small_store, name):
-    compare(getattr(jobs, f"{name}_job")(spark, small_store), small_store, jobs.reference_sql(name))
+def test_job_matches_expected_sql(spark, small_store, name):
+    compare(getattr(jobs, f"{name}_job")(spark, small_store), small_store, jobs.expected_sql(name))
 
 
 @pytest.mark.parametrize("name", ["candles_all_timeframes", "flag_bad_ticks", "number_ticks_by_high_water",
                                   "number_ticks_by_run", "drop_repeated_quotes", "tag_quotes",
                                   "feed_health", "ticks_wide", "quote_staleness", "bad_tick_report"])
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_store, name):
-    compare(getattr(jobs, f"{name}_job")(spark, odd_store), odd_store, jobs.reference_sql(name))
+def test_job_matches_expected_sql_on_odd_rows(spark, odd_store, name):
+    compare(getattr(jobs, f"{name}_job")(spark, odd_store), odd_store, jobs.expected_sql(name))
 
 
 def test_ordered_results_keep_their_order(spark, small_store):
-    compare(jobs.fetch_ticks_job(spark, small_store), small_store, jobs.reference_sql("fetch_ticks"),
+    compare(jobs.fetch_ticks_job(spark, small_store), small_store, jobs.expected_sql("fetch_ticks"),
             ordered=True)

@@ -457,12 +457,12 @@ FROM daily d JOIN {pairs} p ON p.pair_id = d.pair_id
 """
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL stating what the job ``name`` returns, over the store's tables as views."""
     from pathlib import Path
     return (Path(__file__).parent / "sql" / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     from pathlib import Path
     return sorted(p.stem for p in (Path(__file__).parent / "sql").glob("*.sql"))

@@ -212,11 +212,11 @@ def archive_and_purge(spark: SparkSession, ticks: DataFrame, pairs: DataFrame,
     archive.export_archive(ticks, pairs, cutoff, f"{base}/archive")
     back, _ = archive.read_archive(spark, f"{base}/archive")
     back_counts = back.groupBy("pair_id").agg(F.count(F.lit(1)).alias("read_back"))
-    verdict = (plan.join(back_counts, "pair_id", "left")
+    checked = (plan.join(back_counts, "pair_id", "left")
                .withColumn("read_back", F.coalesce("read_back", F.lit(0)).cast("long"))
                .withColumn("purged", F.col("read_back") == F.col("row_count")))
-    verdict = write_and_read(spark, verdict, base, "retention_verdict")
-    verified = verdict.filter("purged").select("pair_id")
+    checked = write_and_read(spark, checked, base, "retention_check")
+    verified = checked.filter("purged").select("pair_id")
     cut = F.lit(cutoff).cast("timestamp")
     old = (F.col("broker_ts") < cut)
     marked = ticks.join(verified.withColumn("_ok", F.lit(True)), "pair_id", "left")
@@ -225,7 +225,7 @@ def archive_and_purge(spark: SparkSession, ticks: DataFrame, pairs: DataFrame,
         .partitionBy(store.TICK_PARTITION).parquet(f"{base}/ticks")
     spark.range(1).select(cut.alias("cutoff"), F.current_timestamp().alias("purged_at")) \
         .write.mode("append").parquet(f"{base}/purge_log")
-    return verdict.select("pair_id", "row_count", "read_back", "purged")
+    return checked.select("pair_id", "row_count", "read_back", "purged")
 
 
 # Ad hoc SQL ------------------------------------------------------------------
