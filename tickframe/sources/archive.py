@@ -63,8 +63,12 @@ def export_archive(ticks: DataFrame, pairs: DataFrame, cutoff, path: str) -> Dat
     """
     old = (ticks.filter(F.col("broker_ts") < F.lit(cutoff).cast("timestamp"))
            .join(pairs.select("pair_id", "broker_id", "symbol"), "pair_id"))
-    (old.select(*archive_text_columns(old), "broker_id", "symbol")
-     .repartition("broker_id", "symbol")
+    # Range partitioning keeps each output file a contiguous stretch of one
+    # feed and splits a hot feed over many tasks (hash partitioning on the
+    # folder columns would send a whole feed to one task).
+    (old.select(*archive_text_columns(old), "broker_id", "symbol", "recv_ts")
+     .repartitionByRange("broker_id", "symbol", "recv_ts")
+     .drop("recv_ts")
      .write.mode("overwrite").partitionBy("broker_id", "symbol")
      .option("header", True).option("compression", "bzip2").option("nullValue", "")
      .csv(path))
