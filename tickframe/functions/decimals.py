@@ -53,9 +53,30 @@ def round_exact(x, precision: int, scale: int) -> Column:
     return F.when(is_finite(x), signed)
 
 
+def round_fast(x, precision: int, scale: int) -> Column:
+    """``round_exact`` with a double-arithmetic fast path.
+
+    ``|x| * 10^scale`` is off from the exact product by at most a few units
+    in its last place, so when its fraction is clearly away from one half
+    ``floor(y + 0.5)`` is already the exactly rounded integer and is scaled
+    back with an exact decimal multiplication.  Only values within that
+    error of a half (rare) take the exact decimal path.
+    """
+    x = _col(x)
+    a = F.abs(x)
+    y = a * F.lit(float(10 ** scale))
+    frac = y - F.floor(y)
+    safe = F.abs(frac - F.lit(0.5)) > (y * F.lit(1e-15) + F.lit(1e-9))
+    target = f"decimal({precision},{scale})"
+    step = F.lit(f"1e-{scale}").cast(f"decimal({scale},{scale})") if scale else F.lit(1)
+    n = F.floor(y + F.lit(0.5)).cast("decimal(20,0)")
+    quick = F.when(x < 0, -(n * step)).otherwise(n * step).try_cast(target)
+    return F.when(is_finite(x) & safe & (y < F.lit(1e17)), quick).otherwise(round_exact(x, precision, scale))
+
+
 def round_price(x, precision: int = 15, scale: int = 5) -> Column:
     """A quote price as ``decimal(15,5)``, exactly rounded; null when unusable."""
-    return round_exact(x, precision, scale)
+    return round_fast(x, precision, scale)
 
 
 def whole_volume(v) -> Column:

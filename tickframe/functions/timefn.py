@@ -70,9 +70,25 @@ def zone_names() -> list[str]:
     return sorted(zoneinfo.available_timezones())
 
 
+_ZONE_LIST = None
+
+
+def _zone_list_sql() -> str:
+    global _ZONE_LIST
+    if _ZONE_LIST is None:
+        _ZONE_LIST = ", ".join("'" + z.replace("'", "''") + "'" for z in zone_names())
+    return _ZONE_LIST
+
+
 def is_region_zone(zone) -> Column:
-    """True for an IANA zone name; false for null and offsets like ``UTC+2``."""
-    return F.coalesce(_col(zone).isin(zone_names()), F.lit(False))
+    """True for an IANA zone name; false for null and offsets like ``UTC+2``.
+
+    For a column name the test is sent as one SQL ``IN`` expression (a hash
+    set lookup per row), rather than as hundreds of separate literals.
+    """
+    if isinstance(zone, str):
+        return F.expr(f"coalesce(`{zone}` IN ({_zone_list_sql()}), false)")
+    return F.coalesce(zone.isin(zone_names()), F.lit(False))
 
 
 def unix_ms(ts) -> Column:

@@ -34,6 +34,19 @@ def accepted_quotes(raw: DataFrame) -> DataFrame:
     return raw.filter(timefn.is_region_zone("broker_tz") & timefn.is_region_zone("machine_tz"))
 
 
+def first_quotes(raw: DataFrame) -> DataFrame:
+    """The first accepted quote of every feed (feed columns, seq, zones, point, digits).
+
+    Registration only needs each feed's first seq and first point and
+    digits, so it can run on this one-row-per-feed summary instead of on
+    all quotes; ``new_brokers``, ``new_pairs`` and ``batch_pair_ids`` give
+    the same result on it as on the quotes.
+    """
+    first = F.min_by(F.struct("seq", "machine_tz", "point", "digits"), "seq").alias("_q")
+    return (accepted_quotes(raw).groupBy(*schemas.FEED_COLUMNS).agg(first)
+            .select(*schemas.FEED_COLUMNS, "_q.seq", "_q.machine_tz", "_q.point", "_q.digits"))
+
+
 def new_brokers(raw: DataFrame, brokers: DataFrame, run_time=None) -> DataFrame:
     """Broker rows to create: (name, zone, is_demo) of accepted quotes not in the catalog.
 

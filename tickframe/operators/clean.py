@@ -48,7 +48,7 @@ def _recv_mark() -> F.Column:
 
 def _prepare(raw: DataFrame, block_rows: int) -> DataFrame:
     keyed = sequence.with_feed_key(raw, schemas.FEED_COLUMNS)
-    return sequence.assign_seq_blocks(keyed, "seq", block_rows)
+    return sequence.materialize(sequence.assign_seq_blocks(keyed, "seq", block_rows))
 
 
 def drop_repeated_quotes(raw: DataFrame,
@@ -79,7 +79,7 @@ def clean_quotes(raw: DataFrame, block_rows: int = sequence.DEFAULT_BLOCK_ROWS,
     prepared = _prepare(raw, block_rows)
     last = None if state is None else state.select(sequence.FEED, F.col("last_raw").alias("_last"))
     kept = sequence.drop_repeats(prepared, REPEAT_FIELDS, "seq", initial=last)
-    kept = kept.withColumn(RECV_MARK, _recv_mark())
+    kept = sequence.materialize(kept.withColumn(RECV_MARK, _recv_mark()))
     init = None if state is None else state.select(
         sequence.FEED, F.col("last_epoch").alias("_last_epoch"),
         F.col("high_mark").alias("_high"), F.col("last_tick").alias("_last_tick"))
@@ -140,7 +140,7 @@ def number_ticks_by_run(raw: DataFrame,
                         block_rows: int = sequence.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """seq and tick_no: counts up while the receive millisecond repeats."""
     kept = sequence.drop_repeats(_prepare(raw, block_rows), REPEAT_FIELDS, "seq")
-    kept = kept.withColumn(RECV_MARK, _recv_mark())
+    kept = sequence.materialize(kept.withColumn(RECV_MARK, _recv_mark()))
     return sequence.number_by_run(kept, RECV_MARK, "seq").select("seq", "tick_no")
 
 

@@ -20,6 +20,7 @@ not depend on the block size; tests run with tiny blocks to cross edges.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +55,26 @@ def assign_seq_blocks(df: DataFrame, order: str = "seq",
             .drop("_lo", "_width"))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint rows hash-partitioned by (feed, block) into the shared checkpoint folder.
+
+    The ordered scans read their input twice (rows and per-block
+    summaries); reading a checkpoint instead of recomputing the lineage
+    keeps the source from being scanned again for every summary, and the
+    kept partitioning lets the (feed, block) windows and aggregates run
+    without another shuffle.  It also cuts the lineage, so a lost executor
+    only costs the tasks after the checkpoint.
+    """
+    from tickframe.session import checkpoint_dir
+    checkpoint_dir(df.sparkSession)
+    # Persisted first, so writing the checkpoint reads the computed rows
+    # instead of computing them a second time.
+    staged = df.repartition(FEED, BLOCK).persist(StorageLevel.MEMORY_AND_DISK)
+    out = staged.checkpoint(eager=True)
+    staged.unpersist()
+    return out
+
+
 def _in_block(order: list[str]) -> Window:
     return Window.partitionBy(FEED, BLOCK).orderBy(*order)
 

@@ -62,7 +62,14 @@ def read_catalog(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 
 def register_catalog(spark: SparkSession, raw: DataFrame, cat: dict[str, DataFrame],
                      target: str, run_time=None) -> dict[str, DataFrame]:
-    """Get-or-create brokers, pairs and alias links for ``raw``; write and re-read them."""
+    """Get-or-create brokers, pairs and alias links for ``raw``; write and re-read them.
+
+    Works on the first quote of every feed (written once), not on all quotes.
+    """
+    firsts = catalog.first_quotes(raw)
+    path = store.table_path(target, f"feed_firsts_{time.time_ns()}")
+    firsts.write.mode("overwrite").parquet(path)
+    raw = spark.read.schema(firsts.schema).parquet(path)
     brokers = catalog.register_brokers(raw, cat["brokers"], run_time)
     brokers = _materialize(spark, brokers, target, "brokers")
     pairs = cat["pairs"].select(*schemas.PAIRS.fieldNames()).unionByName(
