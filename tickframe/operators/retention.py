@@ -83,7 +83,7 @@ def compact_ticks(spark: SparkSession, ticks: DataFrame, target: str,
     (t.repartitionByRange(parts, store.TICK_PARTITION, "pair_id", "recv_ts")
      .sortWithinPartitions(store.TICK_PARTITION, "pair_id", "recv_ts", "tick_no")
      .write.mode("overwrite").partitionBy(store.TICK_PARTITION).parquet(path))
-    name = table_name or "tickframe_compacted_ticks"
+    name = table_name or f"compacted_ticks_{uuid.uuid4().hex[:12]}"
     spark.catalog.createTable(name, path=path, source="parquet")
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
     written = store.read_table(spark, target, "ticks")

@@ -230,10 +230,11 @@ def archive_and_purge(spark: SparkSession, ticks: DataFrame, pairs: DataFrame,
 
 # Ad hoc SQL ------------------------------------------------------------------
 
-def register_views(spark: SparkSession, store_dir: str) -> dict[str, str]:
-    """Expose every store table as a temporary view named after it."""
+def register_views(spark: SparkSession, store_dir: str, prefix: str = "store_") -> dict[str, str]:
+    """Expose every store table as a temporary view ``<prefix><name>``; returns name -> view."""
     names = {}
     for name in schemas.STORE_TABLES:
-        store.read_table(spark, store_dir, name).createOrReplaceTempView(name)
-        names[name] = name
+        view = f"{prefix}{name}"
+        store.read_table(spark, store_dir, name).createOrReplaceTempView(view)
+        names[name] = view
     return names
