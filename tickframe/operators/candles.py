@@ -68,8 +68,16 @@ def _seconds_end(start: Column, seconds: Column) -> Column:
 
 
 def bucket_spine(ticks: DataFrame, timeframes: DataFrame, a=None, b=None) -> DataFrame:
-    """Distinct (timeframe, bucket) holding a tick with broker_ts in [a, b]."""
-    t = broker_time_filter(ticks, a, b).select("pair_id", "broker_ts")
+    """Distinct (timeframe, bucket) holding a tick with broker_ts in [a, b].
+
+    Ticks are first reduced to distinct base buckets (width = gcd of all
+    lengths, which nest inside every bucket), so the join to timeframes
+    multiplies base buckets, not ticks.
+    """
+    width, _ = base_width(timeframes)
+    t = (broker_time_filter(ticks, a, b)
+         .select("pair_id", timefn.time_bucket("broker_ts", width).alias("broker_ts"))
+         .distinct())
     tf = timeframes.select("timeframe_id", "pair_id", "seconds")
     return (t.join(tf, "pair_id")
             .select("timeframe_id", "pair_id", "seconds",
