@@ -107,3 +107,15 @@ def order_key(recv_ts="recv_ts", tick_no="tick_no") -> Column:
     times being whole milliseconds and tick numbers below 2^20.
     """
     return F.unix_millis(_col(recv_ts)) * F.lit(1 << 20) + _col(tick_no).cast("long")
+
+
+def register_sql_functions(spark) -> None:
+    """Make ``time_bucket(ts, seconds)`` callable from Spark SQL in this session.
+
+    A SQL function defined by an expression, so queries that call it are
+    planned like any built-in expression (no Python at run time).
+    """
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION time_bucket(ts TIMESTAMP, seconds INT) "
+        "RETURNS TIMESTAMP RETURN timestamp_micros("
+        "unix_micros(ts) - unix_micros(ts) % (CAST(seconds AS BIGINT) * 1000000))")

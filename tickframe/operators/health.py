@@ -111,3 +111,28 @@ def ingest_throughput(quotes: DataFrame, seconds: int) -> DataFrame:
                  F.count_distinct(F.struct("broker_name", "broker_tz", "is_demo")).alias("brokers"),
                  F.count_distinct(F.struct("broker_name", "broker_tz", "is_demo", "symbol"))
                  .alias("feeds")))
+
+
+def feed_gaps(ticks: DataFrame, min_gap_seconds: int) -> DataFrame:
+    """Silent stretches of each pair: consecutive ticks (by receive time) further apart than
+    ``min_gap_seconds``, with where the silence started and ended and its length.
+
+    The previous tick comes from the blocked scan in ``ticks.previous_tick``,
+    so a busy pair is spread over many tasks.
+    """
+    from tickframe.operators.ticks import previous_tick
+    t = previous_tick(ticks.select("pair_id", "recv_ts", "tick_no"), ["recv_ts"])
+    gap = F.unix_millis("recv_ts") - F.unix_millis(F.col("_prev.recv_ts"))
+    return (t.filter(F.col("_prev").isNotNull() & (gap > F.lit(min_gap_seconds * 1000)))
+            .select("pair_id", F.col("_prev.recv_ts").alias("gap_start"),
+                    F.col("recv_ts").alias("gap_end"), (gap / 1000.0).alias("gap_seconds")))
+
+
+def spread_profile(ticks: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Ask minus bid per pair and UTC hour of day: tick count, mean, largest and an
+    approximate 95th percentile (bounded memory per group, mergeable across tasks)."""
+    spread = (F.col("ask") - F.col("bid")).cast("double")
+    return (ticks.groupBy("pair_id", F.hour("broker_ts").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("ticks"), F.avg(spread).alias("mean_spread"),
+                 F.max(spread).alias("max_spread"),
+                 F.percentile_approx(spread, 0.95, accuracy).alias("p95_spread")))

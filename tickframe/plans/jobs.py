@@ -375,6 +375,17 @@ def latency_summary_job(spark, store_dir):
     return health.latency_summary(t, p, b)
 
 
+GAP_SECONDS = 3600
+
+
+def feed_gaps_job(spark, store_dir):
+    return health.feed_gaps(_read(spark, store_dir, "ticks"), GAP_SECONDS)
+
+
+def spread_profile_job(spark, store_dir):
+    return health.spread_profile(_read(spark, store_dir, "ticks"))
+
+
 def feed_quality_daily_job(spark, store_dir):
     return health.feed_quality_daily(_read(spark, store_dir, "ticks"))
 
