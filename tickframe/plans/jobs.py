@@ -297,7 +297,7 @@ def export_archive_job(spark, store_dir):
 def import_archive_job(spark, store_dir):
     lines = _read(spark, store_dir, "archive_lines")
     target = work_dir(spark, "import-archive")
-    loaded, rejects = archive.import_archive(lines)
+    loaded, rejects = archive.import_archive_via(spark, lines, target)
     store_admin.write_and_read(spark, rejects, target, "archive_rejects")
     return loaded
 

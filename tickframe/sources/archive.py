@@ -138,6 +138,20 @@ def import_archive(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _result(_validated(_split_lines(lines)))
 
 
+def import_archive_via(spark, lines: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
+    """``import_archive`` that parses every line once into ``<work>/parsed``.
+
+    Filtering the parsed lines straight away would let the optimizer copy
+    the whole parse into the filter for each field it checks; writing the
+    parsed lines first keeps it to one parse per line, and both the ticks
+    and the rejects are then read from that table.
+    """
+    parsed = _validated(_split_lines(lines))
+    path = f"{work.rstrip('/')}/parsed"
+    parsed.write.mode("overwrite").parquet(path)
+    return _result(spark.read.schema(parsed.schema).parquet(path))
+
+
 def read_archive(spark, path: str) -> tuple[DataFrame, DataFrame]:
     """Read archive files written by ``export_archive`` back into ticks.
 
