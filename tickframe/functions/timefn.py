@@ -38,14 +38,6 @@ def time_bucket(ts, seconds) -> Column:
     return F.timestamp_micros(us - us % width)
 
 
-def bucket_floor_ceil(a, b, seconds: int):
-    """Widen [a, b] to whole buckets of ``seconds`` (used to widen scans)."""
-    lo = None if a is None else time_bucket(F.lit(a).cast("timestamp"), seconds)
-    hi = None if b is None else time_bucket(F.lit(b).cast("timestamp"), seconds) + \
-        F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds))
-    return lo, hi
-
-
 def truncate_ms(ts) -> Column:
     """Truncate a timestamp (with or without zone) to whole milliseconds."""
     return F.date_trunc("millisecond", _col(ts))
@@ -91,10 +83,6 @@ def is_region_zone(zone) -> Column:
     return F.coalesce(zone.isin(zone_names()), F.lit(False))
 
 
-def unix_ms(ts) -> Column:
-    return F.unix_millis(_col(ts))
-
-
 def millis_between(later, earlier) -> Column:
     """Whole milliseconds from ``earlier`` to ``later`` (micro parts truncated)."""
     return F.unix_millis(_col(later)) - F.unix_millis(_col(earlier))

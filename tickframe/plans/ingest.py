@@ -55,11 +55,6 @@ def written_batches(spark: SparkSession, target: str) -> set[str]:
     return {r[0] for r in rows}
 
 
-def read_catalog(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    return {n: store.read_table(spark, source, n)
-            for n in ("brokers", "pairs", "aliases", "pair_aliases")}
-
-
 def register_catalog(spark: SparkSession, raw: DataFrame, cat: dict[str, DataFrame],
                      target: str, run_time=None) -> dict[str, DataFrame]:
     """Get-or-create brokers, pairs and alias links for ``raw``; write and re-read them.
@@ -143,17 +138,6 @@ def rejects_of(raw: DataFrame) -> DataFrame:
             .select("seq", "broker_name", "symbol", "reason"))
 
 
-def build_ticks(raw: DataFrame, brokers: DataFrame, pairs: DataFrame, stored: DataFrame,
-                block_rows: int = sequence.DEFAULT_BLOCK_ROWS,
-                state: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The pure transformation: (new ticks with seq, rejects, cleaned rows).
-
-    ``stored`` ticks take part in key-collision renumbering only.
-    """
-    cleaned = clean_batch(raw, block_rows, state)
-    return ticks_from_clean(cleaned, brokers, pairs, stored), rejects_of(raw), cleaned
-
-
 def ingest(spark: SparkSession, raw: DataFrame, cat: dict[str, DataFrame], stored: DataFrame,
            target: str, batch_id: str, block_rows: int = sequence.DEFAULT_BLOCK_ROWS,
            state: DataFrame | None = None, run_time=None, register: bool = True) -> IngestResult:
@@ -198,15 +182,6 @@ def ingest(spark: SparkSession, raw: DataFrame, cat: dict[str, DataFrame], store
     return IngestResult(written.select(*schemas.TICK_COLUMNS), rejects_back, False)
 
 
-def feed_state_after(spark: SparkSession, target: str, batch_id: str) -> DataFrame | None:
-    """The per-feed state written by one batch, or None."""
-    try:
-        return (spark.read.parquet(store.table_path(target, "feed_state"))
-                .filter(F.col(BATCH) == batch_id).drop(BATCH))
-    except Exception:
-        return None
-
-
 def stored_ticks(spark: SparkSession, target: str, fallback: DataFrame) -> DataFrame:
     """Ticks already in the target plus the original store's ticks."""
     try:

@@ -62,10 +62,6 @@ def _read(spark: SparkSession, store_dir: str, *names: str):
     return got[0] if len(got) == 1 else got
 
 
-def _tick_columns(df: DataFrame) -> DataFrame:
-    return df.select(*schemas.TICK_COLUMNS)
-
-
 # Candles -------------------------------------------------------------------
 
 def time_bucket_job(spark, store_dir):

@@ -44,10 +44,6 @@ def read_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_tables(spark: SparkSession, store: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, store, n) for n in names]
-
-
 def with_broker_date(ticks: DataFrame) -> DataFrame:
     """Add the partition column derived from broker time, if missing."""
     if TICK_PARTITION in ticks.columns:
