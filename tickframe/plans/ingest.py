@@ -59,36 +59,42 @@ def register_catalog(spark: SparkSession, raw: DataFrame, cat: dict[str, DataFra
                      target: str, run_time=None) -> dict[str, DataFrame]:
     """Get-or-create brokers, pairs and alias links for ``raw``; write and re-read them.
 
-    Works on the first quote of every feed (written once), not on all quotes.
+    Works on the first quote of every feed (written once), not on all
+    quotes.  Each table is written as a new version folder; the versions
+    are recorded together in ``catalog_versions`` once all four are
+    written, so readers never see a half-registered catalog.
     """
     firsts = catalog.first_quotes(raw)
     path = store.table_path(target, f"feed_firsts_{time.time_ns()}")
     firsts.write.mode("overwrite").parquet(path)
     raw = spark.read.schema(firsts.schema).parquet(path)
-    brokers = catalog.register_brokers(raw, cat["brokers"], run_time)
-    brokers = _materialize(spark, brokers, target, "brokers")
+    versions = []
+    brokers = _materialize(spark, catalog.register_brokers(raw, cat["brokers"], run_time),
+                           target, "brokers", versions)
     pairs = cat["pairs"].select(*schemas.PAIRS.fieldNames()).unionByName(
         catalog.new_pairs(raw, brokers, cat["pairs"], run_time))
-    pairs = _materialize(spark, pairs, target, "pairs")
+    pairs = _materialize(spark, pairs, target, "pairs", versions)
     scope = catalog.batch_pair_ids(raw, brokers, pairs)
     aliases, links = catalog.register_aliases(scope, pairs, cat["aliases"], cat["pair_aliases"],
                                               run_time)
-    aliases = _materialize(spark, aliases, target, "aliases")
-    links = _materialize(spark, links, target, "pair_aliases")
+    aliases = _materialize(spark, aliases, target, "aliases", versions)
+    links = _materialize(spark, links, target, "pair_aliases", versions)
+    spark.createDataFrame(versions, "table_name string, version string") \
+        .write.mode("append").parquet(store.table_path(target, "catalog_versions"))
     return {"brokers": brokers, "pairs": pairs, "aliases": aliases, "pair_aliases": links}
 
 
-def _materialize(spark: SparkSession, df: DataFrame, target: str, name: str) -> DataFrame:
-    """Write a catalog table as the target's new version and read it back.
+def _materialize(spark: SparkSession, df: DataFrame, target: str, name: str,
+                 versions: list) -> DataFrame:
+    """Write a catalog table as a new version folder and read it back.
 
-    Each version goes to its own folder, named by the time it was written;
-    ``current_table`` picks the latest from the ``catalog_versions`` log.
+    The folder is named by the time it was written and appended to
+    ``versions`` for the caller to record.
     """
     version = f"{name}_v{time.time_ns()}"
     path = store.table_path(target, version)
     df.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(name, version)], "table_name string, version string") \
-        .write.mode("append").parquet(store.table_path(target, "catalog_versions"))
+    versions.append((name, version))
     return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
