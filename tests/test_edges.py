@@ -59,3 +59,14 @@ def test_refresh_leaves_buckets_before_the_purge_cutoff(spark):
                                           work_dir(spark, "refresh-test")).collect()
     assert [(r.timeframe_id, r.bucket_start) for r in changed] == [(1, start + dt.timedelta(seconds=60))]
     assert changed[0].close_bid == 103 and changed[0].tick_volume == 4
+
+
+def test_staleness_matches_across_tiny_blocks(spark, small_store):
+    from compare import compare
+    from tickframe.operators import ticks as tick_ops
+    from tickframe.plans import jobs
+    t = store.read_table(spark, small_store, "ticks")
+    links = store.read_table(spark, small_store, "pair_aliases")
+    got = tick_ops.quote_staleness(t, links, jobs.ALIAS_ID, jobs.HOT_PAIR, jobs.PEER_PAIR,
+                                   jobs.STALE_TOLERANCE, block_seconds=1)
+    compare(got, small_store, jobs.expected_sql("quote_staleness"))

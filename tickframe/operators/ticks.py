@@ -201,36 +201,44 @@ def bad_tick_report(ticks: DataFrame) -> DataFrame:
 
 
 def quote_staleness(ticks: DataFrame, links: DataFrame, alias_id: int, base: int, other: int,
-                    tolerance: timedelta) -> DataFrame:
-    """As-of join: for each base tick, the other feed's latest tick within ``tolerance``.
-
-    Time is cut into slices at least as long as the tolerance; other ticks
-    are copied into their own and the next slice, so each base tick finds its
-    candidates inside its own slice and a window per slice does the match.
+                    tolerance: timedelta, block_seconds: int = 60) -> DataFrame:
+    """As-of join: for each base tick, the other feed's latest tick at most ``tolerance`` older.
+
+    Both feeds' ticks are put on one time line ordered by (receive time,
+    other before base, tick number) and cut into blocks of
+    ``block_seconds``.  Inside a block a running ``last(ignorenulls)``
+    finds the latest other tick; a one-row-per-block summary carries the
+    latest other tick of all earlier blocks.  Block size is independent of
+    the tolerance, so a busy pair stays spread over many tasks whatever the
+    tolerance; the tolerance is applied to the match afterwards.
     """
     tol_ms = int(tolerance.total_seconds() * 1000)
-    slice_ms = max(tol_ms, 60_000)
+    block_ms = block_seconds * 1000
     linked = links.filter(F.col("alias_id") == alias_id).select("pair_id")
-    t = ticks.join(linked, "pair_id", "left_semi").withColumn("_ms", F.unix_millis("recv_ts"))
-    base_t = (t.filter(F.col("pair_id") == base)
-              .select("recv_ts", "tick_no", "bid", "_ms", F.lit(1).alias("_kind"),
-                      F.floor(F.col("_ms") / slice_ms).cast("long").alias("_slice"),
-                      F.lit(None).cast("struct<recv_ts:timestamp,tick_no:int,bid:decimal(15,5),ms:long>")
-                      .alias("_other")))
-    other_t = t.filter(F.col("pair_id") == other).select(
+    t = (ticks.filter(F.col("pair_id").isin(base, other))
+         .join(linked, "pair_id", "left_semi")
+         .withColumn("_ms", F.unix_millis("recv_ts")))
+    other_row = F.struct(F.col("recv_ts"), F.col("tick_no"), F.col("bid"), F.col("_ms").alias("ms"))
+    line = (t.select(
         "recv_ts", "tick_no", "bid", "_ms",
-        F.floor(F.col("_ms") / slice_ms).cast("long").alias("_own"))
-    copies = other_t.withColumn("_slice", F.explode(F.array(F.col("_own"), F.col("_own") + 1)))
-    other_rows = copies.select(
-        "recv_ts", "tick_no", F.lit(None).cast(schemas.PRICE).alias("bid"), "_ms",
-        F.lit(0).alias("_kind"), "_slice",
-        F.struct(F.col("recv_ts"), F.col("tick_no"), F.col("bid"), F.col("_ms").alias("ms"))
-        .alias("_other"))
-    w = (Window.partitionBy("_slice").orderBy("recv_ts", "_kind", "tick_no")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    matched = (base_t.unionByName(other_rows)
-               .withColumn("_match", F.last("_other", ignorenulls=True).over(w))
-               .filter(F.col("_kind") == 1))
+        F.when(F.col("pair_id") == base, 1).otherwise(0).alias("_kind"),
+        F.when(F.col("pair_id") == other, other_row).alias("_other"))
+        .withColumn(sequence.FEED, F.struct(F.lit(alias_id).alias("alias_id")))
+        .withColumn(sequence.BLOCK, F.floor(F.col("_ms") / block_ms).cast("long")))
+    order = ["recv_ts", "_kind", "tick_no"]
+    upto = (Window.partitionBy(sequence.FEED, sequence.BLOCK).orderBy(*order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    line = line.withColumn("_run", F.last("_other", ignorenulls=True).over(upto))
+    ord_key = F.when(F.col("_other").isNotNull(), timefn.order_key())
+    summary = (line.groupBy(sequence.FEED, sequence.BLOCK)
+               .agg(F.max_by("_other", ord_key).alias("_last")))
+    before = (Window.partitionBy(sequence.FEED).orderBy(sequence.BLOCK)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carry = (summary.withColumn("_carry", F.last("_last", ignorenulls=True).over(before))
+             .select(sequence.FEED, sequence.BLOCK, "_carry"))
+    matched = (line.filter(F.col("_kind") == 1)
+               .join(carry, [sequence.FEED, sequence.BLOCK], "left")
+               .withColumn("_match", F.coalesce("_run", "_carry")))
     fresh = (F.col("_match").isNotNull()
              & (F.col("_ms") - F.col("_match.ms") <= F.lit(tol_ms)))
     m = F.when(fresh, F.col("_match"))
