@@ -220,11 +220,17 @@ def resolve_key_collisions(new: DataFrame, stored: DataFrame, order: str = "seq"
     ``order``) has its key.  Colliding ticks of one (pair_id, recv_ts) get,
     in order, the largest number used there by stored and non-colliding new
     ticks plus 1, 2, ...  Only stored ticks of the new ticks' (pair_id,
-    recv_ts) are read, through a semi join.  Returns the new ticks with
+    recv_ts) are read, through a range filter and a semi join.  Returns the new ticks with
     their final ``tick_no`` (and ``order``).
     """
     key = ["pair_id", "recv_ts", "tick_no"]
     slot = ["pair_id", "recv_ts"]
+    # A collision needs an equal receive time, so only stored ticks inside the
+    # new ticks' receive-time range can matter; the literal range reaches the
+    # Parquet scan and skips the rest of the tick history.
+    lo, hi = new.agg(F.min("recv_ts"), F.max("recv_ts")).first()
+    if lo is not None:
+        stored = stored.filter(F.col("recv_ts").between(F.lit(lo), F.lit(hi)))
     stored_keys = stored.select(*key).join(new.select(*slot).distinct(), slot, "left_semi")
     taken = stored_keys.distinct().withColumn("_stored", F.lit(True))
     w_key = Window.partitionBy(*key).orderBy(order)
