@@ -167,13 +167,21 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
                        F.lit(kname).alias("column_name"), _key_text(key).alias("key_value"),
                        "count"))
         parts.append(dup)
-        for c in sorted(set(key) | set(REQUIRED.get(name, []))):
-            nul = (t.filter(F.col(c).isNull())
-                   .groupBy(_key_text(key).alias("key_value"))
-                   .agg(F.count(F.lit(1)).alias("count"))
-                   .select(F.lit("null").alias("kind"), F.lit(name).alias("table_name"),
-                           F.lit(c).alias("column_name"), "key_value", "count"))
-            parts.append(nul)
+        # All null checks of a table in one scan: rows with any null, one
+        # output row per null column.
+        checked = sorted(set(key) | set(REQUIRED.get(name, [])))
+        any_null = F.lit(False)
+        for c in checked:
+            any_null = any_null | F.col(c).isNull()
+        null_cols = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in checked]),
+                             lambda x: x.isNotNull())
+        nul = (t.filter(any_null)
+               .select(_key_text(key).alias("key_value"), F.explode(null_cols).alias("column_name"))
+               .groupBy("column_name", "key_value")
+               .agg(F.count(F.lit(1)).alias("count"))
+               .select(F.lit("null").alias("kind"), F.lit(name).alias("table_name"),
+                       "column_name", "key_value", "count"))
+        parts.append(nul)
     for child, ccol, parent, pcol in REFERENCES:
         orphans = (tables[child].filter(F.col(ccol).isNotNull())
                    .join(tables[parent].select(F.col(pcol).alias(ccol)), ccol, "left_anti")
