@@ -70,3 +70,27 @@ def test_staleness_matches_across_tiny_blocks(spark, small_store):
     got = tick_ops.quote_staleness(t, links, jobs.ALIAS_ID, jobs.HOT_PAIR, jobs.PEER_PAIR,
                                    jobs.STALE_TOLERANCE, block_seconds=1)
     compare(got, small_store, jobs.expected_sql("quote_staleness"))
+
+
+def test_buckets_before_1970_truncate_toward_the_epoch(spark):
+    from tickframe.functions import timefn
+    df = spark.createDataFrame([(dt.datetime(1969, 12, 31, 23, 59, 30),)], "ts timestamp_ntz") \
+        .select(F.col("ts").cast("timestamp").alias("ts"))
+    got = df.select(timefn.time_bucket("ts", 60).alias("b")).first().b
+    assert got == dt.datetime(1970, 1, 1, 0, 0)
+
+
+def test_clock_skew_gap_ignores_the_hour(spark):
+    from tickframe.operators import ticks as tick_ops
+    # Made-up feed: received at 10:00:00.500, broker clock still at 09:59:59.
+    recv = dt.datetime(2026, 2, 2, 10, 0, 0, 500000)
+    broker = dt.datetime(2026, 2, 2, 9, 59, 59)
+    t = spark.createDataFrame([(7, recv, 0, broker, False, Decimal("1.1"), Decimal("1.2"),
+                                None, Decimal("1"))], schemas.TICKS)
+    pairs = spark.createDataFrame([(7, 3, "EURUSD", Decimal("0.00001"), Decimal("5"), broker)], schemas.PAIRS)
+    brokers = spark.createDataFrame([(3, "Kestrel Markets", "Europe/London", False, broker)], schemas.BROKERS)
+    r = tick_ops.clock_skew(t, pairs, brokers, "EURUSD").first()
+    assert r.broker_short == "Kest"
+    assert (r.recv_hour, r.broker_hour) == (10, 9)
+    assert r.gap_ms == 500 - 3599000 and r.true_gap_ms == 1500
+    assert r.synthetic_ts == broker + dt.timedelta(milliseconds=500 - 3599000)
