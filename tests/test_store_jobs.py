@@ -75,3 +75,17 @@ def test_staging_twice_copies_nothing_new(spark, small_store):
     first = retention.stage_to_warehouse(spark, t, cutoff, target).count()
     assert first == t.filter(F.col("broker_ts") < F.lit(cutoff)).count()
     assert retention.stage_to_warehouse(spark, t, cutoff, target).count() == 0
+
+
+def test_population_over_a_range_matches_the_open_run_inside_it(spark, small_store):
+    import datetime as dt
+    t, tf, p, b, c = [store.read_table(spark, small_store, n)
+                      for n in ("ticks", "timeframes", "pairs", "brokers", "candles")]
+    a, z = dt.datetime(2026, 2, 5), dt.datetime(2026, 2, 9)
+    ranged = store_admin.populate_candles(spark, t, tf, p, b, c, p.select("pair_id"), a, z,
+                                          work_dir(spark, "populate-range")).inserted
+    whole = candles.candles_all_timeframes(t, tf, a, z)
+    stored = c.select("timeframe_id", "bucket_start")
+    expected = whole.join(stored, ["timeframe_id", "bucket_start"], "left_anti")
+    assert ranged.count() == expected.count() > 0
+    assert ranged.subtract(expected).count() == 0

@@ -45,12 +45,13 @@ def in_range(col: str, a, b) -> Column:
 
 def _widen(a, b, seconds: int):
     """Scan bounds that cover every bucket of ``seconds`` touching [a, b]."""
-    lo = None if a is None else _shift(a, -seconds)
-    hi = None if b is None else _shift(b, seconds)
+    lo = None if a is None else shift_time(a, -seconds)
+    hi = None if b is None else shift_time(b, seconds)
     return lo, hi
 
 
-def _shift(v, seconds: int):
+def shift_time(v, seconds: int):
+    """A bound (datetime or ISO text) moved by ``seconds``."""
     from datetime import datetime
     if isinstance(v, str):
         v = datetime.fromisoformat(v)

@@ -56,8 +56,18 @@ def populate_candles(spark: SparkSession, ticks: DataFrame, timeframes: DataFram
              .select("pair_id"))
     tf = timeframes.join(known, "pair_id", "left_semi")
     computed = candle_ops.candles_all_timeframes(ticks, tf, a, b)
-    stored_keys = stored.select(*CANDLE_KEY).join(tf.select("timeframe_id"), "timeframe_id",
-                                                  "left_semi")
+    stored_keys = stored.select(*CANDLE_KEY)
+    if a is not None or b is not None:
+        # Computed buckets start within a bucket length of [a, b]; a literal
+        # range on the stored keys lets the candle scan skip the rest.
+        _, widest = candle_ops.base_width(tf)
+        if a is not None:
+            stored_keys = stored_keys.filter(
+                F.col("bucket_start") >= F.lit(candle_ops.shift_time(a, -widest)).cast("timestamp"))
+        if b is not None:
+            stored_keys = stored_keys.filter(
+                F.col("bucket_start") <= F.lit(candle_ops.shift_time(b, widest)).cast("timestamp"))
+    stored_keys = stored_keys.join(tf.select("timeframe_id"), "timeframe_id", "left_semi")
     new = computed.join(stored_keys, CANDLE_KEY, "left_anti")
     inserted = write_and_read(spark, new, target, "candles_added")
     # The store's candle table is the old files plus this folder; both are
