@@ -23,3 +23,11 @@ def test_job_matches_expected_sql_on_odd_rows(spark, odd_store, name):
 def test_ordered_results_keep_their_order(spark, small_store):
     compare(jobs.fetch_ticks_job(spark, small_store), small_store, jobs.expected_sql("fetch_ticks"),
             ordered=True)
+
+
+def test_registered_brokers_and_pairs_match_sql_apart_from_run_time(spark, small_store, odd_store):
+    for folder in (small_store, odd_store):
+        brokers = jobs.register_brokers_job(spark, folder).drop("created_at")
+        compare(brokers, folder, jobs.REGISTERED_BROKERS_SQL)
+        pairs = jobs.register_pairs_job(spark, folder).drop("created_at")
+        compare(pairs, folder, jobs.REGISTERED_PAIRS_SQL)

@@ -181,6 +181,23 @@ def register_brokers_job(spark, store_dir):
     return store_admin.write_and_read(spark, catalog.register_brokers(raw, b), target, "brokers")
 
 
+# Broker table after registration, without created_at (the run time of new rows is open).
+REGISTERED_BROKERS_SQL = """
+WITH acc AS (SELECT * FROM raw_quotes
+             WHERE broker_tz IN (SELECT name FROM pg_timezone_names())
+               AND machine_tz IN (SELECT name FROM pg_timezone_names())),
+nb AS (SELECT broker_name, broker_tz, is_demo, min(seq) AS first FROM acc GROUP BY ALL),
+newb AS (SELECT nb.* FROM nb WHERE NOT EXISTS (
+           SELECT 1 FROM brokers b WHERE b.broker_name = nb.broker_name AND b.broker_tz = nb.broker_tz
+                                     AND b.is_demo = nb.is_demo))
+SELECT broker_id, broker_name, broker_tz, is_demo FROM brokers
+UNION ALL
+SELECT CAST((SELECT coalesce(max(broker_id), 0) FROM brokers)
+            + row_number() OVER (ORDER BY first, broker_name, broker_tz, is_demo) AS INTEGER),
+       broker_name, broker_tz, is_demo FROM newb
+"""
+
+
 def register_pairs_job(spark, store_dir):
     raw, b, p = _read(spark, store_dir, "raw_quotes", "brokers", "pairs")
     target = work_dir(spark, "register-pairs")
@@ -189,6 +206,28 @@ def register_pairs_job(spark, store_dir):
     return store_admin.write_and_read(spark, pairs, target, "pairs")
 
 
+# Pair table after registration, without created_at (the run time of new rows is open).
+REGISTERED_PAIRS_SQL = """
+WITH acc AS (SELECT * FROM raw_quotes
+             WHERE broker_tz IN (SELECT name FROM pg_timezone_names())
+               AND machine_tz IN (SELECT name FROM pg_timezone_names())),
+allb AS ({brokers}),
+bids AS (SELECT broker_name, broker_tz, is_demo, min(broker_id) AS broker_id FROM allb GROUP BY ALL),
+qp AS (SELECT bids.broker_id, acc.symbol, min(acc.seq) AS first,
+              arg_min(acc.point, acc.seq) AS point, arg_min(acc.digits, acc.seq) AS digits
+       FROM acc JOIN bids ON bids.broker_name = acc.broker_name AND bids.broker_tz = acc.broker_tz
+                         AND bids.is_demo = acc.is_demo
+       GROUP BY ALL),
+newp AS (SELECT * FROM qp WHERE NOT EXISTS (
+           SELECT 1 FROM pairs p WHERE p.broker_id = qp.broker_id AND p.symbol = qp.symbol))
+SELECT pair_id, broker_id, symbol, point, digits FROM pairs
+UNION ALL
+SELECT CAST((SELECT coalesce(max(pair_id), 0) FROM pairs)
+            + row_number() OVER (ORDER BY first, broker_id, symbol) AS INTEGER),
+       broker_id, symbol, CAST(point AS DECIMAL(15,5)), CAST(digits AS DECIMAL(15,5)) FROM newp
+""".replace("{brokers}", REGISTERED_BROKERS_SQL)
+
+
 def register_aliases_job(spark, store_dir):
     raw, b, p, a, pa = _read(spark, store_dir, "raw_quotes", "brokers", "pairs", "aliases",
                              "pair_aliases")
