@@ -188,3 +188,25 @@ def stream_candles(ticks_stream: DataFrame, seconds: int, delay: str) -> DataFra
                     *schemas.OHLC_COLUMNS,
                     F.coalesce("_vol", F.lit(0)).cast(schemas.VOLUME).alias("trade_volume"),
                     F.col("_n").cast(schemas.VOLUME).alias("tick_volume")))
+
+
+def stream_throughput(quotes_stream: DataFrame, seconds: int, delay: str) -> DataFrame:
+    """Quotes, active brokers and active feeds per interval of receive time, from a quote stream.
+
+    Quotes with unusable zones are left out and replayed copies (same seq
+    and receive time) count once; de-duplication state is dropped once the
+    watermark passes.  Distinct brokers and feeds are counted as the size
+    of a per-interval set, which streaming aggregation supports; the sets
+    hold at most the feeds active in one interval.  Append mode emits an
+    interval once the watermark passes its end.
+    """
+    q = (clean.with_clocks(quotes_stream.filter(clean.zones_ok()))
+         .withWatermark("recv_ts", delay)
+         .dropDuplicates(["seq", "recv_ts"]))
+    broker = F.struct(*[F.col(c) for c in schemas.BROKER_KEY])
+    feed = F.struct(*[F.col(c) for c in schemas.FEED_COLUMNS])
+    return (q.groupBy(F.window("recv_ts", f"{seconds} seconds").alias("w"))
+            .agg(F.count(F.lit(1)).alias("quotes"),
+                 F.size(F.collect_set(broker)).cast("long").alias("brokers"),
+                 F.size(F.collect_set(feed)).cast("long").alias("feeds"))
+            .select(F.col("w.start").alias("interval_start"), "quotes", "brokers", "feeds"))
