@@ -29,10 +29,16 @@ BATCH = "batch"
 
 
 def stream_quotes(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw quotes from Parquet files arriving in ``path``, oldest first, fixed schema."""
+    """Raw quotes from Parquet files arriving in ``path``, oldest first, fixed schema.
+
+    A file whose columns cannot be read with the schema (or that is
+    corrupt) is skipped whole, with a warning in the log, instead of
+    failing the stream.
+    """
     return (spark.readStream.schema(schemas.RAW_QUOTES)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", "false")
+            .option("ignoreCorruptFiles", "true")
             .parquet(path))
 
 
