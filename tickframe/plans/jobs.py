@@ -145,7 +145,7 @@ def quarantine_quotes_job(spark, store_dir):
 
 
 def drop_repeated_quotes_job(spark, store_dir):
-    return clean.drop_repeated_quotes(_read(spark, store_dir, "raw_quotes")).select("seq").distinct()
+    return clean.drop_repeated_quotes(_read(spark, store_dir, "raw_quotes")).select("seq")
 
 
 def flag_bad_ticks_job(spark, store_dir):
