@@ -44,7 +44,13 @@ def feed_health(ticks: DataFrame, pairs: DataFrame, brokers: DataFrame, links: D
     Every pair appears (one row per link, or one with null alias); ticks are
     aggregated once and joined to the catalog afterwards.
     """
-    stats = last_tick(ticks).join(ticks_per_minute(ticks, "hour"), "pair_id", "full_outer")
+    # One pass over the ticks: counts per minute of the hour, carrying each
+    # minute's latest broker time, then one row per pair.
+    stats = (ticks.groupBy("pair_id", F.minute("broker_ts").alias("_minute"))
+             .agg(F.count(F.lit(1)).alias("_n"), F.max("broker_ts").alias("_last"))
+             .groupBy("pair_id")
+             .agg(F.max("_last").alias("last_tick"),
+                  F.round(F.avg("_n"), 0).cast("long").alias("avg_ticks_per_minute")))
     named = links.select("pair_id", "alias_id").join(
         aliases.select("alias_id", "alias"), "alias_id", "left")
     b = brokers.select(F.col("broker_id").alias("_bid"), "broker_id", "broker_name",
