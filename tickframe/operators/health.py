@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions import timefn
+from tickframe.session import checkpoint_dir
 
 
 def last_tick(ticks: DataFrame) -> DataFrame:
@@ -72,6 +73,10 @@ def broker_tick_rates(ticks: DataFrame, pairs: DataFrame, brokers: DataFrame,
     chosen = links.join(ids, "alias_id", "left_semi").select("pair_id").distinct()
     rates = (_minute_counts(ticks.join(chosen, "pair_id", "left_semi"), "calendar")
              .groupBy("pair_id").agg(F.avg("_n").alias("ticks_per_minute")))
+    # One row per pair: checkpointed so the largest rate and the output
+    # both come from one pass over the ticks.
+    checkpoint_dir(rates.sparkSession)
+    rates = rates.checkpoint(eager=True)
     top = rates.agg(F.max("ticks_per_minute")).scalar()
     return (rates.join(pairs.select("pair_id", "broker_id"), "pair_id", "left")
             .join(brokers.select("broker_id", "broker_name", "is_demo"), "broker_id", "left")
