@@ -11,7 +11,6 @@ gets a fresh scratch folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -28,45 +27,29 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
-    try:
-        master = spark.sparkContext.master
-    except Exception:
-        master = spark.conf.get("spark.master", "")
-    return str(master).startswith("local")
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set up for a local session if missing."""
-    found = None
-    try:
-        found = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        found = None
-    if not found:
-        found = spark.conf.get(CHECKPOINT_CONF, None)
-    if found:
-        try:
-            spark.sparkContext.setCheckpointDir(found)
-        except Exception:
-            pass
-        return found
-    if not _is_local(spark):
-        raise RuntimeError(
-            "spark.checkpoint.dir must name a folder shared by the cluster")
-    made = tempfile.mkdtemp(prefix="tickframe-ckpt-")
-    spark.conf.set(CHECKPOINT_CONF, made)
-    spark.sparkContext.setCheckpointDir(made)
-    return made
+    """The shared checkpoint folder, the same one for the whole session.
+
+    Spark keeps a folder of its own below the configured one and appends a new
+    one each time it is set, so it is set at most once.
+    """
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    if root:
+        if current is None:
+            context.setCheckpointDir(root)
+        return root
+    if current is None:
+        if not str(context.master).startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir must name a folder shared by the cluster")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickframe-ckpt-"))
+        current = context.getCheckpointDir()
+    return current
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` under the checkpoint folder."""
-    base = checkpoint_dir(spark)
-    name = f"{job}-{uuid.uuid4().hex[:12]}"
-    if "://" in base:
-        return f"{base.rstrip('/')}/tickframe-work/{name}"
-    local = base[len("file:"):] if base.startswith("file:") else base
-    path = os.path.join(local, "tickframe-work", name)
-    os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unique folder name for one run of ``job`` under the checkpoint folder."""
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/tickframe-work/{job}-{uuid.uuid4().hex[:12]}"
