@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,9 +16,11 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 def _digest(text: str | None, removed: np.ndarray) -> tuple:
     words = (text or "").encode().split()
-    gone = set(removed.tolist())
-    kept = [w for i, w in enumerate(words) if i not in gone]
-    return len(words), len(gone), hashlib.sha256(b" ".join(kept)).hexdigest()
+    if len(removed):
+        kept = np.ones(len(words), bool)
+        kept[removed] = False
+        return len(words), len(removed), hashlib.sha256(b" ".join(compress(words, kept.tolist()))).hexdigest()
+    return len(words), 0, hashlib.sha256(b" ".join(words)).hexdigest()
 
 
 def _kept_text(text: str | None, removed: np.ndarray) -> tuple:

@@ -27,19 +27,19 @@ from tickframe.llm.words import chunks, mix
 SPACE = "\u2581"
 #: Longer words are cut here, which only moves piece borders.
 LONGEST = 256
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 2_000_000
 _WORDS = re.compile(rf"{SPACE}*[^{SPACE}]{{1,{LONGEST}}}|{SPACE}{{1,{LONGEST}}}")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Stands for the space sign where a text itself holds it.
 _LITERAL = "\ue000"
 
 
-def _hashes(codes: np.ndarray, length: int) -> np.ndarray:
-    """A hash of each substring of one length, by its start."""
-    out = np.full(len(codes) - length + 1, np.uint64(length))
-    for k in range(length):
-        out = out * _FACTOR + codes[k:k + len(out)]
-    return mix(out)
+def _hashes(codes: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """Hashes of all substrings of 1, 2, ... ``most`` characters, by their start."""
+    out = np.zeros(len(codes), np.uint64)
+    for n in range(1, min(most, len(codes)) + 1):
+        out = out[:len(codes) - n + 1] * _FACTOR + codes[n - 1:]
+        yield mix(out + np.uint64(n))
 
 
 def _codes(text: str) -> np.ndarray:
@@ -56,6 +56,7 @@ class PieceTable:
     byte_ids: np.ndarray
     values: list[bytes]
     unknown: float
+    seen: np.ndarray
 
     @classmethod
     def load(cls, model: str) -> PieceTable:
@@ -72,14 +73,16 @@ class PieceTable:
             elif not (reader.is_control(i) or reader.is_unknown(i) or reader.is_unused(i)):
                 if SPACE in piece.lstrip(SPACE):
                     raise ValueError("pieces that reach over a word's end are not supported")
-                by_length.setdefault(len(piece), []).append((int(_hashes(_codes(piece), len(piece))[0]), i, reader.get_score(i)))
+                by_length.setdefault(len(piece), []).append((int([*_hashes(_codes(piece), len(piece))][-1][0]), i, reader.get_score(i)))
                 values[i] = piece.replace(SPACE, " ").encode()
                 least = min(least, reader.get_score(i))
         if (byte_ids < 0).any():
             raise ValueError("the model has no byte pieces")
         rows = [sorted(by_length.get(n, [])) for n in range(1, max(by_length) + 1)]
+        seen = np.zeros(1 << 20, bool)
+        seen[np.array([r[0] for x in rows for r in x], np.uint64) >> np.uint64(44)] = True
         return cls([np.array([r[0] for r in x], np.uint64) for x in rows], [np.array([r[1] for r in x], np.int32) for x in rows],
-                   [np.array([r[2] for r in x]) for x in rows], byte_ids, values, least - 10)
+                   [np.array([r[2] for r in x]) for x in rows], byte_ids, values, least - 10, seen)
 
     def edges(self, words: list[str]) -> tuple[np.ndarray, ...]:
         """Word, start, end, piece and score of every edge, ordered by word and end; piece -1 is a character without one."""
@@ -88,13 +91,12 @@ class PieceTable:
         ends = np.cumsum(lengths)
         word, left = np.repeat(np.arange(len(words)), lengths), np.repeat(ends, lengths) - np.arange(len(codes))
         found = []
-        for n, (hashes, ids, scores) in enumerate(zip(self.hashes, self.ids, self.scores), 1):
-            start = np.flatnonzero(left >= n)
-            if not len(start) or not len(hashes):
+        for n, (h, hashes, ids, scores) in enumerate(zip(_hashes(codes, len(self.ids)), self.hashes, self.ids, self.scores), 1):
+            start = np.flatnonzero(self.seen[h >> np.uint64(44)] & (left[:len(h)] >= n)) if n > 1 else np.arange(len(codes))
+            if not len(hashes):
                 continue
-            h = _hashes(codes, n)[start]
-            at = np.minimum(np.searchsorted(hashes, h), len(hashes) - 1)
-            hit = hashes[at] == h
+            at = np.minimum(np.searchsorted(hashes, h[start]), len(hashes) - 1)
+            hit = hashes[at] == h[start]
             found.append((start[hit], np.full(hit.sum(), n), ids[at[hit]], scores[at[hit]]))
             if n == 1:
                 found.append((start[~hit], np.ones((~hit).sum(), np.int64), np.full((~hit).sum(), -1, np.int32), np.full((~hit).sum(), self.unknown)))
@@ -104,18 +106,29 @@ class PieceTable:
         begin = (ends - lengths)[word[start]]
         return word[start], start - begin, start + n - begin, ids, scores
 
-    def word_ids(self, word: str, path: list[tuple[int, int]]) -> list[int]:
-        """Piece ids of a word, given the piece and start of the best edge into each place."""
-        out, at = [], len(path) - 1
-        while at > 0:
-            piece, start = path[at]
-            if piece >= 0:
-                out.append(piece)
-            else:
-                text = SPACE if word[start:at] == _LITERAL else word[start:at]
-                out.extend(self.byte_ids[list(text.encode("utf-8", "surrogatepass"))][::-1].tolist())
-            at = start
-        return out[::-1]
+    def best_pieces(self, words: list[str], best: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all words in one array and how many each has, from the best score into each place of each word."""
+        word, start, end, ids, scores = self.edges(words)
+        lengths = np.array([len(w) for w in words])
+        first = np.cumsum(lengths + 1) - lengths - 1
+        fits = np.flatnonzero(best[first[word] + start] + scores == best[first[word] + end])
+        into = np.zeros(len(best), np.int64)
+        into[first[word[fits]] + end[fits]] = fits  # of equals the last, which is the longest
+        used, at, of = np.zeros(len(best), bool), lengths.copy(), np.arange(len(words))
+        while len(of):
+            used[first[of] + at] = True
+            at = start[into[first[of] + at]]
+            of, at = of[at > 0], at[at > 0]
+        path = into[used]
+        ids, word, n = ids[path], word[path], np.ones(len(path), np.int64)
+        unknown = np.flatnonzero(ids < 0)
+        spelt = [words[word[k]][start[path[k]]] for k in unknown]
+        spelt = [self.byte_ids[list((SPACE if c == _LITERAL else c).encode("utf-8", "surrogatepass"))] for c in spelt]
+        n[unknown] = [len(x) for x in spelt]
+        out = np.repeat(ids, n)
+        if len(spelt):
+            out[np.repeat(ids < 0, n)] = np.concatenate(spelt)
+        return out.astype(np.int32), np.bincount(word, n, len(words)).astype(np.int64)
 
 
 def split_pieces(text: str) -> list[str]:
@@ -130,7 +143,7 @@ def encode_documents(documents: DataFrame, model: str, columns: list[str]) -> Da
     it to the executors.
     """
     table = PieceTable.load(model)
-    edge = "struct<start: int, id: int, score: double>"
+    edge = "struct<start: int, score: double>"
     names = [f"c{k}" for k in range(len(columns))]
     kinds = [documents.schema[c].dataType.simpleString() for c in columns]
 
@@ -140,15 +153,15 @@ def encode_documents(documents: DataFrame, model: str, columns: list[str]) -> Da
             numbers = [None if t is None else [known.setdefault(w, len(known)) for w in split_pieces(t)] for t in batch.column("text").to_pylist()]
             words = list(known)
             if words:
-                word, start, end, ids, scores = table.edges(words)
+                word, start, end, _, scores = table.edges(words)
                 lengths = np.array([len(w) for w in words])
                 first = np.cumsum(lengths) - lengths
                 cut = np.searchsorted(first[word] + end, np.arange(1, lengths.sum() + 2))
-                edges = pa.StructArray.from_arrays([pa.array(start.astype(np.int32)), pa.array(ids), pa.array(scores)], ["start", "id", "score"])
+                edges = pa.StructArray.from_arrays([pa.array(start.astype(np.int32)), pa.array(scores)], ["start", "score"])
                 places = pa.ListArray.from_arrays(cut.astype(np.int32), edges)
                 lattice = pa.ListArray.from_arrays(np.append(first, lengths.sum()).astype(np.int32), places)
             else:
-                lattice = pa.array([], pa.list_(pa.list_(pa.struct([("start", pa.int32()), ("id", pa.int32()), ("score", pa.float64())]))))
+                lattice = pa.array([], pa.list_(pa.list_(pa.struct([("start", pa.int32()), ("score", pa.float64())]))))
             one = [0, len(batch)]
             rows = [pa.ListArray.from_arrays(one, batch.column(n)) for n in names]
             yield pa.RecordBatch.from_arrays(
@@ -160,13 +173,8 @@ def encode_documents(documents: DataFrame, model: str, columns: list[str]) -> Da
             for k in range(len(batch)):
                 row = batch.slice(k, 1)
                 words = row.column("words").flatten().to_pylist()
-                paths = row.column("paths").flatten()
-                flat = paths.flatten()
-                ids, starts = flat.field("id").to_pylist(), [-x for x in flat.field("back").to_pylist()]
-                cut = np.concatenate(([0], np.cumsum(paths.value_lengths().to_numpy(zero_copy_only=False)))) if len(words) else [0]
-                found = [table.word_ids(w, list(zip(ids[a:b], starts[a:b]))) for w, a, b in zip(words, cut[:-1], cut[1:])]
-                sizes = np.array([len(x) for x in found], np.int64)
-                pool = np.array([i for x in found for i in x], np.int32)
+                best = row.column("best").flatten().flatten().to_numpy(zero_copy_only=False)
+                pool, sizes = table.best_pieces(words, best) if words else (np.zeros(0, np.int32), np.zeros(0, np.int64))
                 at = np.cumsum(sizes) - sizes
                 texts = row.column("numbers").flatten()
                 used = texts.flatten().to_numpy(zero_copy_only=False)
@@ -180,10 +188,10 @@ def encode_documents(documents: DataFrame, model: str, columns: list[str]) -> Da
     made = ", ".join(f"{n} array<{t}>" for n, t in zip(names, kinds))
     chunked = documents.select(*(F.col(c).alias(n) for c, n in zip(columns, names)), F.col("text").cast("string").alias("text")).mapInArrow(
         lattices, f"{made}, numbers array<array<int>>, words array<string>, lattices array<array<array<{edge}>>>")
-    # The best path to each place of a word: its score, the start of its last piece (negated, so that ties go to the smaller) and that piece.
-    best = F.expr("""transform(lattices, word -> aggregate(word, array(struct(0D AS score, 0 AS back, -1 AS id)), (path, ending) ->
-        array_append(path, array_max(transform(ending, e -> struct(path[e.start].score + e.score AS score, -e.start AS back, e.id AS id))))))""")
-    result = chunked.select(*names, "numbers", "words", best.alias("paths")).mapInArrow(
+    # The best score of any path to each place of each word.
+    best = F.expr("""transform(lattices, word -> aggregate(word, array(0D), (best, ending) -> array_append(best,
+        aggregate(ending, double('-infinity'), (most, e) -> greatest(most, best[e.start] + e.score)))))""")
+    result = chunked.select(*names, "numbers", "words", best.alias("best")).mapInArrow(
         assembled, ", ".join(f"{n} {t}" for n, t in zip(names, kinds)) + ", piece_ids array<int>")
     return result.select(*(F.col(n).alias(c) for c, n in zip(columns, names)), "piece_ids")
 

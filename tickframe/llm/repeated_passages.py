@@ -20,12 +20,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm.fm_index import FMIndex
-from tickframe.llm.words import Words, chunks, run_hashes, split_words
+from tickframe.llm.words import Words, chunks, mix, run_hashes, split_words
 from tickframe.session import work_dir
 
 ANCHOR = 12
@@ -35,19 +36,24 @@ SHARD = 10_000
 
 def anchored_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one anchor: text, first window (as a word number), number of windows, anchor hash."""
-    hashes = run_hashes(words.hashes, ANCHOR)
     span = window - ANCHOR + 1
-    found = []
-    for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
-        if b - a < window:
-            continue
-        views = np.lib.stride_tricks.sliding_window_view(hashes[a:b - ANCHOR + 1], span)
-        place = np.arange(len(views)) + views.argmin(1)
-        first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
-        found.append((np.full(len(first), i), a + first, np.diff(np.append(first, len(views))), hashes[a + place[first]]))
-    if not found:
+    if len(words.hashes) < window:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    return tuple(np.concatenate(x) for x in zip(*found))
+    hashes = run_hashes(words.hashes, ANCHOR)
+    # the place in the low bits makes the first of equal hashes the smallest
+    low = np.uint64((1 << 20) - 1)
+    least, size = hashes & ~low | np.arange(len(hashes), dtype=np.uint64) & low, 1
+    while 2 * size <= span:
+        least, size = np.minimum(least[:-size], least[size:]), 2 * size
+    if size < span:
+        least = np.minimum(least[:size - span], least[span - size:])
+    ends = np.repeat(words.first[1:], np.diff(words.first))
+    start = np.flatnonzero(np.arange(len(least)) + window <= ends[:len(least)])
+    least, text = least[start], np.searchsorted(words.first, start, "right") - 1
+    at = np.flatnonzero(np.concatenate((np.ones(min(1, len(start)), bool), (least[1:] != least[:-1]) | (text[1:] != text[:-1]))))
+    first = start[at]
+    place = first + ((least[at] & low).astype(np.int64) - first & int(low))
+    return text[at], first, np.diff(np.append(at, len(start))), hashes[place]
 
 
 def _unpacked(column: pa.Array) -> pa.Array:
@@ -112,12 +118,18 @@ def without_repeats(documents: DataFrame, finish: Callable[[str | None, np.ndarr
                 for i, some in enumerate(sets):
                     keep[cut[i]:cut[i + 1]] = np.isin(anchor[cut[i]:cut[i + 1]].view(np.int64), some)
                 at, first, n, anchor = at[keep], first[keep], n[keep], anchor[keep]
-                data = [words.hashes[a:a + m + window - 1] for a, m in zip(first, n)]
-                whole = np.array([run_hashes(x, len(x))[0] for x in data], np.uint64)
+                # the first and last windows hold all words of a stretch
+                whole = run_hashes(words.hashes, window)
+                whole = mix(whole[first] + mix(whole[first + n - 1] + n.astype(np.uint64))) if len(first) else anchor
+                sizes = n + window - 1
+                ends = np.cumsum(sizes)
+                short = (words.hashes >> np.uint64(32)).astype("<u4")
+                data = short[np.repeat(first - ends + sizes, sizes) + np.arange(sizes.sum())]
+                data = pa.Array.from_buffers(pa.binary(), len(n), [
+                    None, pa.py_buffer((4 * np.concatenate(([0], ends))).astype(np.int32).tobytes()), pa.py_buffer(data.tobytes())])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("k1").take(pa.array(at)), part.column("k2").take(pa.array(at)), pa.array((first - words.first[at]).astype(np.int32)),
-                     pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)),
-                     pa.array([(x >> np.uint64(32)).astype("<u4").tobytes() for x in data], pa.binary())],
+                     pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)), data],
                     ["k1", "k2", "start", "anchor", "stretch", "words"])
 
     sent = keyed.select("text", "k1", "k2").mapInArrow(packed, "text binary, k1 long, k2 long")
@@ -153,14 +165,18 @@ def without_repeats(documents: DataFrame, finish: Callable[[str | None, np.ndarr
 
     def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = []
-            for value, spans_ in zip(_unpacked(batch.column("text")).to_pylist(), batch.column("spans").to_pylist()):
-                covered = [np.zeros(0, np.int64)]
-                for s in spans_ or []:
-                    bits = np.flatnonzero(np.int64(s["repeated"]) >> np.arange(s["n"]) & 1)
-                    if len(bits):
-                        covered.append((s["start"] + bits[:, None] + np.arange(window)).ravel())
-                results.append(finish(value, np.unique(np.concatenate(covered))))
+            spans_, results = batch.column("spans"), []
+            flat = spans_.flatten()
+            start, n, bits = (flat.field(c).to_numpy(zero_copy_only=False) for c in ("start", "n", "repeated"))
+            on = (bits[:, None] >> np.arange(window) & 1).astype(bool) & (np.arange(window) < n[:, None])
+            cut = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(spans_), 0).to_numpy(zero_copy_only=False))))
+            for value, a, b in zip(_unpacked(batch.column("text")).to_pylist(), cut[:-1], cut[1:]):
+                row, place = np.nonzero(on[a:b])
+                starts = start[a:b][row] + place
+                begun = np.zeros(starts.max() + 2 * window if len(starts) else window, np.int32)
+                begun[starts + window] = 1
+                begun = np.cumsum(begun)
+                results.append(finish(value, np.flatnonzero(begun[window:] > begun[:-window])))
             made = [pa.array(list(c), f.type) for c, f in zip(zip(*results) if results else [()] * len(fields), fields)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), *made], [*columns, *(f.name for f in fields)])
 

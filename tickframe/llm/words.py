@@ -85,10 +85,16 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     n = len(hashes) - length + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    out = np.full(n, np.uint64(length))
-    for k in range(length):
-        out = out * _BASE + hashes[k:k + n]
-    return mix(out)
+    # a run is put together from runs of 1, 2, 4, ... words
+    out, done, part, size = np.zeros(n, np.uint64), 0, hashes, 1
+    while True:
+        if length & size:
+            out = out * np.uint64(pow(int(_BASE), size, 2**64)) + part[done:done + n]
+            done += size
+        if done == length:
+            return mix(out + np.uint64(length))
+        part = part[:-size] * np.uint64(pow(int(_BASE), size, 2**64)) + part[size:]
+        size *= 2
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
