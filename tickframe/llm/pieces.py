@@ -27,7 +27,7 @@ from tickframe.llm.words import chunks, mix
 SPACE = "\u2581"
 #: Longer words are cut here, which only moves piece borders.
 LONGEST = 256
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 _WORDS = re.compile(rf"{SPACE}*[^{SPACE}]{{1,{LONGEST}}}|{SPACE}{{1,{LONGEST}}}")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Stands for the space sign where a text itself holds it.
@@ -142,6 +142,8 @@ def encode_documents(documents: DataFrame, model: str, columns: list[str]) -> Da
     ``model`` is the path of a SentencePiece model on the Spark driver, which sends
     it to the executors.
     """
+    # Rows are large here, so tasks must hand over few at a time.
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
     table = PieceTable.load(model)
     edge = "struct<start: int, score: double>"
     names = [f"c{k}" for k in range(len(columns))]

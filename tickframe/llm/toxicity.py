@@ -22,6 +22,8 @@ from tickframe.llm.words import _FOLDED, chunks, mix, split_words
 
 PREFIXES = (2, 3, 4, 6, 8)
 BLOCK = 64
+#: Examples read at a time when learning.
+FITTED = 200
 
 
 def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,22 +44,21 @@ class Neighbours:
 
     def __init__(self, ids: list[int], texts: pa.Array, labels: np.ndarray, terms: int, k: int):
         self.k = k
-        hashes, first = text_terms(texts)
-        found = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
-        docs = np.repeat(np.arange(len(found)), [len(t) for t in found])
-        every = np.concatenate(found) if found else np.zeros(0, np.uint64)
-        names, inverse = np.unique(every, return_inverse=True)
-        share = np.bincount(inverse, minlength=len(names))
-        toxic = np.bincount(inverse, labels[docs], minlength=len(names))
+        toxic_terms = [t for i, t in self._sets(texts) if labels[i]]
+        names, toxic = np.unique(np.concatenate(toxic_terms), return_counts=True) if toxic_terms else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        names, toxic = names[toxic >= 3], toxic[toxic >= 3]
+        share = np.zeros(len(names), np.int64)
+        for _, terms_ in self._sets(texts):
+            share += np.isin(names, terms_, assume_unique=True)
         usual = labels.mean() if len(labels) else 0.0
         # how far toxic texts with the term exceed their usual number, in standard deviations
         told = (toxic - share * usual) / np.sqrt(share * usual * (1 - usual) + 1e-9)
-        chosen = np.flatnonzero((told > 4) & (toxic >= 3) & (4 * toxic >= share))
+        chosen = np.flatnonzero((told > 4) & (4 * toxic >= share))
         chosen = np.sort(chosen[np.argsort(-told[chosen], kind="stable")[:terms]])
-        self.terms, self.weight = names[chosen], np.log((len(found) + 1) / (share[chosen] + 0.5))
+        self.terms, self.weight = names[chosen], np.log((len(texts) + 1) / (share[chosen] + 0.5))
         self.seen = np.zeros(1 << 20, bool)
         self.seen[self.terms >> np.uint64(44)] = True
-        vectors = self.vectors(texts)
+        vectors = [v for k in range(0, len(texts), FITTED) for v in self.vectors(texts.slice(k, FITTED))]
         filled = [i for i, (t, _) in enumerate(vectors) if len(t)]
         # like examples side by side, so that block bounds are tight
         filled.sort(key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]), i))
@@ -79,6 +80,13 @@ class Neighbours:
         self._calibrate([vectors[i] for i in filled[::max(1, len(filled) // 1000)]],
                         range(0, len(filled), max(1, len(filled) // 1000)))
 
+    @staticmethod
+    def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+        """Number and distinct terms of each text, some texts at a time."""
+        for k in range(0, len(texts), FITTED):
+            hashes, first = text_terms(texts.slice(k, FITTED))
+            yield from ((k + i, np.unique(hashes[a:b])) for i, (a, b) in enumerate(zip(first[:-1], first[1:])))
+
     def vectors(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """Numbers and unit-length TF-IDF weights of the index terms in each text."""
         hashes, first = text_terms(texts)
