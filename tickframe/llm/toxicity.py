@@ -75,7 +75,7 @@ class Neighbours:
         self.cut = np.searchsorted(cells, np.arange(len(self.terms) * max(blocks, 1) + 1))
         self.most = np.zeros(len(self.terms) * max(blocks, 1))
         np.maximum.at(self.most, cells, self.value)
-        self.most = self.most.reshape(len(self.terms), -1)
+        self.most = self.most.reshape(len(self.terms), max(blocks, 1))
         self.slope, self.shift = 1.0, 0.0
         self._calibrate([vectors[i] for i in filled[::max(1, len(filled) // 1000)]],
                         range(0, len(filled), max(1, len(filled) // 1000)))
