@@ -92,9 +92,9 @@ def order_key(recv_ts="recv_ts", tick_no="tick_no") -> Column:
     """One long that orders ticks by (receive millisecond, tick number).
 
     Ordering aggregates by a long keeps them hash-based.  It relies on receive
-    times being whole milliseconds and tick numbers below 2^20.
+    times being whole milliseconds before the year 2039 and tick numbers below 2^22.
     """
-    return F.unix_millis(_col(recv_ts)) * F.lit(1 << 20) + _col(tick_no).cast("long")
+    return F.unix_millis(_col(recv_ts)) * F.lit(1 << 22) + _col(tick_no).cast("long")
 
 
 def register_sql_functions(spark) -> None:

@@ -210,7 +210,7 @@ def tag_quotes(raw: DataFrame, brokers: DataFrame, pairs: DataFrame) -> DataFram
     cond = [q[c] == feeds[c] for c in schemas.FEED_COLUMNS]
     return (q.join(feeds, cond, "left")
             .select(q["seq"], feeds["pair_id"], q["broker_tz"],
-                    timefn.truncate_ms(q["recv_local"]).alias("recv_ms")))
+                    timefn.truncate_ms(q["recv_local"]).cast("timestamp_ntz").alias("recv_ms")))
 
 
 def resolve_key_collisions(new: DataFrame, stored: DataFrame, order: str = "seq") -> DataFrame:

@@ -50,7 +50,7 @@ def purge_ticks(spark: SparkSession, ticks: DataFrame, cutoff, target: str) -> D
     """
     cut = F.lit(cutoff).cast("timestamp")
     kept = store.with_broker_date(ticks.filter(F.col("broker_ts") >= cut))
-    kept.select(*schemas.TICK_COLUMNS, store.TICK_PARTITION).write.mode("overwrite") \
+    kept.select(*schemas.TICK_COLUMNS, store.TICK_PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "static") \
         .partitionBy(store.TICK_PARTITION).parquet(store.table_path(target, "ticks"))
     spark.range(1).select(cut.alias("cutoff"), F.current_timestamp().alias("purged_at")) \
         .write.mode("append").parquet(store.table_path(target, "purge_log"))
@@ -60,11 +60,8 @@ def purge_ticks(spark: SparkSession, ticks: DataFrame, cutoff, target: str) -> D
 
 def last_purge_cutoff(spark: SparkSession, target: str):
     """The latest recorded purge cutoff of a store, or None."""
-    try:
-        row = spark.read.parquet(store.table_path(target, "purge_log")).agg(F.max("cutoff")).first()
-    except Exception:
-        return None
-    return None if row is None else row[0]
+    log = store.read_existing(spark, store.table_path(target, "purge_log"))
+    return None if log is None else log.agg(F.max("cutoff")).first()[0]
 
 
 def compact_ticks(spark: SparkSession, ticks: DataFrame, target: str,
@@ -82,9 +79,10 @@ def compact_ticks(spark: SparkSession, ticks: DataFrame, target: str,
     path = store.table_path(target, "ticks")
     (t.repartitionByRange(parts, store.TICK_PARTITION, "pair_id", "recv_ts")
      .sortWithinPartitions(store.TICK_PARTITION, "pair_id", "recv_ts", "tick_no")
-     .write.mode("overwrite").partitionBy(store.TICK_PARTITION).parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(store.TICK_PARTITION).parquet(path))
     name = table_name or f"compacted_ticks_{uuid.uuid4().hex[:12]}"
     spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.recoverPartitions(name)
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
     written = store.read_table(spark, target, "ticks")
     return written.groupBy(store.TICK_PARTITION).agg(F.count(F.lit(1)).alias("row_count"))
@@ -108,14 +106,13 @@ def stage_to_warehouse(spark: SparkSession, ticks: DataFrame, cutoff, target_pat
     key present and appends nothing.  Returns the appended rows.
     """
     key = ["pair_id", "recv_ts", "tick_no"]
-    try:
-        existing = spark.read.parquet(target_path).select(*key)
-    except Exception:
+    existing = store.read_existing(spark, target_path)
+    if existing is None:
         existing = spark.createDataFrame([], "pair_id int, recv_ts timestamp, tick_no int")
     run = uuid.uuid4().hex
     new = (ticks.filter(F.col("broker_ts") < F.lit(cutoff).cast("timestamp"))
            .select(*schemas.TICK_COLUMNS)
-           .join(existing, key, "left_anti"))
+           .join(existing.select(*key), key, "left_anti"))
     (store.with_broker_date(new).withColumn(STAGED_RUN, F.lit(run))
      .write.mode("append").partitionBy(store.TICK_PARTITION).parquet(target_path))
     return (spark.read.option("mergeSchema", "true").parquet(target_path)

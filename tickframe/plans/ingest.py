@@ -48,11 +48,8 @@ def _log_path(target: str) -> str:
 
 def written_batches(spark: SparkSession, target: str) -> set[str]:
     """Batch ids recorded in the store's ingest log."""
-    try:
-        rows = spark.read.parquet(_log_path(target)).select("batch").distinct().collect()
-    except Exception:
-        return set()
-    return {r[0] for r in rows}
+    log = store.read_existing(spark, _log_path(target))
+    return set() if log is None else {r[0] for r in log.select("batch").distinct().collect()}
 
 
 def register_catalog(spark: SparkSession, raw: DataFrame, cat: dict[str, DataFrame],
@@ -66,7 +63,7 @@ def register_catalog(spark: SparkSession, raw: DataFrame, cat: dict[str, DataFra
     """
     firsts = catalog.first_quotes(raw)
     path = store.table_path(target, f"feed_firsts_{time.time_ns()}")
-    firsts.write.mode("overwrite").parquet(path)
+    firsts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     raw = spark.read.schema(firsts.schema).parquet(path)
     versions = []
     brokers = _materialize(spark, catalog.register_brokers(raw, cat["brokers"], run_time),
@@ -93,18 +90,15 @@ def _materialize(spark: SparkSession, df: DataFrame, target: str, name: str,
     """
     version = f"{name}_v{time.time_ns()}"
     path = store.table_path(target, version)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     versions.append((name, version))
     return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
 def current_table(spark: SparkSession, target: str, name: str, fallback: str | None = None) -> DataFrame:
     """The latest written version of a catalog table, else the fallback store's table."""
-    try:
-        rows = (spark.read.parquet(store.table_path(target, "catalog_versions"))
-                .filter(F.col("table_name") == name).select("version").collect())
-    except Exception:
-        rows = []
+    versions = store.read_existing(spark, store.table_path(target, "catalog_versions"))
+    rows = [] if versions is None else versions.filter(F.col("table_name") == name).select("version").collect()
     if rows:
         latest = max((r[0] for r in rows), key=lambda v: int(v.rsplit("_v", 1)[1]))
         return spark.read.schema(schemas.TABLES[name]).parquet(store.table_path(target, latest))
@@ -144,6 +138,15 @@ def rejects_of(raw: DataFrame) -> DataFrame:
             .select("seq", "broker_name", "symbol", "reason"))
 
 
+def quarantined(spark: SparkSession, target: str, batch_id: str) -> DataFrame:
+    """The rejects of one batch; none if no batch had any."""
+    schema = f"seq long, broker_name string, symbol string, reason string, {BATCH} string"
+    rows = store.read_existing(spark, store.table_path(target, "quarantine"), schema)
+    if rows is None:
+        rows = spark.createDataFrame([], schema)
+    return rows.filter(F.col(BATCH) == batch_id).drop(BATCH)
+
+
 def ingest(spark: SparkSession, raw: DataFrame, cat: dict[str, DataFrame], stored: DataFrame,
            target: str, batch_id: str, block_rows: int = sequence.DEFAULT_BLOCK_ROWS,
            state: DataFrame | None = None, run_time=None, register: bool = True) -> IngestResult:
@@ -159,41 +162,40 @@ def ingest(spark: SparkSession, raw: DataFrame, cat: dict[str, DataFrame], store
     ticks_path = store.table_path(target, "ticks")
     if batch_id in written_batches(spark, target):
         written = spark.read.parquet(ticks_path).filter(F.col(BATCH) == batch_id)
-        rejects = spark.read.parquet(store.table_path(target, "quarantine")).filter(
-            F.col(BATCH) == batch_id)
-        return IngestResult(written.select(*schemas.TICK_COLUMNS), rejects.drop(BATCH), True)
+        return IngestResult(written.select(*schemas.TICK_COLUMNS), quarantined(spark, target, batch_id), True)
     registered = register_catalog(spark, raw, cat, target, run_time) if register else cat
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     cleaned_path = store.table_path(target, "cleaned")
     cleaned = clean_batch(raw, block_rows, state)
-    cleaned.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite") \
+    cleaned.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(BATCH).parquet(cleaned_path)
     cleaned = spark.read.schema(cleaned.schema).parquet(f"{cleaned_path}/{BATCH}={batch_id}")
     new = ticks_from_clean(cleaned, registered["brokers"], registered["pairs"], stored)
     (store.with_broker_date(new.select(*schemas.TICK_COLUMNS))
      .withColumn(BATCH, F.lit(batch_id))
      .repartitionByRange(store.TICK_PARTITION, "pair_id", "recv_ts")
-     .write.mode("overwrite").partitionBy(store.TICK_PARTITION, BATCH).parquet(ticks_path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(store.TICK_PARTITION, BATCH).parquet(ticks_path))
     (rejects_of(raw).withColumn(BATCH, F.lit(batch_id))
-     .write.mode("overwrite").partitionBy(BATCH).parquet(store.table_path(target, "quarantine")))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(store.table_path(target, "quarantine")))
     state_df = clean.feed_state(raw.filter(clean.zones_ok()), cleaned, OK, state)
     (state_df.withColumn(BATCH, F.lit(batch_id))
-     .write.mode("overwrite").partitionBy(BATCH).parquet(store.table_path(target, "feed_state")))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(store.table_path(target, "feed_state")))
     written = spark.read.parquet(ticks_path).filter(F.col(BATCH) == batch_id)
     spark.createDataFrame([(batch_id,)], "batch string") \
         .withColumn("committed_at", F.current_timestamp()) \
         .write.mode("append").parquet(_log_path(target))
-    rejects_back = spark.read.parquet(store.table_path(target, "quarantine")).filter(
-        F.col(BATCH) == batch_id).drop(BATCH)
-    return IngestResult(written.select(*schemas.TICK_COLUMNS), rejects_back, False)
+    return IngestResult(written.select(*schemas.TICK_COLUMNS), quarantined(spark, target, batch_id), False)
 
 
 def stored_ticks(spark: SparkSession, target: str, fallback: DataFrame) -> DataFrame:
-    """Ticks already in the target plus the original store's ticks."""
-    try:
-        mine = store.read_table(spark, target, "ticks").select(*schemas.TICK_COLUMNS)
-    except Exception:
+    """Ticks of the target's finished batches plus the original store's ticks.
+
+    A batch that failed before its log entry left files behind; its retry must
+    not collide with them.
+    """
+    mine, log = (store.read_existing(spark, p) for p in (store.table_path(target, "ticks"), _log_path(target)))
+    if mine is None or log is None:
         return fallback.select(*schemas.TICK_COLUMNS)
+    mine = mine.join(log.select(BATCH).distinct(), BATCH, "left_semi").select(*schemas.TICK_COLUMNS)
     return fallback.select(*schemas.TICK_COLUMNS).unionByName(mine)
 
 
@@ -227,9 +229,8 @@ def state_after(spark: SparkSession, target: str, batch_id: str | None = None) -
     Folds the per-batch deltas: each part comes from the latest batch
     that set it, the receive high-water mark is the maximum.
     """
-    try:
-        deltas = spark.read.parquet(store.table_path(target, "feed_state"))
-    except Exception:
+    deltas = store.read_existing(spark, store.table_path(target, "feed_state"))
+    if deltas is None:
         return None
     if batch_id is not None:
         deltas = deltas.filter(F.col(BATCH) <= batch_id)
@@ -268,10 +269,9 @@ def incremental_ingest(spark: SparkSession, raw: DataFrame, source: str, target:
            for n in ("brokers", "pairs", "aliases", "pair_aliases")}
     registered = register_catalog(spark, pending.drop(BATCH), cat, target, run_time)
     state = state_after(spark, target) if done else None
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     cleaned_path = store.table_path(target, "cleaned")
     cleaned = clean_batch(pending, block_rows, state)
-    cleaned.write.mode("overwrite").partitionBy(BATCH).parquet(cleaned_path)
+    cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(cleaned_path)
     written_days = [r[0] for r in pending.select(BATCH).distinct().collect()]
     cleaned = (spark.read.schema(cleaned.schema).parquet(cleaned_path)
                .filter(F.col(BATCH).isin(written_days)))
@@ -280,11 +280,11 @@ def incremental_ingest(spark: SparkSession, raw: DataFrame, source: str, target:
     ticks_path = store.table_path(target, "ticks")
     (store.with_broker_date(new.select(*schemas.TICK_COLUMNS, BATCH))
      .repartitionByRange(store.TICK_PARTITION, "pair_id", "recv_ts")
-     .write.mode("overwrite").partitionBy(store.TICK_PARTITION, BATCH).parquet(ticks_path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(store.TICK_PARTITION, BATCH).parquet(ticks_path))
     (rejects_of(pending).join(pending.select("seq", BATCH).distinct(), "seq")
-     .write.mode("overwrite").partitionBy(BATCH).parquet(store.table_path(target, "quarantine")))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(store.table_path(target, "quarantine")))
     (day_state_deltas(pending.filter(clean.zones_ok()), cleaned)
-     .write.mode("overwrite").partitionBy(BATCH).parquet(store.table_path(target, "feed_state")))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(store.table_path(target, "feed_state")))
     if written_days:
         spark.createDataFrame([(d,) for d in sorted(written_days)], "batch string") \
             .withColumn("committed_at", F.current_timestamp()) \

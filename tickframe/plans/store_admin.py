@@ -8,6 +8,7 @@ previous version intact and the returned DataFrame shows what is on disk.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -47,7 +48,7 @@ def populate_candles(spark: SparkSession, ticks: DataFrame, timeframes: DataFram
     existing broker take part.  A stored candle is kept even if it was
     stored while incomplete.  The anti join against stored candles reads
     only the candle keys in the computed timeframes (a semi join).  Returns
-    the inserted candles, read back from ``<target>/candles_added``, and
+    the candles that this run added below ``<target>/candles_added``, and
     their count.
     """
     known = (pairs.select("pair_id", "broker_id")
@@ -69,7 +70,10 @@ def populate_candles(spark: SparkSession, ticks: DataFrame, timeframes: DataFram
                 F.col("bucket_start") <= F.lit(candle_ops.shift_time(b, widest)).cast("timestamp"))
     stored_keys = stored_keys.join(tf.select("timeframe_id"), "timeframe_id", "left_semi")
     new = computed.join(stored_keys, CANDLE_KEY, "left_anti")
-    inserted = write_and_read(spark, new, target, "candles_added")
+    # Every run has a folder of its own, so it adds to what earlier runs wrote.
+    run = f"{store.table_path(target, 'candles_added')}/run={uuid.uuid4().hex}"
+    new.write.parquet(run)
+    inserted = spark.read.schema(new.schema).parquet(run)
     # The store's candle table is the old files plus this folder; both are
     # read as one table by ``candle_table``.
     return Population(inserted, inserted.count())
@@ -77,11 +81,10 @@ def populate_candles(spark: SparkSession, ticks: DataFrame, timeframes: DataFram
 
 def candle_table(spark: SparkSession, stored: DataFrame, target: str) -> DataFrame:
     """Stored candles plus those added by a population run into ``target``."""
-    try:
-        added = spark.read.schema(schemas.CANDLES).parquet(store.table_path(target, "candles_added"))
-    except Exception:
+    added = store.read_existing(spark, store.table_path(target, "candles_added"), schemas.CANDLES)
+    if added is None:
         return stored
-    return stored.select(*schemas.CANDLE_COLUMNS).unionByName(added)
+    return stored.select(*schemas.CANDLE_COLUMNS).unionByName(added.select(*schemas.CANDLE_COLUMNS))
 
 
 def population_report(inserted: DataFrame, timeframes: DataFrame) -> DataFrame:
@@ -131,7 +134,7 @@ def _write_store(spark: SparkSession, tables: dict[str, DataFrame], target: str)
         df = tables[name].select(*schemas.TABLES[name].fieldNames())
         if name == "ticks":
             path = store.table_path(target, name)
-            store.with_broker_date(df).write.mode("overwrite") \
+            store.with_broker_date(df).write.mode("overwrite").option("partitionOverwriteMode", "static") \
                 .partitionBy(store.TICK_PARTITION).parquet(path)
             out[name] = store.read_table(spark, target, name).select(*schemas.TICK_COLUMNS)
         else:
@@ -231,7 +234,7 @@ def archive_and_purge(spark: SparkSession, ticks: DataFrame, pairs: DataFrame,
     old = (F.col("broker_ts") < cut)
     marked = ticks.join(verified.withColumn("_ok", F.lit(True)), "pair_id", "left")
     kept = marked.filter(~(old & F.col("_ok").isNotNull())).select(*schemas.TICK_COLUMNS)
-    store.with_broker_date(kept).write.mode("overwrite") \
+    store.with_broker_date(kept).write.mode("overwrite").option("partitionOverwriteMode", "static") \
         .partitionBy(store.TICK_PARTITION).parquet(f"{base}/ticks")
     spark.range(1).select(cut.alias("cutoff"), F.current_timestamp().alias("purged_at")) \
         .write.mode("append").parquet(f"{base}/purge_log")

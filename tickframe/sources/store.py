@@ -9,6 +9,7 @@ filters can use it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +82,17 @@ def write_table(df: DataFrame, store: str, name: str, mode: str = "overwrite",
     return path
 
 
+def read_existing(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet files in a folder, or None if there are none yet; any other failure is raised."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def create_store(spark: SparkSession, store: str) -> dict[str, str]:
     """Create the seven market tables empty, with their comments as metadata."""
     made = {}

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe import schemas
+from tickframe.functions import timefn
 from tickframe.operators import clean
 from tickframe.plans import ingest as ingest_plan
 from tickframe.sources import store
@@ -55,9 +56,8 @@ def run_until_done(df: DataFrame, sink: str, checkpoint: str, fmt: str = "parque
 
 def _previous_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
     """Per-feed state after the latest batch before ``batch_id``, if any."""
-    try:
-        states = spark.read.parquet(state_path)
-    except Exception:
+    states = store.read_existing(spark, state_path)
+    if states is None:
         return None
     earlier = states.filter(F.col(BATCH) < batch_id)
     last = earlier.agg(F.max(BATCH)).first()[0]
@@ -88,7 +88,6 @@ class CleanBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         state = _previous_state(spark, self.state_path, batch_id)
         cleaned = clean.clean_quotes(batch, self.block_rows, state=state)
         usable = clean.zones_ok() & clean.prices_ok()
@@ -98,10 +97,10 @@ class CleanBatches:
             *[F.when(usable, F.col(c)).alias(c)
               for c in ("broker_ts", "recv_ts", "bid", "ask", "last", "volume")],
             usable.alias("usable"))
-        (out.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
+        (out.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH).parquet(self.out_path))
         new_state = clean.feed_state(batch, cleaned, previous=state)
-        (new_state.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
+        (new_state.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH).parquet(self.state_path))
 
     def result(self, spark: SparkSession) -> DataFrame:
@@ -151,9 +150,8 @@ class IngestBatches:
 
 
 def _previous_feed_state(spark: SparkSession, target: str, name: str) -> DataFrame | None:
-    try:
-        states = spark.read.parquet(store.table_path(target, "feed_state"))
-    except Exception:
+    states = store.read_existing(spark, store.table_path(target, "feed_state"))
+    if states is None:
         return None
     earlier = states.filter(F.col(BATCH) < name)
     last = earlier.agg(F.max(BATCH)).first()[0]
@@ -180,7 +178,7 @@ def stream_candles(ticks_stream: DataFrame, seconds: int, delay: str) -> DataFra
     mode a candle is emitted once the watermark passes its bucket's end;
     ticks behind the watermark are left out (they stay in the tick store).
     """
-    order = F.unix_millis("recv_ts") * F.lit(1 << 20) + F.col("tick_no").cast("long")
+    order = timefn.order_key()
     bucket = F.window("broker_ts", f"{seconds} seconds")
     return (ticks_stream.withWatermark("broker_ts", delay)
             .withColumn("_ord", order)
