@@ -4,7 +4,8 @@ The distinct words of some texts are exploded into substrings of bounded length,
 these are joined to the piece table, and the matches grouped by word and end: the
 edges of each word's lattice.  Spark's higher-order ``aggregate`` then folds every
 lattice into its best path (Viterbi).  Nothing is shuffled: a row carries some
-whole texts together with their lattices.
+whole texts together with the lattices of the words that no earlier row of the same
+task held.
 
 A path's score is the sum of its pieces' scores, ties going to the longer last
 piece.  Characters without a piece are written as their UTF-8 bytes, and so is the
@@ -16,9 +17,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,8 @@ SPACE = "\u2581"
 #: Longer words are cut here, which only moves piece borders.
 LONGEST = 256
 CHUNK_BYTES = 500_000
+#: A task forgets the words it knows once they have this many characters.
+KNOWN_CHARS = 4_000_000
 _WORDS = re.compile(rf"{SPACE}*[^{SPACE}]{{1,{LONGEST}}}|{SPACE}{{1,{LONGEST}}}")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Stands for the space sign where a text itself holds it.
@@ -136,6 +141,24 @@ def split_pieces(text: str) -> list[str]:
     return _WORDS.findall(SPACE + text.replace(SPACE, _LITERAL).replace(" ", SPACE)) if text else []
 
 
+def number_words(texts: pa.Array, known: dict[str, int]) -> pa.Array:
+    """Words of each text by their number in ``known``, which takes up new words."""
+    # Arrow splits texts whose words are each one space and some other characters.
+    other = pc.match_substring_regex(texts, rf"^\z|^ |  | \z|{SPACE}|[^ ]{{{LONGEST + 1}}}")
+    found = [np.zeros(0, np.int32)] * len(texts)
+    lists = pc.split_pattern(texts.filter(pc.invert(other)), " ")
+    coded = lists.flatten().dictionary_encode()
+    number = np.array([known.setdefault(SPACE + w, len(known)) for w in coded.dictionary.to_numpy(zero_copy_only=False)], np.int32)
+    words = np.split(number[coded.indices.to_numpy()], np.cumsum(lists.value_lengths().to_numpy()))
+    other = pc.fill_null(other, False).to_numpy(zero_copy_only=False)
+    for k, x in zip(np.flatnonzero(~other & texts.is_valid().to_numpy(zero_copy_only=False)), words):
+        found[k] = x
+    for k in np.flatnonzero(other):
+        found[k] = np.array([known.setdefault(w, len(known)) for w in split_pieces(texts[int(k)].as_py())], np.int32)
+    ends = np.append(0, np.cumsum([len(x) for x in found])).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)), mask=texts.is_null())
+
+
 def encode_documents(documents: DataFrame, model: str, columns: list[str]) -> DataFrame:
     """``columns`` of every row and ``piece_ids``, those of its whole text (null for a null text).
 
@@ -150,10 +173,15 @@ def encode_documents(documents: DataFrame, model: str, columns: list[str]) -> Da
     kinds = [documents.schema[c].dataType.simpleString() for c in columns]
 
     def lattices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, int] = {}
+        held = 0
         for batch in chunks(batches, "text", CHUNK_BYTES):
-            known: dict[str, int] = {}
-            numbers = [None if t is None else [known.setdefault(w, len(known)) for w in split_pieces(t)] for t in batch.column("text").to_pylist()]
-            words = list(known)
+            if held > KNOWN_CHARS:
+                known, held = {}, 0
+            before = len(known)
+            numbers = number_words(batch.column("text").cast(pa.string()), known)
+            words = list(islice(known, before, None))
+            held += sum(map(len, words))
             if words:
                 word, start, end, _, scores = table.edges(words)
                 lengths = np.array([len(w) for w in words])
@@ -167,16 +195,24 @@ def encode_documents(documents: DataFrame, model: str, columns: list[str]) -> Da
             one = [0, len(batch)]
             rows = [pa.ListArray.from_arrays(one, batch.column(n)) for n in names]
             yield pa.RecordBatch.from_arrays(
-                [*rows, pa.array([numbers], pa.list_(pa.list_(pa.int32()))), pa.array([words], pa.list_(pa.string())),
-                 pa.ListArray.from_arrays([0, len(words)], lattice)], [*names, "numbers", "words", "lattices"])
+                [*rows, pa.array([before], pa.int32()), pa.ListArray.from_arrays(one, numbers), pa.array([words], pa.list_(pa.string())),
+                 pa.ListArray.from_arrays([0, len(words)], lattice)], [*names, "before", "numbers", "words", "lattices"])
 
     def assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows of a task arrive in the order in which its words were numbered.
+        pool, sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
         for batch in batches:
             for k in range(len(batch)):
                 row = batch.slice(k, 1)
+                before = row.column("before")[0].as_py()
+                if before == 0:
+                    pool, sizes = pool[:0], sizes[:0]
+                elif before != len(sizes):
+                    raise RuntimeError("rows of a task came out of order")
                 words = row.column("words").flatten().to_pylist()
-                best = row.column("best").flatten().flatten().to_numpy(zero_copy_only=False)
-                pool, sizes = table.best_pieces(words, best) if words else (np.zeros(0, np.int32), np.zeros(0, np.int64))
+                if words:
+                    best = row.column("best").flatten().flatten().to_numpy(zero_copy_only=False)
+                    pool, sizes = (np.concatenate(x) for x in zip((pool, sizes), table.best_pieces(words, best)))
                 at = np.cumsum(sizes) - sizes
                 texts = row.column("numbers").flatten()
                 used = texts.flatten().to_numpy(zero_copy_only=False)
@@ -189,25 +225,38 @@ def encode_documents(documents: DataFrame, model: str, columns: list[str]) -> Da
 
     made = ", ".join(f"{n} array<{t}>" for n, t in zip(names, kinds))
     chunked = documents.select(*(F.col(c).alias(n) for c, n in zip(columns, names)), F.col("text").cast("string").alias("text")).mapInArrow(
-        lattices, f"{made}, numbers array<array<int>>, words array<string>, lattices array<array<array<{edge}>>>")
+        lattices, f"{made}, before int, numbers array<array<int>>, words array<string>, lattices array<array<array<{edge}>>>")
     # The best score of any path to each place of each word.
     best = F.expr("""transform(lattices, word -> aggregate(word, array(0D), (best, ending) -> array_append(best,
         aggregate(ending, double('-infinity'), (most, e) -> greatest(most, best[e.start] + e.score)))))""")
-    result = chunked.select(*names, "numbers", "words", best.alias("best")).mapInArrow(
+    result = chunked.select(*names, "before", "numbers", "words", best.alias("best")).mapInArrow(
         assembled, ", ".join(f"{n} {t}" for n, t in zip(names, kinds)) + ", piece_ids array<int>")
     return result.select(*(F.col(n).alias(c) for c, n in zip(columns, names)), "piece_ids")
 
 
 def decode_documents(encoded: DataFrame, model: str, columns: list[str]) -> DataFrame:
     """``columns`` of every row and ``text``, what its ``piece_ids`` stand for."""
-    values = PieceTable.load(model).values
+    values = pa.array(PieceTable.load(model).values, pa.binary())
     names = [f"c{k}" for k in range(len(columns))]
     kinds = ", ".join(f"{n} {encoded.schema[c].dataType.simpleString()}" for c, n in zip(columns, names))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if x is None else b"".join([values[i] for i in x])[1:].decode("utf-8", "replace")
-                     for x in batch.column("piece_ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(texts, pa.string())], [*names, "text"])
+            ids = batch.column("piece_ids")
+            spelt = values.take(ids.flatten())
+            sizes = pc.fill_null(ids.value_lengths(), 0).to_numpy(zero_copy_only=False)
+            ends, data = np.zeros(len(ids) + 1, np.int32), np.zeros(0, np.uint8)
+            if len(spelt):
+                ends = np.frombuffer(spelt.buffers()[1], np.int32)[np.append(0, np.cumsum(sizes))]
+                # The first space of each text was put there by the encoding.
+                data = np.delete(np.frombuffer(spelt.buffers()[2], np.uint8)[:ends[-1]], ends[:-1][sizes > 0])
+                ends = ends - np.append(0, np.cumsum(sizes > 0)).astype(np.int32)
+            present = np.packbits(ids.is_valid().to_numpy(zero_copy_only=False), bitorder="little")
+            texts = pa.Array.from_buffers(pa.binary(), len(ids), [pa.py_buffer(x) for x in (present, ends, data)])
+            try:
+                texts = texts.cast(pa.string())
+            except pa.ArrowInvalid:  # ids that no text encodes to
+                texts = pa.array([t and t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), texts], [*names, "text"])
     rows = encoded.select(*(F.col(c).alias(n) for c, n in zip(columns, names)), "piece_ids")
     return rows.mapInArrow(run, f"{kinds}, text string").select(*(F.col(n).alias(c) for c, n in zip(columns, names)), "text")
