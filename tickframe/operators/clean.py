@@ -125,6 +125,21 @@ def feed_state(raw: DataFrame, cleaned: DataFrame, numbered: str | None = None,
         F.coalesce("last_tick", "p_last_tick").alias("last_tick"))
 
 
+def without_replays(raw: DataFrame, state: DataFrame | None) -> DataFrame:
+    """Quotes that come after the last one each feed's ``state`` has seen.
+
+    A feed's quotes arrive in seq order, so one at or below its last seq is a
+    copy of a quote that an earlier run has cleaned.
+    """
+    if state is None:
+        return raw
+    keyed = sequence.with_feed_key(raw, schemas.FEED_COLUMNS)
+    seen = state.select(sequence.FEED, F.col("last_seq").alias("_last_seq"))
+    return (keyed.join(seen, sequence.FEED, "left")
+            .filter(F.col("_last_seq").isNull() | (F.col("seq") > F.col("_last_seq")))
+            .select(*raw.columns))
+
+
 def flag_bad_ticks(raw: DataFrame, block_rows: int = sequence.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """seq and is_bad for every quote kept by ``drop_repeated_quotes``."""
     return clean_quotes(raw, block_rows).select("seq", "is_bad")

@@ -1,24 +1,28 @@
 """Structured Streaming over live quote files.
 
-``stream_quotes`` merges every feed's files into one stream with the fixed
-raw-quote schema.  The stateful steps (repeat dropping, bad-tick flags, tick
-numbering, catalog registration) run per micro-batch with ``foreachBatch``:
-each batch continues every feed from the per-feed state written by the
-batch before it, using the same blocked scans as the batch jobs, so a hot
-feed is spread over many tasks inside a micro-batch.  Output and state are
-written per batch id with partition overwrite, so a batch replayed after a
-failure or restart rewrites the same files instead of adding rows.
-
-``stream_candles`` is a second streaming query over the cleaned ticks: a
-watermark on broker time and a tumbling window emit each candle once its
-bucket has closed.
+The stream is one of arriving files: each micro-batch checks its files' own
+schemas, lists those that do not fit in a quarantine and hands the quotes of
+the others to a handler.  A file that cannot be read fails the batch, which a
+restart repeats, so no quote is lost to a storage fault.
+
+The stateful steps (repeat dropping, bad-tick flags, tick numbering, catalog
+registration, candles) continue every feed from the state written by the
+batch before, using the same blocked scans as the batch jobs, so a hot feed is
+spread over many tasks inside a micro-batch.  Output and state are written per
+batch id with partition overwrite, so a batch replayed after a failure or
+restart rewrites the same files instead of adding rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickframe import schemas
 from tickframe.functions import timefn
@@ -29,18 +33,57 @@ from tickframe.sources import store
 BATCH = "batch"
 
 
-def stream_quotes(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw quotes from Parquet files arriving in ``path``, oldest first, fixed schema.
+def fits_quotes(schema: StructType) -> bool:
+    """Whether a file has every raw-quote column with its type; further columns are ignored."""
+    found = {f.name: f.dataType for f in schema}
+    return all(found.get(f.name) == f.dataType for f in schemas.RAW_QUOTES)
+
+
+def stream_quotes(spark: SparkSession, path: str, target: str, handler: Callable[[DataFrame, int], None],
+                  files_per_batch: int | None = None) -> None:
+    """Hand the raw quotes of all files that arrived in ``path`` to ``handler(quotes, batch_id)``.
 
-    A file whose columns cannot be read with the schema (or that is
-    corrupt) is skipped whole, with a warning in the log, instead of
-    failing the stream.
+    A micro-batch has ``files_per_batch`` files, oldest first, or all that are
+    waiting.  Files that do not fit the raw-quote schema are rejected whole and
+    listed in ``<target>/misfits``.  Progress is kept in ``<target>/checkpoint``:
+    running again continues after the last finished batch.
     """
-    return (spark.readStream.schema(schemas.RAW_QUOTES)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false")
-            .option("ignoreCorruptFiles", "true")
-            .parquet(path))
+    target = target.rstrip("/")
+
+    def batch(files: DataFrame, batch_id: int) -> None:
+        session = files.sparkSession
+        # One name per file of this micro-batch, which Spark's driver listed itself.
+        paths = [r.path for r in files.select("path").collect()]
+        with ThreadPoolExecutor(8) as pool:
+            fits = list(pool.map(lambda p: fits_quotes(session.read.parquet(p).schema), paths))
+        misfits = [(p,) for p, ok in zip(paths, fits) if not ok]
+        if misfits:
+            (session.createDataFrame(misfits, "path string").withColumn(BATCH, F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BATCH).parquet(f"{target}/misfits"))
+        good = [p for p, ok in zip(paths, fits) if ok]
+        if good:
+            handler(session.read.schema(schemas.RAW_QUOTES).parquet(*good), batch_id)
+
+    # Only the paths are used, so this source never reads the files' content.
+    files = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length long, content binary")
+    if files_per_batch:
+        files = files.option("maxFilesPerTrigger", files_per_batch)
+    (files.load(path).select("path").writeStream.foreachBatch(batch)
+     .option("checkpointLocation", f"{target}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def merge_quotes(spark: SparkSession, path: str, target: str, files_per_batch: int | None = None) -> DataFrame:
+    """Every quote of the files in ``path``, merged into ``<target>/quotes``."""
+    sink = f"{target.rstrip('/')}/quotes"
+
+    def write(quotes: DataFrame, batch_id: int) -> None:
+        (quotes.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(sink))
+    stream_quotes(spark, path, target, write, files_per_batch)
+    return spark.read.schema(schemas.RAW_QUOTES).parquet(sink).drop(BATCH)
 
 
 def run_until_done(df: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
@@ -89,6 +132,7 @@ class CleanBatches:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state = _previous_state(spark, self.state_path, batch_id)
+        batch = clean.without_replays(batch, state)
         cleaned = clean.clean_quotes(batch, self.block_rows, state=state)
         usable = clean.zones_ok() & clean.prices_ok()
         timed = clean.with_prices(clean.with_clocks(cleaned))
@@ -107,18 +151,15 @@ class CleanBatches:
         return spark.read.parquet(self.out_path).drop(BATCH)
 
 
-def stream_clean_ticks(spark: SparkSession, quotes: DataFrame, target: str,
-                       block_rows: int = 1 << 20) -> DataFrame:
-    """Clean a quote stream batch by batch; returns seq, is_bad and tick_no of all kept quotes.
+def stream_clean_ticks(spark: SparkSession, path: str, target: str, block_rows: int = 1 << 20,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """Clean the quote files in ``path`` batch by batch; returns seq, is_bad and tick_no of all kept quotes.
 
     Checkpoint and output live under ``target``; running again after a
     stop resumes after the last committed batch.
     """
     handler = CleanBatches(target, block_rows)
-    q = (quotes.writeStream.foreachBatch(handler)
-         .option("checkpointLocation", f"{target.rstrip('/')}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    stream_quotes(spark, path, target, handler, files_per_batch)
     return handler.result(spark).select("seq", "is_bad", "tick_no")
 
 
@@ -141,6 +182,7 @@ class IngestBatches:
         cat = {n: ingest_plan.current_table(spark, self.target, n, self.source)
                for n in ("brokers", "pairs", "aliases", "pair_aliases")}
         previous = _previous_feed_state(spark, self.target, name)
+        batch = clean.without_replays(batch, previous)
         stored = ingest_plan.stored_ticks(spark, self.target,
                                           store.read_table(spark, self.source, "ticks"))
         ingest_plan.ingest(spark, batch, cat, stored, self.target, name, self.block_rows, previous)
@@ -160,38 +202,96 @@ def _previous_feed_state(spark: SparkSession, target: str, name: str) -> DataFra
     return earlier.filter(F.col(BATCH) == last).drop(BATCH)
 
 
-def stream_ingest(spark: SparkSession, quotes: DataFrame, source: str, target: str,
-                  block_rows: int = 1 << 20) -> DataFrame:
-    """Ingest a quote stream into the store at ``target`` (catalog from ``source``)."""
+def stream_ingest(spark: SparkSession, path: str, source: str, target: str, block_rows: int = 1 << 20,
+                  files_per_batch: int | None = None) -> DataFrame:
+    """Ingest the quote files in ``path`` into the store at ``target`` (catalog from ``source``)."""
     handler = IngestBatches(source, target, block_rows)
-    q = (quotes.writeStream.foreachBatch(handler)
-         .option("checkpointLocation", f"{target.rstrip('/')}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    stream_quotes(spark, path, target, handler, files_per_batch)
     return handler.result(spark)
 
 
-def stream_candles(ticks_stream: DataFrame, seconds: int, delay: str) -> DataFrame:
-    """Candles per feed and bucket of broker time from a stream of cleaned ticks.
+class CandleBatches(CleanBatches):
+    """``foreachBatch`` handler: cleans a batch, then brings the candles up to date.
+
+    A batch's watermark is the greatest broker time of all earlier batches minus
+    ``delay``.  Ticks whose bucket had ended by then are left out of the candles
+    but stay among the clean ticks.  Buckets that the batch's own ticks close are
+    written to ``<target>/candles``, the others to ``<target>/open`` for the next
+    batch, so neither depends on how many files a batch has.
+    """
+
+    def __init__(self, target: str, seconds: int, delay: timedelta, block_rows: int = 1 << 20):
+        super().__init__(target, block_rows)
+        self.seconds = seconds
+        self.delay = delay
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(batch, batch_id)
+        spark = batch.sparkSession
+        ticks = spark.read.parquet(f"{self.out_path}/{BATCH}={batch_id}").filter("usable")
+        marks = store.read_existing(spark, f"{self.target}/marks", f"latest long, {BATCH} int")
+        before, previous = (None, None) if marks is None else (
+            marks.filter(F.col(BATCH) < batch_id).agg(F.max("latest"), F.max(BATCH)).first())
+        newest = ticks.agg(F.max(F.unix_micros("broker_ts"))).first()[0]
+        latest = max((t for t in (before, newest) if t is not None), default=None)
+        candles = one_tick_candles(ticks, self.seconds)
+        if before is not None:
+            candles = candles.filter(~self._ended_by(before))
+        if previous is not None:
+            still_open = spark.read.schema(candles.schema).parquet(f"{self.target}/open/{BATCH}={previous}")
+            candles = candles.unionByName(still_open)
+        candles = merge_candles(candles)
+        closed = F.lit(False) if latest is None else self._ended_by(latest)
+        self._write(candles.filter(closed), "candles", batch_id)
+        self._write(candles.filter(~closed), "open", batch_id)
+        self._write(spark.createDataFrame([(latest,)], "latest long"), "marks", batch_id)
+
+    def _ended_by(self, latest: int) -> F.Column:
+        """Whether a bucket ends at or before the watermark that follows ``latest``."""
+        allowed = latest - self.delay // timedelta(microseconds=1)
+        return F.unix_micros("bucket_start") + F.lit(self.seconds * 1_000_000) <= F.lit(allowed)
+
+    def _write(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        # A folder per batch exists even without rows, and a repeated batch replaces its own.
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+            f"{self.target}/{name}/{BATCH}={batch_id}")
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        closed = spark.read.parquet(f"{self.target}/candles")
+        return closed.select(
+            *schemas.FEED_COLUMNS, "bucket_start", F.col("first.bid").alias("open_bid"), F.col("first.ask").alias("open_ask"),
+            "high_bid", "high_ask", "low_bid", "low_ask", F.col("last.bid").alias("close_bid"),
+            F.col("last.ask").alias("close_ask"), "trade_volume", "tick_volume")
+
+
+def one_tick_candles(ticks: DataFrame, seconds: int) -> DataFrame:
+    """A candle for every tick, to be merged; ``first`` and ``last`` order by receive time, number and seq."""
+    quote = F.struct("recv_ts", "tick_no", "seq", "bid", "ask")
+    return ticks.select(
+        *schemas.FEED_COLUMNS, timefn.time_bucket("broker_ts", seconds).alias("bucket_start"),
+        quote.alias("first"), quote.alias("last"), F.col("bid").alias("high_bid"), F.col("ask").alias("high_ask"),
+        F.col("bid").alias("low_bid"), F.col("ask").alias("low_ask"),
+        F.coalesce("volume", F.lit(0)).cast(schemas.VOLUME).alias("trade_volume"),
+        F.lit(1).cast(schemas.VOLUME).alias("tick_volume"))
 
-    ``delay`` is the lateness allowance (e.g. ``"10 minutes"``).  In append
-    mode a candle is emitted once the watermark passes its bucket's end;
-    ticks behind the watermark are left out (they stay in the tick store).
+
+def merge_candles(candles: DataFrame) -> DataFrame:
+    """One candle per feed and bucket from any number of partial ones."""
+    how = {"first": F.min, "last": F.max, "high_bid": F.max, "high_ask": F.max, "low_bid": F.min, "low_ask": F.min}
+    volumes = [F.sum(c).cast(schemas.VOLUME).alias(c) for c in ("trade_volume", "tick_volume")]
+    return candles.groupBy(*schemas.FEED_COLUMNS, "bucket_start").agg(*[f(c).alias(c) for c, f in how.items()], *volumes)
+
+
+def stream_candles(spark: SparkSession, path: str, target: str, seconds: int, delay: timedelta,
+                   block_rows: int = 1 << 20, files_per_batch: int | None = None) -> DataFrame:
+    """Candles per feed and closed bucket of broker time from the quote files in ``path``.
+
+    ``delay`` is the lateness allowance.  Every clean tick, late ones included, is
+    kept in ``<target>/clean``.
     """
-    order = timefn.order_key()
-    bucket = F.window("broker_ts", f"{seconds} seconds")
-    return (ticks_stream.withWatermark("broker_ts", delay)
-            .withColumn("_ord", order)
-            .groupBy(*schemas.FEED_COLUMNS, bucket.alias("w"))
-            .agg(F.min_by("bid", "_ord").alias("open_bid"), F.min_by("ask", "_ord").alias("open_ask"),
-                 F.max("bid").alias("high_bid"), F.max("ask").alias("high_ask"),
-                 F.min("bid").alias("low_bid"), F.min("ask").alias("low_ask"),
-                 F.max_by("bid", "_ord").alias("close_bid"), F.max_by("ask", "_ord").alias("close_ask"),
-                 F.sum("volume").alias("_vol"), F.count(F.lit(1)).alias("_n"))
-            .select(*schemas.FEED_COLUMNS, F.col("w.start").alias("bucket_start"),
-                    *schemas.OHLC_COLUMNS,
-                    F.coalesce("_vol", F.lit(0)).cast(schemas.VOLUME).alias("trade_volume"),
-                    F.col("_n").cast(schemas.VOLUME).alias("tick_volume")))
+    handler = CandleBatches(target, seconds, delay, block_rows)
+    stream_quotes(spark, path, target, handler, files_per_batch)
+    return handler.result(spark)
 
 
 def stream_throughput(quotes_stream: DataFrame, seconds: int, delay: str) -> DataFrame:
