@@ -15,7 +15,7 @@ def test_job_matches_expected_sql(spark, small_store, name):
 
 @pytest.mark.parametrize("name", ["candles_all_timeframes", "flag_bad_ticks", "number_ticks_by_high_water",
                                   "number_ticks_by_run", "drop_repeated_quotes", "tag_quotes",
-                                  "feed_health", "ticks_wide", "quote_staleness", "bad_tick_report"])
+                                  "feed_health", "broker_zone_audit", "ticks_wide", "quote_staleness", "bad_tick_report"])
 def test_job_matches_expected_sql_on_odd_rows(spark, odd_store, name):
     compare(getattr(jobs, f"{name}_job")(spark, odd_store), odd_store, jobs.expected_sql(name))
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tickframe.functions import timefn
 from tickframe.session import checkpoint_dir
 
+QUARTER_MS = 15 * 60_000
+
 
 def last_tick(ticks: DataFrame) -> DataFrame:
     """Greatest broker time per pair, bad ticks included."""
@@ -147,3 +149,29 @@ def spread_profile(ticks: DataFrame, accuracy: int = 10000) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("ticks"), F.avg(spread).alias("mean_spread"),
                  F.max(spread).alias("max_spread"),
                  F.percentile_approx(spread, 0.95, accuracy).alias("p95_spread")))
+
+
+def broker_zone_audit(raw: DataFrame) -> DataFrame:
+    """Per broker and UTC date, the clock offset seen in its quotes beside that of its configured zone.
+
+    A quote's offset is its broker clock minus its receive time, to the nearest
+    quarter of an hour.  ``seen_offset`` is the most frequent one in minutes (the
+    smallest if tied), ``zone_offset`` that of ``broker_tz`` at noon UTC, null if
+    that is no IANA name.  Quotes with an unusable collector zone are left out.
+    """
+    received = timefn.wall_to_instant(timefn.truncate_ms("recv_local"), "machine_tz")
+    ahead = F.col("broker_epoch") * F.lit(1000) - F.unix_millis("recv_ts") + F.lit(QUARTER_MS // 2)
+    zone = F.when(timefn.is_region_zone("broker_tz"), F.col("broker_tz"))
+    noon = F.to_timestamp(F.col("quote_date")) + F.expr("INTERVAL 12 HOURS")
+    broker = ["broker_name", "broker_tz", "is_demo", "quote_date"]
+    offsets = (raw.select("seq", *broker[:3], "machine_tz", "recv_local", "broker_epoch")
+               .filter(timefn.is_region_zone("machine_tz")).dropDuplicates(["seq"])
+               .withColumn("recv_ts", received)
+               .withColumn("quote_date", F.to_date("recv_ts"))
+               .withColumn("offset", ((ahead - F.pmod(ahead, F.lit(QUARTER_MS))) / 60_000).cast("int"))
+               .groupBy(*broker, "offset").agg(F.count(F.lit(1)).alias("n")))
+    return (offsets.groupBy(*broker)
+            .agg(F.sum("n").alias("quotes"), F.max(F.struct("n", (-F.col("offset")).alias("least"))).alias("most"))
+            .select(*broker, "quotes", (-F.col("most")["least"]).alias("seen_offset"),
+                    ((F.unix_seconds(F.from_utc_timestamp(noon, zone)) - F.unix_seconds(noon)) / 60).cast("int").alias("zone_offset"))
+            .withColumn("fits", F.coalesce(F.col("seen_offset") == F.col("zone_offset"), F.lit(False))))

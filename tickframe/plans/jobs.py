@@ -385,6 +385,10 @@ def ingest_throughput_job(spark, store_dir):
     return health.ingest_throughput(q, THROUGHPUT_SECONDS)
 
 
+def broker_zone_audit_job(spark, store_dir):
+    return health.broker_zone_audit(_read(spark, store_dir, "raw_quotes"))
+
+
 # Feed statistics -----------------------------------------------------------
 
 def last_tick_job(spark, store_dir):
