@@ -5,6 +5,7 @@ import math
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -15,7 +16,7 @@ from tickframe.llm.language import document_languages
 from tickframe.llm.licences import scan_licences
 from tickframe.llm.main_text import ContentModel, extract_main_text
 from tickframe.llm.near_duplicates import near_duplicates
-from tickframe.llm import repeated_passages
+from tickframe.llm import licences, repeated_passages
 from tickframe.llm.passage_reports import repeated_passage_report
 from tickframe.llm.sharding import shard_documents
 from tickframe.llm.toxicity import document_toxicity
@@ -144,6 +145,25 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
         "a/b/z.txt": ("MIT", None), "q.txt": (None, None), None: (None, None)}
 
 
+def test_wrapped_licences_are_found(spark):
+    texts = Path(licences.__file__).parent / "licence_texts"
+    mit, bsd2, bsd3, gpl = ((texts / f"{n}.txt").read_text() for n in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0"))
+    # made-up holders and files
+    owner = "Copyright (c) 2019-2021 Ann Example <ann@example.org>\n"
+    header = gpl[gpl.index("    This program is free software"):gpl.index("Also add information on how")]
+    commented = "".join(f"# {line.strip()}\n" for line in header.strip().splitlines())
+    files = {
+        "m/LICENSE": (mit.replace("MIT License\n", f"The MIT License (MIT)\n\n{owner}"), "MIT"), "m/src/a.py": ("import os\n", "MIT"),
+        "g/COPYING": (gpl, "GPL-3.0"), "b/LICENSE.txt": (f"{owner}All rights reserved.\n\n{bsd3}", "BSD-3-Clause"),
+        "x/a.py": (f"#!/usr/bin/python\n# Counts apples and pears.\n#\n# {owner}#\n{commented}import os\nprint(os.name)\n", "GPL-3.0"),
+        "x/b.c": ("/*\n * " + f"{owner}\n{bsd2}".replace("\n", "\r\n * ") + "*/\r\nint main() { return 0; }\r\n", "BSD-2-Clause"),
+        "x/c.c": (f"/* {mit}*/\nint licence = 1;\n", "MIT"), "x/d.c": ("int licence = 1;\n", None),
+        "x/e.pas": ("unit e;\n// This program is free software; you can redistribute it and/or\n// modify it under the terms of the GNU General Public\n"
+                    "// License as published by the Free Software Foundation; either\n// version 2 of the License, or any later version.\nend.\n", "GPL-2.0")}
+    found = scan_licences(spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path string, text string")).collect()
+    assert {r.path: r.licence for r in found} == {p: licence for p, (_, licence) in files.items()}
+
+
 def test_pieces_decode_to_the_same_text(documents):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
