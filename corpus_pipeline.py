@@ -25,9 +25,22 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, that with the smallest id.
+
+    Rows that share an id or have none are compared like all others, by a key of id and text.
+    """
+    folder = work_dir(spark, "groups")
+    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    ids = rows.groupBy("row").agg(F.min("doc_id").alias("id"), F.count("*").alias("times"))
+    (near_duplicates(rows, "row").select("row", "component_id").distinct().join(ids, "row")
+     .write.parquet(f"{folder}/rows"))
+    grouped = spark.read.parquet(f"{folder}/rows")
+    chosen = grouped.groupBy("component_id").agg(F.min_by("row", F.struct(F.col("id").isNull(), "id", "row")).alias("row")).select("row")
+    # Most documents pass untouched; only rows with the same id and text are brought together.
+    repeated = grouped.where("times > 1").select("row")
+    others = grouped.select("row").join(chosen, "row", "left_anti").unionByName(repeated).distinct()
+    once = rows.join(repeated.join(chosen, "row", "left_semi"), "row", "left_semi").dropDuplicates(["row"])
+    return rows.join(others, "row", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+import corpus_pipeline
 from tickframe.llm.decontamination import benchmark_matches
 from tickframe.llm.inner_products import top_inner_products
 from tickframe.llm.labelled_pages import labelled_pages
@@ -75,6 +76,16 @@ def test_near_duplicates_equal_brute_force(documents):
     assert near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_cleaning_keeps_repeated_rows_once(spark):
+    rng = random.Random(8)
+    twice, nameless, both, first, second = (sentence(rng, 90) for _ in range(5))
+    rows = [(1, twice), (1, twice), (None, nameless), (None, nameless), (None, both), (7, both), (5, both), (3, first), (3, second), (4, f"{first} end")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t), 0) for i, t in rows], DOCUMENTS)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    left = corpus_pipeline.without_repeated_passages(spark, kept, "")
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(1, twice), (None, nameless), (5, both), (3, first), (3, second)])
+
+
 @pytest.mark.parametrize("shard", [10_000, 1])
 def test_repeated_passages_equal_brute_force(documents, shard, monkeypatch):
     monkeypatch.setattr(repeated_passages, "SHARD", shard)
