@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at a time; longer texts are handled alone.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 9, 10, 11, 12, 13]] = True
@@ -74,9 +74,11 @@ def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
     first = np.searchsorted(starts, offsets)
     if not len(starts):
         return Words(data, starts, ends, first, np.zeros(0, np.uint64))
-    place = np.arange(len(data)) - np.repeat(np.concatenate(([0], starts[1:])), np.diff(np.concatenate(([0], starts[1:], [len(data)]))))
+    # Places count from a word's own start, so white space before it changes nothing.
+    body, begin = data[starts[0]:], starts - starts[0]
+    place = np.arange(len(body), dtype=np.int32) - np.repeat(begin.astype(np.int32), np.diff(np.append(begin, len(body))))
     longest = int(place.max()) + 1
-    hashes = np.add.reduceat((_FOLDED if fold_case else _VALUES)[data] * _powers(longest)[place], starts)
+    hashes = np.add.reduceat((_FOLDED if fold_case else _VALUES)[body] * _powers(longest)[place], begin)
     return Words(data, starts, ends, first, mix(hashes + (ends - starts).astype(np.uint64)))
 
 
