@@ -61,8 +61,9 @@ def cascade_delete(spark: SparkSession, tables: dict[str, DataFrame], table: str
     if table not in ("brokers", "pairs", "aliases", "timeframes"):
         raise ValueError("cascades start at brokers, pairs, aliases or timeframes")
     col = KEYS[table][0]
-    gone = {table: _ids(spark, keys, col)}
     t = tables
+    # Rows that refer to keys the table never had are no dependants.
+    gone = {table: t[table].select(col).join(_ids(spark, keys, col), col, "left_semi").distinct()}
     if table == "brokers":
         gone["pairs"] = t["pairs"].join(gone["brokers"], "broker_id", "left_semi").select("pair_id")
     if "pairs" in gone:

@@ -147,6 +147,14 @@ def quarantined(spark: SparkSession, target: str, batch_id: str) -> DataFrame:
     return rows.filter(F.col(BATCH) == batch_id).drop(BATCH)
 
 
+def written_ticks(spark: SparkSession, target: str, batch_id: str) -> DataFrame:
+    """The ticks of one batch; none if all its quotes were copies or rejects."""
+    rows = store.read_existing(spark, store.table_path(target, "ticks"), f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in schemas.TICKS.fields)}, {BATCH} string")
+    if rows is None:
+        return spark.createDataFrame([], schemas.TICKS)
+    return rows.filter(F.col(BATCH) == batch_id).select(*schemas.TICK_COLUMNS)
+
+
 def ingest(spark: SparkSession, raw: DataFrame, cat: dict[str, DataFrame], stored: DataFrame,
            target: str, batch_id: str, block_rows: int = sequence.DEFAULT_BLOCK_ROWS,
            state: DataFrame | None = None, run_time=None, register: bool = True) -> IngestResult:
@@ -161,14 +169,13 @@ def ingest(spark: SparkSession, raw: DataFrame, cat: dict[str, DataFrame], store
     prepare(spark)
     ticks_path = store.table_path(target, "ticks")
     if batch_id in written_batches(spark, target):
-        written = spark.read.parquet(ticks_path).filter(F.col(BATCH) == batch_id)
-        return IngestResult(written.select(*schemas.TICK_COLUMNS), quarantined(spark, target, batch_id), True)
+        return IngestResult(written_ticks(spark, target, batch_id), quarantined(spark, target, batch_id), True)
     registered = register_catalog(spark, raw, cat, target, run_time) if register else cat
-    cleaned_path = store.table_path(target, "cleaned")
+    # A folder of its own exists even if no quote is left.
+    cleaned_path = f"{store.table_path(target, 'cleaned')}/{BATCH}={batch_id}"
     cleaned = clean_batch(raw, block_rows, state)
-    cleaned.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(BATCH).parquet(cleaned_path)
-    cleaned = spark.read.schema(cleaned.schema).parquet(f"{cleaned_path}/{BATCH}={batch_id}")
+    cleaned.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(cleaned_path)
+    cleaned = spark.read.schema(cleaned.schema).parquet(cleaned_path)
     new = ticks_from_clean(cleaned, registered["brokers"], registered["pairs"], stored)
     (store.with_broker_date(new.select(*schemas.TICK_COLUMNS))
      .withColumn(BATCH, F.lit(batch_id))
@@ -179,11 +186,10 @@ def ingest(spark: SparkSession, raw: DataFrame, cat: dict[str, DataFrame], store
     state_df = clean.feed_state(raw.filter(clean.zones_ok()), cleaned, OK, state)
     (state_df.withColumn(BATCH, F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(store.table_path(target, "feed_state")))
-    written = spark.read.parquet(ticks_path).filter(F.col(BATCH) == batch_id)
     spark.createDataFrame([(batch_id,)], "batch string") \
         .withColumn("committed_at", F.current_timestamp()) \
         .write.mode("append").parquet(_log_path(target))
-    return IngestResult(written.select(*schemas.TICK_COLUMNS), quarantined(spark, target, batch_id), False)
+    return IngestResult(written_ticks(spark, target, batch_id), quarantined(spark, target, batch_id), False)
 
 
 def stored_ticks(spark: SparkSession, target: str, fallback: DataFrame) -> DataFrame:
@@ -224,14 +230,16 @@ def day_state_deltas(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 
 def state_after(spark: SparkSession, target: str, batch_id: str | None = None) -> DataFrame | None:
-    """Per-feed state after ``batch_id`` (default: after every written batch).
+    """Per-feed state after ``batch_id`` (default: after every finished batch).
 
     Folds the per-batch deltas: each part comes from the latest batch
-    that set it, the receive high-water mark is the maximum.
+    that set it, the receive high-water mark is the maximum.  A batch that
+    failed before its log entry doesn't count.
     """
-    deltas = store.read_existing(spark, store.table_path(target, "feed_state"))
-    if deltas is None:
+    deltas, log = (store.read_existing(spark, p) for p in (store.table_path(target, "feed_state"), _log_path(target)))
+    if deltas is None or log is None:
         return None
+    deltas = deltas.join(log.select(BATCH).distinct(), BATCH, "left_semi")
     if batch_id is not None:
         deltas = deltas.filter(F.col(BATCH) <= batch_id)
     b = F.col(BATCH)

@@ -5,8 +5,8 @@ or ``<dir>/<name>/``).  Each ``*_job(spark, store_dir)`` reads the tables it
 needs with their explicit schemas, applies one operator with the standard
 report settings below and returns the result DataFrame, unevaluated unless
 the job writes.  Jobs that write (registration, population, retention,
-snapshots) put their output in a fresh folder under the cluster's shared
-checkpoint folder and return what they read back.
+snapshots) change the store if it is versioned, else a new one on top of its
+files, under the cluster's shared checkpoint folder, and return what they read back.
 
 The settings are the everyday questions of a desk that compares brokers:
 the busiest feed (pair 2, EURUSD at the first live broker), its one-minute
@@ -26,7 +26,7 @@ from tickframe import schemas
 from tickframe.operators import candles as candle_ops
 from tickframe.operators import catalog, clean, health, integrity, retention, ticks, trades
 from tickframe.plans import ingest as ingest_plan
-from tickframe.plans import store_admin
+from tickframe.plans import nightly, store_admin
 from tickframe.session import prepare, work_dir
 from tickframe.sources import archive, store
 
@@ -62,6 +62,12 @@ def _read(spark: SparkSession, store_dir: str, *names: str):
     return got[0] if len(got) == 1 else got
 
 
+def _store(spark, store_dir, job):
+    """The store to change: the folder's own if it is versioned, else a new one on top of its files."""
+    prepare(spark)
+    return store.open_store(spark, store_dir, store.table_path(work_dir(spark, job), "store"))
+
+
 # Candles -------------------------------------------------------------------
 
 def time_bucket_job(spark, store_dir):
@@ -116,20 +122,18 @@ def compare_broker_candles_job(spark, store_dir):
 
 
 def _populate(spark, store_dir):
-    t, tf, p, b, c = _read(spark, store_dir, "ticks", "timeframes", "pairs", "brokers", "candles")
-    target = work_dir(spark, "populate")
-    return store_admin.populate_candles(spark, t, tf, p, b, c, p.select("pair_id"),
-                                        None, None, target)
+    changed = _store(spark, store_dir, "populate")
+    added = nightly.add_candles(changed, changed.read("pairs").select("pair_id"))
+    changed.commit()
+    return added
 
 
 def populate_candles_job(spark, store_dir):
-    return _populate(spark, store_dir).inserted
+    return _populate(spark, store_dir)
 
 
 def population_report_job(spark, store_dir):
-    run = _populate(spark, store_dir)
-    _, tf = _read(spark, store_dir, "ticks", "timeframes")
-    return store_admin.population_report(run.inserted, tf)
+    return store_admin.population_report(_populate(spark, store_dir), _read(spark, store_dir, "timeframes"))
 
 
 def refresh_candles_job(spark, store_dir):
@@ -252,11 +256,10 @@ def reassign_alias_job(spark, store_dir):
 
 
 def apply_timeframe_template_job(spark, store_dir):
-    tf, p = _read(spark, store_dir, "timeframes", "pairs")
-    target = work_dir(spark, "timeframe-template")
-    new = catalog.apply_timeframe_template(tf, p, p.select("pair_id"))
-    written = store_admin.write_and_read(spark, new, target, "timeframes_added")
-    return written.select("timeframe_id", "pair_id", "seconds", "name")
+    changed = _store(spark, store_dir, "timeframe-template")
+    added = nightly.add_timeframes(changed, changed.read("pairs").select("pair_id"))
+    changed.commit()
+    return added.select("timeframe_id", "pair_id", "seconds", "name")
 
 
 def active_catalog_job(spark, store_dir):
@@ -269,17 +272,11 @@ def _store_tables(spark, store_dir) -> dict[str, DataFrame]:
 
 
 def cascade_delete_job(spark, store_dir):
-    tables = _store_tables(spark, store_dir)
-    kept, counts = integrity.cascade_delete(spark, tables, "brokers", DELETE_BROKERS)
-    target = work_dir(spark, "cascade-delete")
-    return store_admin.rewrite_store(spark, kept, counts, target)
+    return nightly.delete_with_dependants(_store(spark, store_dir, "cascade-delete"), "brokers", DELETE_BROKERS)
 
 
 def cascade_rekey_job(spark, store_dir):
-    tables = _store_tables(spark, store_dir)
-    out, counts = integrity.cascade_rekey(spark, tables, "pairs", REKEY_PAIRS)
-    target = work_dir(spark, "cascade-rekey")
-    return store_admin.rewrite_store(spark, out, counts, target)
+    return nightly.change_keys(_store(spark, store_dir, "cascade-rekey"), "pairs", REKEY_PAIRS)
 
 
 def check_constraints_job(spark, store_dir):
@@ -287,9 +284,13 @@ def check_constraints_job(spark, store_dir):
 
 
 def snapshot_restore_store_job(spark, store_dir):
-    tables = _store_tables(spark, store_dir)
-    target = work_dir(spark, "snapshot")
-    return store_admin.snapshot_and_restore(spark, tables, target)
+    """Takes a snapshot and restores the store from it; returns the rows of both, per table."""
+    changed, folder = _store(spark, store_dir, "snapshot"), work_dir(spark, "snapshot")
+    nightly.take_snapshot(changed, folder)
+    nightly.restore(changed, folder)
+    changed.commit()
+    rows = [(n, changed.read(n).count(), store.read_table(spark, folder, n).count()) for n in schemas.STORE_TABLES]
+    return spark.createDataFrame(rows, "table_name string, store_rows bigint, snapshot_rows bigint")
 
 
 # Trades --------------------------------------------------------------------
@@ -343,9 +344,12 @@ def archive_plan_job(spark, store_dir):
 
 
 def purge_ticks_job(spark, store_dir):
-    t = _read(spark, store_dir, "ticks")
+    changed = _store(spark, store_dir, "purge")
     cutoff = retention.cutoff_for(RETENTION_NOW, RETENTION_HOLD)
-    return retention.purge_ticks(spark, t, cutoff, work_dir(spark, "purge"))
+    old = store.broker_time_filter(changed.read("ticks"), None, cutoff, b_inclusive=False)
+    nightly.purge(changed, cutoff)
+    changed.commit()
+    return old.groupBy("pair_id").agg(F.count(F.lit(1)).alias("rows_deleted"))
 
 
 def compact_ticks_job(spark, store_dir):
@@ -354,9 +358,21 @@ def compact_ticks_job(spark, store_dir):
 
 
 def archive_and_purge_job(spark, store_dir):
-    t, p, b = _read(spark, store_dir, "ticks", "pairs", "brokers")
-    return store_admin.archive_and_purge(spark, t, p, b, RETENTION_NOW, RETENTION_HOLD,
-                                         work_dir(spark, "retention"))
+    changed = _store(spark, store_dir, "retention")
+    checked = nightly.archive_and_purge(changed, RETENTION_NOW, RETENTION_HOLD, work_dir(spark, "archive"))
+    changed.commit()
+    return checked
+
+
+# The nightly run -------------------------------------------------------------
+
+NIGHT_NOW = "2026-04-13 00:00:00"
+
+
+def nightly_store_run_job(spark, store_dir):
+    changed = _store(spark, store_dir, "nightly")
+    return nightly.nightly_run(changed, _read(spark, store_dir, "raw_quotes"), NIGHT_NOW, RETENTION_HOLD,
+                               work_dir(spark, "nightly-archive"))
 
 
 # Ingest ----------------------------------------------------------------------

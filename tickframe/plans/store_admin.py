@@ -1,5 +1,5 @@
-"""Jobs that change the store: candle population and repair, cascades,
-snapshots, ledger loads and the retention run.
+"""Parts of the jobs that change the store: candle population and repair,
+ledger loads and archiving.
 
 Parquet files are never edited in place.  Each job writes the new version
 of a table to a target folder and reads it back, so a failed run leaves the
@@ -39,17 +39,14 @@ class Population:
     count: int
 
 
-def populate_candles(spark: SparkSession, ticks: DataFrame, timeframes: DataFrame,
-                     pairs: DataFrame, brokers: DataFrame, stored: DataFrame,
-                     pair_ids: DataFrame, a, b, target: str) -> Population:
-    """Append candles of every timeframe of the given pairs not yet stored.
+def new_candles(ticks: DataFrame, timeframes: DataFrame, pairs: DataFrame, brokers: DataFrame,
+                stored: DataFrame, pair_ids: DataFrame, a=None, b=None) -> DataFrame:
+    """Candles of every timeframe of the given pairs that are not yet stored.
 
     ``pair_ids`` is a DataFrame of pair ids; only those that exist with an
     existing broker take part.  A stored candle is kept even if it was
     stored while incomplete.  The anti join against stored candles reads
-    only the candle keys in the computed timeframes (a semi join).  Returns
-    the candles that this run added below ``<target>/candles_added``, and
-    their count.
+    only the candle keys in the computed timeframes (a semi join).
     """
     known = (pairs.select("pair_id", "broker_id")
              .join(brokers.select("broker_id"), "broker_id", "left_semi")
@@ -69,7 +66,14 @@ def populate_candles(spark: SparkSession, ticks: DataFrame, timeframes: DataFram
             stored_keys = stored_keys.filter(
                 F.col("bucket_start") <= F.lit(candle_ops.shift_time(b, widest)).cast("timestamp"))
     stored_keys = stored_keys.join(tf.select("timeframe_id"), "timeframe_id", "left_semi")
-    new = computed.join(stored_keys, CANDLE_KEY, "left_anti")
+    return computed.join(stored_keys, CANDLE_KEY, "left_anti")
+
+
+def populate_candles(spark: SparkSession, ticks: DataFrame, timeframes: DataFrame,
+                     pairs: DataFrame, brokers: DataFrame, stored: DataFrame,
+                     pair_ids: DataFrame, a, b, target: str) -> Population:
+    """Write ``new_candles`` below ``<target>/candles_added``; returns this run's candles and their count."""
+    new = new_candles(ticks, timeframes, pairs, brokers, stored, pair_ids, a, b)
     # Every run has a folder of its own, so it adds to what earlier runs wrote.
     run = f"{store.table_path(target, 'candles_added')}/run={uuid.uuid4().hex}"
     new.write.parquet(run)
@@ -126,55 +130,6 @@ def refresh_candles(spark: SparkSession, ticks: DataFrame, timeframes: DataFrame
     return changed
 
 
-# Cascades and snapshots ----------------------------------------------------
-
-def _write_store(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
-    out = {}
-    for name in schemas.STORE_TABLES:
-        df = tables[name].select(*schemas.TABLES[name].fieldNames())
-        if name == "ticks":
-            path = store.table_path(target, name)
-            store.with_broker_date(df).write.mode("overwrite").option("partitionOverwriteMode", "static") \
-                .partitionBy(store.TICK_PARTITION).parquet(path)
-            out[name] = store.read_table(spark, target, name).select(*schemas.TICK_COLUMNS)
-        else:
-            out[name] = write_and_read(spark, df, target, name)
-    return out
-
-
-def rewrite_store(spark: SparkSession, tables: dict[str, DataFrame], counts: DataFrame,
-                  target: str) -> DataFrame:
-    """Write every store table to ``target`` and return the per-table counts, as written."""
-    _write_store(spark, tables, target)
-    return write_and_read(spark, counts, target, "changes")
-
-
-def snapshot_and_restore(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
-    """Snapshot the seven tables, change the store, then restore it from the snapshot.
-
-    The store copy lives in ``<target>/store`` and the snapshot in
-    ``<target>/snapshot``.  Between snapshot and restore a copy of the
-    latest day of ticks is appended to the store, so the restore has rows
-    to drop.  Returns per table the store's and the snapshot's row counts
-    after the restore.
-    """
-    live = f"{target.rstrip('/')}/store"
-    snap = f"{target.rstrip('/')}/snapshot"
-    current = _write_store(spark, tables, live)
-    copied = _write_store(spark, current, snap)
-    newest = current["ticks"].agg(F.max("broker_ts")).first()[0]
-    if newest is not None:
-        extra = (current["ticks"].filter(F.to_date("broker_ts") == F.to_date(F.lit(newest)))
-                 .withColumn("tick_no", F.col("tick_no") + F.lit(1 << 20)))
-        store.with_broker_date(extra).write.mode("append") \
-            .partitionBy(store.TICK_PARTITION).parquet(store.table_path(live, "ticks"))
-    restored = _write_store(spark, copied, f"{live}-restored")
-    rows = []
-    for name in schemas.STORE_TABLES:
-        rows.append((name, restored[name].count(), copied[name].count()))
-    return spark.createDataFrame(rows, "table_name string, store_rows bigint, snapshot_rows bigint")
-
-
 # Ledger --------------------------------------------------------------------
 
 def write_scale_links(spark: SparkSession, kept: DataFrame, rejects: DataFrame, target: str) -> DataFrame:
@@ -209,14 +164,12 @@ def export_and_verify(spark: SparkSession, ticks: DataFrame, pairs: DataFrame, c
     return counts.select("broker_id", "pair_id", "symbol", "row_count")
 
 
-def archive_and_purge(spark: SparkSession, ticks: DataFrame, pairs: DataFrame,
-                      brokers: DataFrame, now, hold: timedelta, target: str) -> DataFrame:
-    """Plan, export, verify and purge old ticks in one run with one cutoff.
+def archive_and_check(spark: SparkSession, ticks: DataFrame, pairs: DataFrame, brokers: DataFrame,
+                      now, hold: timedelta, target: str) -> tuple:
+    """Write the broker list and the archive files of old ticks and read them back.
 
-    Writes the broker list and the archive files, then the purged tick
-    table; only pairs whose read-back count equals the plan are purged.
-    Returns per pair with older ticks: planned rows, rows read back and
-    whether they were purged.
+    Returns the cutoff and, per pair with older ticks, the planned rows, the rows read
+    back and whether both are equal, so that the pair may be purged.
     """
     base = target.rstrip("/")
     cutoff = retention.cutoff_for(now, hold)
@@ -228,17 +181,7 @@ def archive_and_purge(spark: SparkSession, ticks: DataFrame, pairs: DataFrame,
     checked = (plan.join(back_counts, "pair_id", "left")
                .withColumn("read_back", F.coalesce("read_back", F.lit(0)).cast("long"))
                .withColumn("purged", F.col("read_back") == F.col("row_count")))
-    checked = write_and_read(spark, checked, base, "retention_check")
-    verified = checked.filter("purged").select("pair_id")
-    cut = F.lit(cutoff).cast("timestamp")
-    old = (F.col("broker_ts") < cut)
-    marked = ticks.join(verified.withColumn("_ok", F.lit(True)), "pair_id", "left")
-    kept = marked.filter(~(old & F.col("_ok").isNotNull())).select(*schemas.TICK_COLUMNS)
-    store.with_broker_date(kept).write.mode("overwrite").option("partitionOverwriteMode", "static") \
-        .partitionBy(store.TICK_PARTITION).parquet(f"{base}/ticks")
-    spark.range(1).select(cut.alias("cutoff"), F.current_timestamp().alias("purged_at")) \
-        .write.mode("append").parquet(f"{base}/purge_log")
-    return checked.select("pair_id", "row_count", "read_back", "purged")
+    return cutoff, write_and_read(spark, checked, base, "retention_check")
 
 
 # Ad hoc SQL ------------------------------------------------------------------

@@ -118,6 +118,52 @@ COMMENTS = {
     "candles": "Stored open/high/low/close candles per timeframe",
 }
 
+# What each column of the market tables holds.
+COLUMN_COMMENTS = {
+    "brokers": {
+        "broker_id": "Key", "broker_name": "Company name as its terminal gives it", "broker_tz": "IANA zone of the broker's clock",
+        "is_demo": "Whether the account is a demo account", "created_at": "When the broker was registered"},
+    "pairs": {
+        "pair_id": "Key", "broker_id": "Broker that quotes the instrument", "symbol": "The broker's name for the instrument",
+        "point": "Smallest price step when first seen", "digits": "Decimal places of prices when first seen",
+        "created_at": "When the pair was registered"},
+    "aliases": {"alias_id": "Key", "alias": "Name of an instrument shared by brokers", "created_at": "When the name was added"},
+    "pair_aliases": {"pair_id": "Pair that has the name", "alias_id": "The name"},
+    "ticks": {
+        "pair_id": "Feed of the quote", "recv_ts": "When the collector received it, in milliseconds",
+        "tick_no": "Number among quotes of one feed and receive time", "broker_ts": "Time that the broker gave, in seconds",
+        "is_bad": "Whether the broker's clock had gone back", "bid": "Price at which the broker buys",
+        "ask": "Price at which the broker sells", "last": "Price of the last deal, if the broker tells it", "volume": "Volume of the last deal"},
+    "timeframes": {
+        "timeframe_id": "Key", "pair_id": "Pair that has candles of this length", "seconds": "Length of a candle",
+        "name": "Usual name of the length", "created_at": "When the length was added"},
+    "candles": {
+        "timeframe_id": "Pair and length of the candle", "bucket_start": "Broker time at which it starts",
+        **{f"{what}_{side}": f"{text} {side}" for side in ("bid", "ask")
+           for what, text in (("open", "First"), ("high", "Highest"), ("low", "Lowest"), ("close", "Last"))},
+        "trade_volume": "Sum of volumes", "tick_volume": "Number of ticks"},
+}
+
+# Tables that a store keeps about its own upkeep.
+TABLES |= {
+    "quarantine": _schema("seq BIGINT, broker_name STRING, symbol STRING, reason STRING"),
+    "purge_log": _schema("cutoff TIMESTAMP, purged_at TIMESTAMP"),
+    "feed_state": T.StructType([
+        T.StructField("_feed", _schema("broker_name STRING, broker_tz STRING, is_demo BOOLEAN, symbol STRING")),
+        T.StructField("last_raw", _schema("broker_epoch BIGINT, bid DOUBLE, ask DOUBLE, last DOUBLE, volume BIGINT")),
+        *_schema("last_seq BIGINT, last_epoch BIGINT, high_mark BIGINT, last_tick INT").fields]),
+}
+COMMENTS |= {"quarantine": "Quotes that could not become ticks, with the reason", "purge_log": "Cutoffs of all purges",
+             "feed_state": "Where the next ingest continues each feed"}
+
+
+def described(name: str) -> T.StructType:
+    """The schema of a table with its column comments."""
+    notes = COLUMN_COMMENTS.get(name, {})
+    return T.StructType([T.StructField(f.name, f.dataType, f.nullable, {"comment": notes[f.name]} if f.name in notes else {})
+                         for f in TABLES[name].fields])
+
+
 TICK_COLUMNS = [f.name for f in TICKS.fields]
 OHLC_COLUMNS = ["open_bid", "open_ask", "high_bid", "high_ask", "low_bid",
                 "low_ask", "close_bid", "close_ask"]

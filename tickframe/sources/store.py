@@ -1,7 +1,8 @@
 """The tick store: one folder holding one Parquet table per name.
 
 A table is either a single file ``<store>/<name>.parquet`` or a folder
-``<store>/<name>/``.  The tick table written by the jobs here is partitioned by
+``<store>/<name>/``; a versioned store (see ``versions``) is read at its latest
+version.  The tick table written by the jobs here is partitioned by
 ``broker_date`` (the UTC date of ``broker_ts``), so range scans on broker time
 prune whole dates; readers keep that column when present so that range
 filters can use it.
@@ -9,12 +10,12 @@ filters can use it.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import schemas
+from tickframe.sources.versions import VersionedStore
 
 TICK_PARTITION = "broker_date"
 
@@ -28,9 +29,22 @@ def _read_any(spark: SparkSession, store: str, name: str, schema) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(f"{base}/{name}.parquet")
     except AnalysisException:
+        if VersionedStore.exists(spark, base):
+            return VersionedStore(spark, base).read(name)
         return spark.read.schema(schema).parquet(f"{base}/{name}")
 
 
+def open_store(spark: SparkSession, store: str, new: str) -> VersionedStore:
+    """The versioned store in a folder, or one at ``new`` that starts from the folder's table files."""
+    if VersionedStore.exists(spark, store):
+        return VersionedStore(spark, store)
+    files = {}
+    for name in schemas.STORE_TABLES:
+        path = f"{store.rstrip('/')}/{name}"
+        files[name] = path if read_existing(spark, f"{path}.parquet", schemas.TABLES[name]) is None else f"{path}.parquet"
+    return VersionedStore.start(spark, new, files)
+
+
 def read_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     """Read one store table with its explicit schema.
 
@@ -94,13 +108,10 @@ def read_existing(spark: SparkSession, path: str, schema=None) -> DataFrame | No
 
 
 def create_store(spark: SparkSession, store: str) -> dict[str, str]:
-    """Create the seven market tables empty, with their comments as metadata."""
+    """Create the seven market tables empty; each column keeps its comment."""
     made = {}
     for name in schemas.STORE_TABLES:
-        schema = schemas.TABLES[name]
-        fields = [f.__class__(f.name, f.dataType, f.nullable,
-                              {"comment": schemas.COMMENTS[name]}) for f in schema.fields]
-        df = spark.createDataFrame([], schema.__class__(fields))
+        df = spark.createDataFrame([], schemas.described(name))
         if name == "ticks":
             df = df.withColumn(TICK_PARTITION, F.to_date("broker_ts"))
             made[name] = write_table(df, store, name, partition_by=[TICK_PARTITION])

@@ -141,12 +141,16 @@ class CleanBatches:
             *[F.when(usable, F.col(c)).alias(c)
               for c in ("broker_ts", "recv_ts", "bid", "ask", "last", "volume")],
             usable.alias("usable"))
-        (out.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(self.out_path))
+        self._write(out, "clean", batch_id)
         new_state = clean.feed_state(batch, cleaned, previous=state)
         (new_state.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH).parquet(self.state_path))
 
+    def _write(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        # A folder per batch exists even without rows, and a repeated batch replaces its own.
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+            f"{self.target}/{name}/{BATCH}={batch_id}")
+
     def result(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.out_path).drop(BATCH)
 
@@ -251,11 +255,6 @@ class CandleBatches(CleanBatches):
         allowed = latest - self.delay // timedelta(microseconds=1)
         return F.unix_micros("bucket_start") + F.lit(self.seconds * 1_000_000) <= F.lit(allowed)
 
-    def _write(self, rows: DataFrame, name: str, batch_id: int) -> None:
-        # A folder per batch exists even without rows, and a repeated batch replaces its own.
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            f"{self.target}/{name}/{BATCH}={batch_id}")
-
     def result(self, spark: SparkSession) -> DataFrame:
         closed = spark.read.parquet(f"{self.target}/candles")
         return closed.select(
