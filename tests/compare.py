@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["raw_quotes", "brokers", "pairs", "aliases", "pair_aliases", "timeframes", "trade_types",
-          "ticks", "candles", "trade_rows", "scale_links", "archive_lines"]
+          "ticks", "candles", "trade_rows", "scale_links", "archive_lines", "trading_hours"]
 
 
 def duck(store_dir: str, sql: str):

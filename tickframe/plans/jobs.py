@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickframe import schemas
 from tickframe.operators import candles as candle_ops
-from tickframe.operators import catalog, clean, health, integrity, retention, ticks, trades
+from tickframe.operators import arbitrage, catalog, clean, health, integrity, ledger, retention, sessions, ticks, trades
 from tickframe.plans import ingest as ingest_plan
 from tickframe.plans import nightly, store_admin
 from tickframe.session import prepare, work_dir
@@ -51,6 +51,7 @@ CANDLE_FROM, CANDLE_UNTIL = "2025-12-01 00:00:00", "2026-03-03 00:00:00"
 LATEST_SINCE = "2025-12-01 00:00:00"
 RETENTION_NOW = "2026-02-20 00:00:00"
 RETENTION_HOLD = timedelta(days=7)
+NIGHT_NOW = "2026-04-13 00:00:00"
 TRADES_NOW = "2026-04-14 00:00:00"
 DELETE_BROKERS = [2]
 REKEY_PAIRS = {2: 1002, 3: 1003}
@@ -295,9 +296,9 @@ def snapshot_restore_store_job(spark, store_dir):
 
 # Trades --------------------------------------------------------------------
 
-def _trades(spark, store_dir, target):
+def _trades(spark, store_dir, target, now=TRADES_NOW):
     rows, types = _read(spark, store_dir, "trade_rows", "trade_types")
-    typed, rejects = trades.load_trades(rows, types, TRADES_NOW)
+    typed, rejects = trades.load_trades(rows, types, now)
     return store_admin.write_and_read(spark, typed, target, "trades"), rejects
 
 
@@ -316,6 +317,22 @@ def load_scale_links_job(spark, store_dir):
     return store_admin.write_scale_links(spark, kept, rejects, target)
 
 
+def trade_positions_job(spark, store_dir):
+    typed, _ = _trades(spark, store_dir, work_dir(spark, "trade-positions"), NIGHT_NOW)
+    links, _ = trades.load_scale_links(_read(spark, store_dir, "scale_links"), typed)
+    return ledger.trade_positions(typed, links)
+
+
+TYPE_CHANGES = {5: None, 4: 40}
+
+
+def trade_ledger_cascade_job(spark, store_dir):
+    changed = _store(spark, store_dir, "ledger")
+    if "trades" not in changed.folders:
+        nightly.load_ledger(changed, *_read(spark, store_dir, "trade_types", "trade_rows", "scale_links"), TRADES_NOW)
+    return nightly.change_ledger(changed, "trade_types", TYPE_CHANGES)
+
+
 # Archives and retention ----------------------------------------------------
 
 def export_broker_list_job(spark, store_dir):
@@ -366,9 +383,6 @@ def archive_and_purge_job(spark, store_dir):
 
 # The nightly run -------------------------------------------------------------
 
-NIGHT_NOW = "2026-04-13 00:00:00"
-
-
 def nightly_store_run_job(spark, store_dir):
     changed = _store(spark, store_dir, "nightly")
     return nightly.nightly_run(changed, _read(spark, store_dir, "raw_quotes"), NIGHT_NOW, RETENTION_HOLD,
@@ -497,6 +511,14 @@ def quote_staleness_job(spark, store_dir):
     return ticks.quote_staleness(t, pa, ALIAS_ID, HOT_PAIR, PEER_PAIR, STALE_TOLERANCE)
 
 
+def arbitrage_windows_job(spark, store_dir):
+    return arbitrage.arbitrage_windows(*_read(spark, store_dir, "ticks", "pairs", "pair_aliases", "aliases"))
+
+
+def session_gaps_job(spark, store_dir):
+    return sessions.session_gaps(*_read(spark, store_dir, "ticks", "pairs", "trading_hours"))
+
+
 def ad_hoc_feed_sql_job(spark, store_dir):
     """Exposes the store as temporary views and runs an analyst's query.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe import schemas
-from tickframe.operators import catalog, clean, integrity, sequence
+from tickframe.operators import catalog, clean, integrity, ledger, sequence, trades
 from tickframe.plans import ingest as ingest_plan
 from tickframe.plans import store_admin
 from tickframe.session import work_dir
@@ -144,3 +144,25 @@ def _changed(store: VersionedStore, tables: dict[str, DataFrame], counts: DataFr
             store.replace(r.table_name, tables[r.table_name])
     store.commit()
     return store.spark.createDataFrame([tuple(r) for r in rows], counts.schema)
+
+
+def load_ledger(store: VersionedStore, types: DataFrame, rows: DataFrame, links: DataFrame, now) -> None:
+    """Fill the ledger tables of a store from order types, raw trades and raw scale links."""
+    typed, _ = trades.load_trades(rows, types, now)
+    typed = store.replace("trades", typed)
+    kept, _ = trades.load_scale_links(links, typed)
+    store.replace("trade_types", types)
+    for name, kind in (("scale_ins", "in"), ("scale_outs", "out")):
+        linked = F.col("linked_ticket_id").alias(f"scale{kind}_ticket_id")
+        store.replace(name, kept.filter(F.col("kind") == kind).select("orig_ticket_id", linked))
+
+
+def change_ledger(store: VersionedStore, table: str, mapping: dict) -> DataFrame:
+    """Delete or renumber order types or trades with all that refers to them; returns the rows deleted and changed per table."""
+    changed, counts = ledger.cascade(store.spark, {name: store.read(name) for name in ledger.KEYS}, table, mapping)
+    rows = counts.collect()
+    for r in rows:
+        if r.rows_deleted or r.rows_changed:
+            store.replace(r.table_name, changed[r.table_name])
+    store.commit()
+    return store.spark.createDataFrame([tuple(r) for r in rows], "table_name string, rows_deleted bigint, rows_changed bigint")

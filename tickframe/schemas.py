@@ -86,6 +86,9 @@ TRADES = _schema(
 
 SCALE_LINKS = _schema("kind STRING, orig_ticket_id BIGINT, linked_ticket_id BIGINT")
 
+TRADING_HOURS = _schema(
+    "hours_id BIGINT, symbol STRING, zone STRING, weekday INT, opens INT, closes INT")
+
 ARCHIVE_LINES = _schema("file_name STRING, line_no INT, line STRING")
 
 TABLES: dict[str, T.StructType] = {
@@ -100,6 +103,7 @@ TABLES: dict[str, T.StructType] = {
     "trade_types": TRADE_TYPES,
     "trade_rows": TRADE_ROWS,
     "scale_links": SCALE_LINKS,
+    "trading_hours": TRADING_HOURS,
     "archive_lines": ARCHIVE_LINES,
 }
 
@@ -144,8 +148,11 @@ COLUMN_COMMENTS = {
         "trade_volume": "Sum of volumes", "tick_volume": "Number of ticks"},
 }
 
-# Tables that a store keeps about its own upkeep.
+# The typed trade ledger, and what a store keeps about its own upkeep.
 TABLES |= {
+    "trades": TRADES,
+    "scale_ins": _schema("orig_ticket_id BIGINT, scalein_ticket_id BIGINT"),
+    "scale_outs": _schema("orig_ticket_id BIGINT, scaleout_ticket_id BIGINT"),
     "quarantine": _schema("seq BIGINT, broker_name STRING, symbol STRING, reason STRING"),
     "purge_log": _schema("cutoff TIMESTAMP, purged_at TIMESTAMP"),
     "feed_state": T.StructType([
@@ -153,7 +160,8 @@ TABLES |= {
         T.StructField("last_raw", _schema("broker_epoch BIGINT, bid DOUBLE, ask DOUBLE, last DOUBLE, volume BIGINT")),
         *_schema("last_seq BIGINT, last_epoch BIGINT, high_mark BIGINT, last_tick INT").fields]),
 }
-COMMENTS |= {"quarantine": "Quotes that could not become ticks, with the reason", "purge_log": "Cutoffs of all purges",
+COMMENTS |= {"trade_types": "Order types", "trades": "One order or deal per ticket", "scale_ins": "Tickets that add to an earlier one",
+             "scale_outs": "Tickets that partly close an earlier one", "quarantine": "Quotes that could not become ticks, with the reason", "purge_log": "Cutoffs of all purges",
              "feed_state": "Where the next ingest continues each feed"}
 
 
