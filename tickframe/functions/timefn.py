@@ -88,13 +88,19 @@ def millis_between(later, earlier) -> Column:
     return F.unix_millis(_col(later)) - F.unix_millis(_col(earlier))
 
 
-def order_key(recv_ts="recv_ts", tick_no="tick_no") -> Column:
-    """One long that orders ticks by (receive millisecond, tick number).
+#: Tick numbers that fit beside a receive time in one long.
+SHORT_TICK_NO = 1 << 22
 
-    Ordering aggregates by a long keeps them hash-based.  It relies on receive
-    times being whole milliseconds before the year 2039 and tick numbers below 2^22.
+
+def order_key(recv_ts="recv_ts", tick_no="tick_no", exact: bool = False) -> Column:
+    """One number that orders ticks by (receive millisecond, tick number).
+
+    Ordering aggregates by a number keeps them hash-based.  A long holds times before the year 2039 with tick
+    numbers below ``SHORT_TICK_NO``; with ``exact`` the key is a decimal that holds any, at two to three times the cost.
     """
-    return F.unix_millis(_col(recv_ts)) * F.lit(1 << 22) + _col(tick_no).cast("long")
+    if exact:
+        return F.unix_millis(_col(recv_ts)).cast("decimal(20,0)") * F.lit(1 << 32) + _col(tick_no)
+    return F.unix_millis(_col(recv_ts)) * F.lit(SHORT_TICK_NO) + _col(tick_no).cast("long")
 
 
 def register_sql_functions(spark) -> None:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tickframe import schemas
 from tickframe.functions import timefn
+from tickframe.operators import sequence
 from tickframe.sources.store import broker_time_filter
 
 
@@ -147,7 +148,7 @@ def candles(ticks: DataFrame, timeframes: DataFrame, timeframe_id: int,
     if exclude_bad:
         t = t.filter(~F.col("is_bad"))
     grouped = (t.withColumn("bucket_start", timefn.time_bucket("broker_ts", seconds))
-               .withColumn("_ord", timefn.order_key())
+               .withColumn("_ord", sequence.order_key_for(t))
                .groupBy("timeframe_id", "pair_id", "bucket_start")
                .agg(*_ohlc_from_ticks(F.col("_ord"), in_range("broker_ts", a, b))))
     out = _finish(grouped).withColumn(
@@ -182,7 +183,7 @@ def candles_clipped(ticks: DataFrame, timeframes: DataFrame, timeframe_id: int,
             F.count(F.when(inside, F.lit(1))).alias("_n"),
             F.max(inside).alias("_touched")]
     grouped = (t.withColumn("bucket_start", timefn.time_bucket("broker_ts", seconds))
-               .withColumn("_ord", timefn.order_key())
+               .withColumn("_ord", sequence.order_key_for(t))
                .groupBy("timeframe_id", "pair_id", "bucket_start").agg(*aggs))
     return (_finish(grouped)
             .withColumn("bucket_end", _seconds_end(F.col("bucket_start"), F.lit(seconds)))
@@ -206,16 +207,22 @@ def base_candles(ticks: DataFrame, width: int, a=None, b=None, scan_margin: int
     """Per pair and base bucket: first/last prices with their order keys, extremes,
     volume, count and whether a tick lies in [a, b]."""
     lo, hi = _widen(a, b, scan_margin)
-    t = broker_time_filter(ticks, lo, hi, b_inclusive=False).withColumn("_ord", timefn.order_key())
-    return (t.withColumn("base_start", timefn.time_bucket("broker_ts", width))
+    t = broker_time_filter(ticks, lo, hi, b_inclusive=False)
+    t = t.withColumn("_ord", sequence.order_key_for(t))
+    return base_candles_of(t, width, F.col("_ord"), in_range("broker_ts", a, b))
+
+
+def base_candles_of(ticks: DataFrame, width: int, order: Column, touched: Column) -> DataFrame:
+    """Base candles of all ``ticks``, which ``order`` sorts; ``touched`` marks the ticks that were asked for."""
+    return (ticks.withColumn("base_start", timefn.time_bucket("broker_ts", width))
             .groupBy("pair_id", "base_start")
-            .agg(F.min("_ord").alias("first_ord"), F.max("_ord").alias("last_ord"),
-                 F.min_by("bid", "_ord").alias("open_bid"), F.min_by("ask", "_ord").alias("open_ask"),
+            .agg(F.min(order).alias("first_ord"), F.max(order).alias("last_ord"),
+                 F.min_by("bid", order).alias("open_bid"), F.min_by("ask", order).alias("open_ask"),
                  F.max("bid").alias("high_bid"), F.max("ask").alias("high_ask"),
                  F.min("bid").alias("low_bid"), F.min("ask").alias("low_ask"),
-                 F.max_by("bid", "_ord").alias("close_bid"), F.max_by("ask", "_ord").alias("close_ask"),
+                 F.max_by("bid", order).alias("close_bid"), F.max_by("ask", order).alias("close_ask"),
                  F.sum("volume").alias("vol"), F.count(F.lit(1)).alias("n"),
-                 F.max(in_range("broker_ts", a, b)).alias("touched")))
+                 F.max(touched).alias("touched")))
 
 
 def candles_all_timeframes(ticks: DataFrame, timeframes: DataFrame, a=None, b=None,
@@ -229,6 +236,12 @@ def candles_all_timeframes(ticks: DataFrame, timeframes: DataFrame, a=None, b=No
         ticks = ticks.filter(F.col("pair_id").isin(ids))
     base = base_candles(ticks.join(tf.select("pair_id").distinct(), "pair_id", "left_semi"),
                         width, a, b, widest)
+    return merge_base_candles(base, tf)
+
+
+def merge_base_candles(base: DataFrame, timeframes: DataFrame) -> DataFrame:
+    """Candles of every timeframe from base candles, of which a bucket may have several."""
+    tf = timeframes.select("timeframe_id", "pair_id", "seconds")
     rolled = (base.join(tf, "pair_id")
               .withColumn("bucket_start", timefn.time_bucket("base_start", F.col("seconds")))
               .groupBy("timeframe_id", "bucket_start")
@@ -245,7 +258,8 @@ def candles_all_timeframes(ticks: DataFrame, timeframes: DataFrame, a=None, b=No
 
 def resample_ticks(ticks: DataFrame, pair_id: int, seconds: int) -> DataFrame:
     """Bid OHLC per bucket of **receive** time for one pair; no timeframe row needed."""
-    t = ticks.filter(F.col("pair_id") == pair_id).withColumn("_ord", timefn.order_key())
+    t = ticks.filter(F.col("pair_id") == pair_id)
+    t = t.withColumn("_ord", sequence.order_key_for(t))
     return (t.withColumn("bucket_start", timefn.time_bucket("recv_ts", seconds))
             .groupBy("pair_id", "bucket_start")
             .agg(F.min_by("bid", "_ord").alias("open"), F.max("bid").alias("high"),
@@ -289,7 +303,7 @@ def compare_broker_candles(ticks: DataFrame, pairs: DataFrame, links: DataFrame,
     lo, hi = _widen(a, b, seconds)
     t = (broker_time_filter(ticks, lo, hi, b_inclusive=False)
          .join(chosen.select("pair_id"), "pair_id", "left_semi")
-         .withColumn("_ord", timefn.order_key()))
+         .withColumn("_ord", sequence.order_key_for(ticks)))
     c = (t.withColumn("bucket_start", timefn.time_bucket("broker_ts", seconds))
          .groupBy("pair_id", "bucket_start")
          .agg(F.min_by("bid", "_ord").alias("open"), F.max("bid").alias("high"),

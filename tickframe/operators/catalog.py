@@ -22,7 +22,7 @@ def _run_time(run_time) -> Column:
     return F.current_timestamp() if run_time is None else F.lit(run_time).cast("timestamp")
 
 
-def _next_ids(new: DataFrame, existing: DataFrame, id_col: str, order: list[str]) -> DataFrame:
+def next_ids(new: DataFrame, existing: DataFrame, id_col: str, order: list[str]) -> DataFrame:
     """Number ``new`` rows as max(existing id) + 1, 2, ... in ``order``."""
     top = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
     w = Window.orderBy(*order)
@@ -56,7 +56,7 @@ def new_brokers(raw: DataFrame, brokers: DataFrame, run_time=None) -> DataFrame:
     seen = (accepted_quotes(raw).groupBy(*schemas.BROKER_KEY)
             .agg(F.min("seq").alias("_first")))
     missing = seen.join(brokers.select(*schemas.BROKER_KEY), schemas.BROKER_KEY, "left_anti")
-    numbered = _next_ids(missing, brokers, "broker_id", ["_first"] + schemas.BROKER_KEY)
+    numbered = next_ids(missing, brokers, "broker_id", ["_first"] + schemas.BROKER_KEY)
     return numbered.select("broker_id", *schemas.BROKER_KEY,
                            _run_time(run_time).alias("created_at"))
 
@@ -86,7 +86,7 @@ def new_pairs(raw: DataFrame, brokers: DataFrame, pairs: DataFrame, run_time=Non
             .agg(F.min("seq").alias("_first"),
                  F.min_by(F.struct("point", "digits"), "seq").alias("_pd")))
     missing = seen.join(pairs.select("broker_id", "symbol"), ["broker_id", "symbol"], "left_anti")
-    numbered = _next_ids(missing, pairs, "pair_id", ["_first", "broker_id", "symbol"])
+    numbered = next_ids(missing, pairs, "pair_id", ["_first", "broker_id", "symbol"])
     return numbered.select(
         "pair_id", "broker_id", "symbol",
         decimals.round_price(F.col("_pd.point")).alias("point"),
@@ -121,7 +121,7 @@ def alias_links_for(scope: DataFrame, pairs: DataFrame, aliases: DataFrame,
     by_name = aliases.groupBy(F.col("alias").alias("symbol")).agg(F.min("alias_id").alias("alias_id"))
     missing_names = (unlinked.select("symbol").distinct()
                      .join(by_name.select("symbol"), "symbol", "left_anti"))
-    created = _next_ids(missing_names, aliases, "alias_id", ["symbol"]).select(
+    created = next_ids(missing_names, aliases, "alias_id", ["symbol"]).select(
         "alias_id", F.col("symbol").alias("alias"), _run_time(run_time).alias("created_at"))
     names = by_name.unionByName(created.select(F.col("alias").alias("symbol"), "alias_id"))
     new_links = unlinked.join(names, "symbol").select("pair_id", "alias_id")
@@ -195,7 +195,7 @@ def apply_timeframe_template(timeframes: DataFrame, pairs: DataFrame,
                   .select("pair_id", "_t.seconds", "_t.name"))
     missing = candidates.join(timeframes.select("pair_id", "seconds"),
                               ["pair_id", "seconds"], "left_anti")
-    numbered = _next_ids(missing, timeframes, "timeframe_id", ["pair_id", "seconds"])
+    numbered = next_ids(missing, timeframes, "timeframe_id", ["pair_id", "seconds"])
     return numbered.select("timeframe_id", "pair_id", "seconds", "name",
                            _run_time(run_time).alias("created_at"))
 

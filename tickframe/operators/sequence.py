@@ -24,12 +24,20 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.functions import timefn
+
 FEED = "_feed"
 BLOCK = "_blk"
 
 DEFAULT_BLOCK_ROWS = 1 << 20
 
 
+def order_key_for(ticks: DataFrame) -> Column:
+    """``timefn.order_key`` in the cheapest form that is right for these ticks (reads their largest number)."""
+    most = ticks.agg(F.max("tick_no")).first()[0]
+    return timefn.order_key(exact=most is not None and most >= timefn.SHORT_TICK_NO)
+
+
 def with_feed_key(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pack the feed columns into one non-null struct key (nulls inside match)."""
     return df.withColumn(FEED, F.struct(*[F.col(c) for c in cols]))

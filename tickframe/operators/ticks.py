@@ -183,7 +183,7 @@ def previous_tick(ticks: DataFrame, values: list[str]) -> DataFrame:
     """
     keyed = (ticks.withColumn(sequence.FEED, F.struct("pair_id"))
              .withColumn(sequence.BLOCK, F.floor(F.unix_seconds("recv_ts") / 3600).cast("long")))
-    out = sequence.previous_row(keyed, ["recv_ts", "tick_no"], timefn.order_key(), values)
+    out = sequence.previous_row(keyed, ["recv_ts", "tick_no"], sequence.order_key_for(keyed), values)
     return out.drop(sequence.FEED, sequence.BLOCK)
 
 
@@ -229,7 +229,7 @@ def quote_staleness(ticks: DataFrame, links: DataFrame, alias_id: int, base: int
     upto = (Window.partitionBy(sequence.FEED, sequence.BLOCK).orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     line = line.withColumn("_run", F.last("_other", ignorenulls=True).over(upto))
-    ord_key = F.when(F.col("_other").isNotNull(), timefn.order_key())
+    ord_key = F.when(F.col("_other").isNotNull(), sequence.order_key_for(t))
     summary = (line.groupBy(sequence.FEED, sequence.BLOCK)
                .agg(F.max_by("_other", ord_key).alias("_last")))
     before = (Window.partitionBy(sequence.FEED).orderBy(sequence.BLOCK)

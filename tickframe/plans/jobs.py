@@ -383,6 +383,16 @@ def archive_and_purge_job(spark, store_dir):
 
 # The nightly run -------------------------------------------------------------
 
+NEW_LENGTH = (600, "M10")
+
+
+def backfill_timeframe_job(spark, store_dir):
+    changed = _store(spark, store_dir, "backfill")
+    added = nightly.backfill_timeframe(changed, _read(spark, store_dir, "archive_lines"), *NEW_LENGTH)
+    changed.commit()
+    return added
+
+
 def nightly_store_run_job(spark, store_dir):
     changed = _store(spark, store_dir, "nightly")
     return nightly.nightly_run(changed, _read(spark, store_dir, "raw_quotes"), NIGHT_NOW, RETENTION_HOLD,

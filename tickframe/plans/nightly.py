@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe import schemas
-from tickframe.operators import catalog, clean, integrity, ledger, sequence, trades
+from tickframe.functions import timefn
+from tickframe.operators import candles, catalog, clean, integrity, ledger, sequence, trades
 from tickframe.plans import ingest as ingest_plan
 from tickframe.plans import store_admin
 from tickframe.session import work_dir
+from tickframe.sources import archive
 from tickframe.sources.store import read_table, table_path
 from tickframe.sources.versions import VersionedStore
 
 CATALOG = ("brokers", "pairs", "aliases", "pair_aliases")
+#: Base candles of all ticks that the store ever held, and their length in seconds.
+HISTORY, BASE_SECONDS = "base_candles", 30
 
 
 def ingest_new(store: VersionedStore, raw: DataFrame, run_time=None,
@@ -42,7 +46,9 @@ def ingest_new(store: VersionedStore, raw: DataFrame, run_time=None,
     for name in CATALOG:
         store.append(name, now[name].join(before[name], schemas.TABLES[name].fieldNames()[:1 + (name == "pair_aliases")], "left_anti"))
     cleaned = store_admin.write_and_read(spark, ingest_plan.clean_batch(fresh, block_rows, state), work, "cleaned")
-    store.append("ticks", ingest_plan.ticks_from_clean(cleaned, now["brokers"], now["pairs"], store.read("ticks")))
+    ticks = store.append("ticks", ingest_plan.ticks_from_clean(cleaned, now["brokers"], now["pairs"], store.read("ticks")))
+    if HISTORY in store.folders:
+        store.append(HISTORY, exact_base_candles(ticks))
     store.append("quarantine", ingest_plan.rejects_of(fresh))
     ends = clean.feed_state(fresh.filter(clean.zones_ok()), cleaned, ingest_plan.OK, state)
     # Rejected quotes have been seen as well.
@@ -80,10 +86,10 @@ def purge(store: VersionedStore, cutoff, pairs: DataFrame | None = None) -> None
     store.append("purge_log", store.spark.range(1).select(cut.alias("cutoff"), F.current_timestamp().alias("purged_at")))
 
 
-def archive_and_purge(store: VersionedStore, now, hold: timedelta, archive: str) -> DataFrame:
+def archive_and_purge(store: VersionedStore, now, hold: timedelta, archive_folder: str) -> DataFrame:
     """Archive ticks older than ``hold`` and purge those of every pair whose files read back whole."""
     tables = [store.read(name) for name in ("ticks", "pairs", "brokers")]
-    cutoff, checked = store_admin.archive_and_check(store.spark, *tables, now, hold, archive)
+    cutoff, checked = store_admin.archive_and_check(store.spark, *tables, now, hold, archive_folder)
     if not checked.isEmpty():
         failed = checked.filter("not purged").isEmpty()
         purge(store, cutoff, None if failed else checked.filter("purged"))
@@ -93,14 +99,14 @@ def archive_and_purge(store: VersionedStore, now, hold: timedelta, archive: str)
 def nightly_run(store: VersionedStore, raw: DataFrame, now, hold: timedelta, archive: str, run_time=None) -> DataFrame:
     """One whole night; returns per market table the rows before, added, removed and after.
 
-    ``archive`` is the folder for this night's archive files.
+    ``archive_folder`` is the folder for this night's archive files.
     """
     spark = store.spark
     before = {name: store.read(name).count() for name in schemas.STORE_TABLES}
     new_pairs = ingest_new(store, raw, run_time)
     add_timeframes(store, new_pairs.select("pair_id"))
     add_candles(store, store.read("pairs").select("pair_id"))
-    checked = archive_and_purge(store, now, hold, archive)
+    checked = archive_and_purge(store, now, hold, archive_folder)
     removed = checked.filter("purged").agg(F.coalesce(F.sum("row_count"), F.lit(0))).first()[0]
     store.commit()
     seen = VersionedStore(spark, store.path)
@@ -117,10 +123,51 @@ def take_snapshot(store: VersionedStore, folder: str) -> None:
         store.read(name).select(*schemas.TABLES[name].fieldNames()).write.parquet(table_path(folder, name))
 
 
+def exact_base_candles(ticks: DataFrame) -> DataFrame:
+    """Base candles with order keys that fit any tick number, so that they can be merged with later ones."""
+    order = F.col("_ord")
+    keyed = ticks.withColumn("_ord", timefn.order_key(exact=True))
+    return candles.base_candles_of(keyed, BASE_SECONDS, order, F.lit(True))
+
+
+def history(store: VersionedStore, archive_lines: DataFrame) -> DataFrame:
+    """Base candles of all archived and stored ticks; built once and then kept up to date by every ingest.
+
+    Where the archive and the store hold the same tick, the stored one counts.  Archive lines that
+    hold no tick go to the store's ``archive_rejects``.  Restoring a snapshot or changing pairs discards the candles, and the
+    next call builds them anew.
+    """
+    if HISTORY in store.folders:
+        return store.read(HISTORY)
+    loaded, rejects = archive.import_archive_via(store.spark, archive_lines, work_dir(store.spark, "history"))
+    store.replace("archive_rejects", rejects)
+    stored = store.read("ticks").select(*schemas.TICK_COLUMNS)
+    older = loaded.join(stored, ["pair_id", "recv_ts", "tick_no"], "left_anti").select(*schemas.TICK_COLUMNS)
+    return store.replace(HISTORY, exact_base_candles(stored.unionByName(older)))
+
+
+def backfill_timeframe(store: VersionedStore, archive_lines: DataFrame, seconds: int, name: str, run_time=None) -> DataFrame:
+    """Give every pair candles of a new length over the whole history; returns them.
+
+    Pairs that have the length are left alone, and so is the template pair.  ``seconds`` must be a multiple of
+    ``BASE_SECONDS``: the candles are merged from base candles, so only the first new length reads any ticks.
+    """
+    if seconds % BASE_SECONDS:
+        raise ValueError(f"a new length must be a multiple of {BASE_SECONDS} seconds")
+    frames = store.read("timeframes")
+    lacking = (store.read("pairs").filter(F.col("pair_id") != schemas.TEMPLATE_PAIR_ID).select("pair_id")
+               .join(frames.filter(F.col("seconds") == seconds), "pair_id", "left_anti"))
+    created = F.current_timestamp() if run_time is None else F.lit(run_time).cast("timestamp")
+    added = store.append("timeframes", catalog.next_ids(lacking, frames, "timeframe_id", ["pair_id"]).select(
+        "timeframe_id", "pair_id", F.lit(seconds).alias("seconds"), F.lit(name).alias("name"), created.alias("created_at")))
+    return store.append("candles", candles.merge_base_candles(history(store, archive_lines), added))
+
+
 def restore(store: VersionedStore, folder: str) -> None:
     """Replace every market table by its copy in a snapshot, so rows added since are gone."""
     for name in schemas.STORE_TABLES:
         store.replace(name, read_table(store.spark, folder, name))
+    store.folders.pop(HISTORY, None)
 
 
 def delete_with_dependants(store: VersionedStore, table: str, keys) -> DataFrame:
@@ -142,6 +189,8 @@ def _changed(store: VersionedStore, tables: dict[str, DataFrame], counts: DataFr
     for r in rows:
         if r[column]:
             store.replace(r.table_name, tables[r.table_name])
+            if r.table_name == "ticks":
+                store.folders.pop(HISTORY, None)
     store.commit()
     return store.spark.createDataFrame([tuple(r) for r in rows], counts.schema)
 

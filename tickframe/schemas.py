@@ -153,6 +153,11 @@ TABLES |= {
     "trades": TRADES,
     "scale_ins": _schema("orig_ticket_id BIGINT, scalein_ticket_id BIGINT"),
     "scale_outs": _schema("orig_ticket_id BIGINT, scaleout_ticket_id BIGINT"),
+    "base_candles": _schema(
+        "pair_id INT, base_start TIMESTAMP, first_ord DECIMAL(38,0), last_ord DECIMAL(38,0), open_bid DECIMAL(15,5), open_ask DECIMAL(15,5), "
+        "high_bid DECIMAL(15,5), high_ask DECIMAL(15,5), low_bid DECIMAL(15,5), low_ask DECIMAL(15,5), close_bid DECIMAL(15,5), "
+        "close_ask DECIMAL(15,5), vol DECIMAL(25,0), n BIGINT, touched BOOLEAN"),
+    "archive_rejects": _schema("file_name STRING, line_no INT, line STRING, reason STRING"),
     "quarantine": _schema("seq BIGINT, broker_name STRING, symbol STRING, reason STRING"),
     "purge_log": _schema("cutoff TIMESTAMP, purged_at TIMESTAMP"),
     "feed_state": T.StructType([
@@ -161,7 +166,8 @@ TABLES |= {
         *_schema("last_seq BIGINT, last_epoch BIGINT, high_mark BIGINT, last_tick INT").fields]),
 }
 COMMENTS |= {"trade_types": "Order types", "trades": "One order or deal per ticket", "scale_ins": "Tickets that add to an earlier one",
-             "scale_outs": "Tickets that partly close an earlier one", "quarantine": "Quotes that could not become ticks, with the reason", "purge_log": "Cutoffs of all purges",
+             "scale_outs": "Tickets that partly close an earlier one", "base_candles": "Short candles of the whole history, to be merged into longer ones",
+             "archive_rejects": "Archive lines that hold no tick", "quarantine": "Quotes that could not become ticks, with the reason", "purge_log": "Cutoffs of all purges",
              "feed_state": "Where the next ingest continues each feed"}
 
 
