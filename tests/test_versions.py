@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickframe import schemas
+from tickframe.operators import candles
 from tickframe.plans import ingest, jobs, nightly
 from tickframe.session import work_dir
 from tickframe.sources import store
@@ -94,3 +95,24 @@ def test_batches_without_ticks_pass(spark, small_store):
     assert ingest.ingest(spark, raw.limit(0), cat, none, target, "empty").ticks.count() == 0
     some = raw.filter("broker_tz = 'Europe/Athens'").limit(50)
     assert ingest.ingest(spark, some, cat, none, target, "some").ticks.count() > 0
+
+
+def test_a_second_new_length_needs_no_ticks(spark, small_store, changed):
+    lines = store.read_table(spark, small_store, "archive_lines")
+    first = nightly.backfill_timeframe(changed, lines, 600, "M10")
+    # Nothing is left to read but the base candles.
+    changed.replace("ticks", changed.read("ticks").limit(0))
+    second = nightly.backfill_timeframe(changed, lines.limit(0), 1200, "M20")
+    total = [c.agg(F.sum("tick_volume"), F.sum("trade_volume"), F.max("high_bid"), F.min("low_ask")).first() for c in (first, second)]
+    assert total[0] == total[1] and second.count() < first.count()
+    assert nightly.backfill_timeframe(changed, lines, 600, "M10").count() == 0
+
+
+def test_candles_are_right_for_any_tick_number(spark):
+    rows = [(2, "2026-03-02 10:00:00", 9_000_000, 5), (2, "2026-03-02 10:00:00", 8_999_999, 4), (2, "2026-03-02 10:00:00.001", 1, 7), (2, "2026-03-02 10:00:00.001", 0, 6)]
+    ticks = spark.createDataFrame(rows, "pair_id int, recv string, tick_no int, price int").selectExpr(
+        "pair_id", "cast(recv as timestamp) recv_ts", "tick_no", "timestamp'2026-03-02 10:00:00' broker_ts", "false is_bad",
+        "cast(price as decimal(15,5)) bid", "cast(price as decimal(15,5)) ask", "cast(null as decimal(15,5)) last", "cast(1 as decimal(15,0)) volume")
+    frames = spark.createDataFrame([(1, 2, 60)], "timeframe_id int, pair_id int, seconds int")
+    for made in (candles.candles(ticks, frames, 1), candles.candles_all_timeframes(ticks, frames)):
+        assert [(int(r.open_bid), int(r.close_bid)) for r in made.collect()] == [(4, 7)]

@@ -118,3 +118,39 @@ def stage_to_warehouse(spark: SparkSession, ticks: DataFrame, cutoff, target_pat
     return (spark.read.option("mergeSchema", "true").parquet(target_path)
             .filter(F.col(STAGED_RUN) == run)
             .select(*schemas.TICK_COLUMNS))
+
+
+TICK_KEY = ["pair_id", "recv_ts", "tick_no"]
+
+
+def tick_digests(ticks: DataFrame, *keys: str) -> DataFrame:
+    """Count and digest of the ticks per group, which no order of rows changes."""
+    row = F.xxhash64(*schemas.TICK_COLUMNS).cast("decimal(20,0)")
+    other = F.xxhash64(F.lit(1), *schemas.TICK_COLUMNS).cast("decimal(20,0)")
+    return ticks.groupBy(*keys).agg(F.count("*").alias("rows"), F.sum(row).alias("digest"), F.sum(other).alias("digest2"))
+
+
+def reconcile_warehouse(ticks: DataFrame, warehouse: DataFrame, cutoff) -> DataFrame:
+    """Stored ticks with a broker time before ``cutoff`` that the warehouse lacks or holds with other values.
+
+    Digests of dates are compared first, then those of the feeds of differing dates; only feeds and dates that differ there are
+    compared tick by tick.  ``state`` is missing or changed; the values are the store's.
+    """
+    old = store.with_broker_date(ticks.filter(F.col("broker_ts") < F.lit(cutoff).cast("timestamp")))
+    held = store.with_broker_date(warehouse)
+    date = store.TICK_PARTITION
+
+    def differing(mine: DataFrame, theirs: DataFrame, *keys: str) -> DataFrame:
+        return tick_digests(mine, *keys).join(tick_digests(theirs, *keys), ["rows", "digest", "digest2", *keys], "left_anti").select(*keys)
+
+    dates = [r[0] for r in differing(old, held, date).collect()]
+    mine, theirs = (t.filter(F.col(date).isin(dates)) for t in (old, held))
+    feeds = differing(mine, theirs, date, "pair_id")
+    value = F.struct(*(F.col(c) for c in schemas.TICK_COLUMNS if c not in TICK_KEY))
+    # A wrong broker time can have put the warehouse's copy on another date.
+    lacking = (mine.join(feeds, [date, "pair_id"], "left_semi").select(*schemas.TICK_COLUMNS, value.alias("mine")))
+    span = lacking.agg(F.min("recv_ts"), F.max("recv_ts")).first()
+    copies = held.filter(F.col("recv_ts").between(F.lit(span[0]), F.lit(span[1]))).select(*TICK_KEY, value.alias("theirs"))
+    state = F.when(F.col("theirs").isNull(), "missing").when(~F.col("mine").eqNullSafe(F.col("theirs")), "changed")
+    return (lacking.join(copies, TICK_KEY, "left").withColumn("state", state).filter("state is not null")
+            .select(*schemas.TICK_COLUMNS, "state"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickframe import schemas
 from tickframe.operators import candles as candle_ops
-from tickframe.operators import arbitrage, catalog, clean, health, integrity, ledger, retention, sessions, ticks, trades
+from tickframe.operators import arbitrage, catalog, clean, clocks, health, integrity, ledger, retention, sessions, ticks, trades
 from tickframe.plans import ingest as ingest_plan
 from tickframe.plans import nightly, store_admin
 from tickframe.session import prepare, work_dir
@@ -525,6 +525,10 @@ def arbitrage_windows_job(spark, store_dir):
     return arbitrage.arbitrage_windows(*_read(spark, store_dir, "ticks", "pairs", "pair_aliases", "aliases"))
 
 
+def clock_drift_job(spark, store_dir):
+    return clocks.clock_drift(_read(spark, store_dir, "ticks"))
+
+
 def session_gaps_job(spark, store_dir):
     return sessions.session_gaps(*_read(spark, store_dir, "ticks", "pairs", "trading_hours"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickframe import schemas
 from tickframe.functions import timefn
-from tickframe.operators import candles, catalog, clean, integrity, ledger, sequence, trades
+from tickframe.operators import candles, catalog, clean, integrity, ledger, retention, sequence, trades
 from tickframe.plans import ingest as ingest_plan
 from tickframe.plans import store_admin
 from tickframe.session import work_dir
@@ -82,7 +82,7 @@ def purge(store: VersionedStore, cutoff, pairs: DataFrame | None = None) -> None
         marked = ticks.join(pairs.select("pair_id", F.lit(True).alias("_done")), "pair_id", "left")
         return marked.filter((F.col("broker_ts") >= cut) | F.col("_done").isNull())
 
-    store.rewrite("ticks", newer, until=str(cutoff)[:10])
+    store.rewrite("ticks", newer, lambda date: date <= str(cutoff)[:10])
     store.append("purge_log", store.spark.range(1).select(cut.alias("cutoff"), F.current_timestamp().alias("purged_at")))
 
 
@@ -117,6 +117,22 @@ def nightly_run(store: VersionedStore, raw: DataFrame, now, hold: timedelta, arc
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_added bigint, rows_removed bigint, rows_after bigint")
 
 
+def repair_warehouse(warehouse: VersionedStore, ticks: DataFrame, cutoff) -> DataFrame:
+    """Bring the ticks of a second store in line with ``ticks`` before ``cutoff``; returns those it lacked or held wrongly.
+
+    Ticks that only the warehouse has stay.  Only dates with wrong ticks are written anew.
+    """
+    found = retention.reconcile_warehouse(ticks, warehouse.read("ticks"), cutoff)
+    found = store_admin.write_and_read(warehouse.spark, found, work_dir(warehouse.spark, "reconcile"), "faults")
+    wrong = found.filter("state = 'changed'").select(*retention.TICK_KEY)
+    dates = {str(r[0]) for r in warehouse.read("ticks").join(wrong, retention.TICK_KEY, "left_semi").select("broker_date").distinct().collect()}
+    if dates:
+        warehouse.rewrite("ticks", lambda rows: rows.join(wrong, retention.TICK_KEY, "left_anti"), dates.__contains__)
+    warehouse.append("ticks", found)
+    warehouse.commit()
+    return found
+
+
 def take_snapshot(store: VersionedStore, folder: str) -> None:
     """Copy every market table to a folder, which can be read like any store."""
     for name in schemas.STORE_TABLES:

@@ -11,6 +11,7 @@ A store can also be started from existing table files.  These are only referred
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -112,9 +113,9 @@ class VersionedStore:
         self.folders[name] = self._write(name, rows)
         return self.read(name)
 
-    def rewrite(self, name: str, change, until=None) -> None:
-        """Replace the rows of a table by ``change(rows)``; with ``until``, only dates of ticks up to that one."""
-        touched = [f for f in self.folders.get(name, []) if until is None or f"{DATE}=" not in f or f.rsplit("=", 1)[1] <= str(until)]
+    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame], dates: Callable[[str], bool] = lambda date: True) -> None:
+        """Replace the rows of a table by ``change(rows)``, of ticks only those with broker dates that ``dates`` accepts."""
+        touched = [f for f in self.folders.get(name, []) if f"{DATE}=" not in f or dates(f.rsplit("=", 1)[1])]
         if touched:
             new = self._write(name, change(self._read(name, touched)))
             self.folders[name] = [f for f in self.folders[name] if f not in touched] + new
