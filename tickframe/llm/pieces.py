@@ -30,7 +30,9 @@ from tickframe.llm.words import chunks, mix
 SPACE = "\u2581"
 #: Longer words are cut here, which only moves piece borders.
 LONGEST = 256
-CHUNK_BYTES = 500_000
+CHUNK_BYTES = 250_000
+#: Characters of new words whose lattices one row carries.
+LATTICE_CHARS = 50_000
 #: A task forgets the words it knows once they have this many characters.
 KNOWN_CHARS = 4_000_000
 _WORDS = re.compile(rf"{SPACE}*[^{SPACE}]{{1,{LONGEST}}}|{SPACE}{{1,{LONGEST}}}")
@@ -172,6 +174,18 @@ def encode_documents(documents: DataFrame, model: str, columns: list[str]) -> Da
     names = [f"c{k}" for k in range(len(columns))]
     kinds = [documents.schema[c].dataType.simpleString() for c in columns]
 
+    def lattice(words: list[str]) -> pa.Array:
+        """Edges of each word by the place where they end."""
+        if not words:
+            return pa.array([], pa.list_(pa.list_(pa.struct([("start", pa.int32()), ("score", pa.float64())]))))
+        word, start, end, _, scores = table.edges(words)
+        lengths = np.array([len(w) for w in words])
+        first = np.cumsum(lengths) - lengths
+        cut = np.searchsorted(first[word] + end, np.arange(1, lengths.sum() + 2))
+        edges = pa.StructArray.from_arrays([pa.array(start.astype(np.int32)), pa.array(scores)], ["start", "score"])
+        places = pa.ListArray.from_arrays(cut.astype(np.int32), edges)
+        return pa.ListArray.from_arrays(np.append(first, lengths.sum()).astype(np.int32), places)
+
     def lattices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
         held = 0
@@ -181,22 +195,18 @@ def encode_documents(documents: DataFrame, model: str, columns: list[str]) -> Da
             before = len(known)
             numbers = number_words(batch.column("text").cast(pa.string()), known)
             words = list(islice(known, before, None))
-            held += sum(map(len, words))
-            if words:
-                word, start, end, _, scores = table.edges(words)
-                lengths = np.array([len(w) for w in words])
-                first = np.cumsum(lengths) - lengths
-                cut = np.searchsorted(first[word] + end, np.arange(1, lengths.sum() + 2))
-                edges = pa.StructArray.from_arrays([pa.array(start.astype(np.int32)), pa.array(scores)], ["start", "score"])
-                places = pa.ListArray.from_arrays(cut.astype(np.int32), edges)
-                lattice = pa.ListArray.from_arrays(np.append(first, lengths.sum()).astype(np.int32), places)
-            else:
-                lattice = pa.array([], pa.list_(pa.list_(pa.struct([("start", pa.int32()), ("score", pa.float64())]))))
-            one = [0, len(batch)]
-            rows = [pa.ListArray.from_arrays(one, batch.column(n)) for n in names]
-            yield pa.RecordBatch.from_arrays(
-                [*rows, pa.array([before], pa.int32()), pa.ListArray.from_arrays(one, numbers), pa.array([words], pa.list_(pa.string())),
-                 pa.ListArray.from_arrays([0, len(words)], lattice)], [*names, "before", "numbers", "words", "lattices"])
+            lengths = np.array([len(w) for w in words], np.int64)
+            held += int(lengths.sum())
+            # Rows with lattices alone come first, so that no row grows with the number of new words.
+            part = np.cumsum(lengths) // LATTICE_CHARS
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(words)]
+            for a, b in zip(cuts, cuts[1:]):
+                last = b == len(words)
+                one = [0, len(batch) if last else 0]
+                rows = [pa.ListArray.from_arrays(one, batch.column(n)) for n in names]
+                yield pa.RecordBatch.from_arrays(
+                    [*rows, pa.array([before + a], pa.int32()), pa.ListArray.from_arrays(one, numbers), pa.array([words[a:b]], pa.list_(pa.string())),
+                     pa.ListArray.from_arrays([0, b - a], lattice(words[a:b]))], [*names, "before", "numbers", "words", "lattices"])
 
     def assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows of a task arrive in the order in which its words were numbered.
