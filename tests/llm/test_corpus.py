@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
-from tickframe.llm.decontamination import benchmark_matches
+from tickframe.llm.decontamination import benchmark_matches, without_benchmark
 from tickframe.llm.inner_products import top_inner_products
 from tickframe.llm.labelled_pages import labelled_pages
 from tickframe.llm.language import document_languages
@@ -147,6 +147,13 @@ def test_benchmark_passages_with_edits(spark):
     assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(0, 5, 0), (1, 5, 1)]
 
 
+def test_rows_with_benchmark_passages_go_whatever_their_id(spark):
+    item = "the quick brown fox jumps over the lazy dog while seven wizards quietly box"
+    rows = [(None, item), (None, "clean"), (1, f"x {item}"), (1, "also clean"), (2, None)]
+    kept = without_benchmark(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(5, item)], "item_id long, text string"))
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([rows[1], rows[3], rows[4]])
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/COPYING", "Licensed under the Apache License, Version 2.0."),
              ("a/x.txt", "plain"), ("a/b/c/y.txt", "plain"), ("a/b/z.txt", "one\nReleased under the MIT License.\ntwo"), ("q.txt", None), (None, "plain")]

@@ -110,6 +110,16 @@ class Benchmark:
         return [(name, a, b, edits) for (name, a, b), edits in out.items()]
 
 
+def _blocks(benchmark: DataFrame, min_chars: int) -> Iterator[list[tuple[int, str]]]:
+    """Ids and normalized texts of the benchmark's items, in blocks of bounded size."""
+    known = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    total = known.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = max(1, math.ceil(total / BLOCK_CHARS))
+    for block in range(blocks):
+        rows = known.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).distinct().collect()
+        yield [(r.item_id, t) for r in rows if len(t := normalize(r.text)) >= max(min_chars, Q)]
+
+
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, edit_rate: float = 0.06, min_chars: int = 30) -> DataFrame:
     """One row per benchmark passage found in a document.
 
@@ -120,15 +130,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, edit_rate: flo
     executors in blocks of bounded size, one pass over the documents for each.
     """
     schema = "doc_id long, item_id long, start long, end long, edits long"
-    known = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    total = known.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = max(1, math.ceil(total / BLOCK_CHARS))
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL")
     result = None
-    for block in range(blocks):
-        rows = known.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).distinct().collect()
-        items = [(r.item_id, t) for r in rows if len(t := normalize(r.text)) >= max(min_chars, Q)]
-
+    for items in _blocks(benchmark, min_chars):
         def run(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             index = Benchmark(items, edit_rate)
             for batch in batches:
@@ -140,7 +144,16 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, edit_rate: flo
     return result
 
 
-def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
-    found = benchmark_matches(documents, benchmark).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti")
+def without_benchmark(documents: DataFrame, benchmark: DataFrame, edit_rate: float = 0.06, min_chars: int = 30) -> DataFrame:
+    """The documents that hold no benchmark passage, with all their columns.
+
+    Every row is judged by its own text, whether or not it has an id or shares it.
+    """
+    for items in _blocks(benchmark, min_chars):
+        def run(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
+            index = Benchmark(items, edit_rate)
+            for batch in batches:
+                clean = [t is None or not index.find(normalize(t)) for t in batch.column("text").to_pylist()]
+                yield batch.filter(pa.array(clean, pa.bool_()))
+        documents = documents.mapInArrow(run, documents.schema)
+    return documents
