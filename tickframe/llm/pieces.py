@@ -223,8 +223,10 @@ def encode_documents(documents: DataFrame, model: str, columns: list[str]) -> Da
                 if words:
                     best = row.column("best").flatten().flatten().to_numpy(zero_copy_only=False)
                     pool, sizes = (np.concatenate(x) for x in zip((pool, sizes), table.best_pieces(words, best)))
-                at = np.cumsum(sizes) - sizes
                 texts = row.column("numbers").flatten()
+                if not len(texts):  # lattices of words in the rows to come
+                    continue
+                at = np.cumsum(sizes) - sizes
                 used = texts.flatten().to_numpy(zero_copy_only=False)
                 n = sizes[used] if len(used) else np.zeros(0, np.int64)
                 values = pool[np.repeat(at[used] - np.cumsum(n) + n, n) + np.arange(n.sum())] if len(used) else pool
