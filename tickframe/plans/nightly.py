@@ -96,7 +96,7 @@ def archive_and_purge(store: VersionedStore, now, hold: timedelta, archive_folde
     return checked
 
 
-def nightly_run(store: VersionedStore, raw: DataFrame, now, hold: timedelta, archive: str, run_time=None) -> DataFrame:
+def nightly_run(store: VersionedStore, raw: DataFrame, now, hold: timedelta, archive_folder: str, run_time=None) -> DataFrame:
     """One whole night; returns per market table the rows before, added, removed and after.
 
     ``archive_folder`` is the folder for this night's archive files.
