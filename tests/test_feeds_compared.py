@@ -7,6 +7,7 @@ from zoneinfo import ZoneInfo
 
 from tickframe.operators.arbitrage import arbitrage_windows
 from tickframe.operators.clocks import clock_drift
+from tickframe.operators.lags import feed_lags
 from tickframe.operators.ledger import cascade, trade_positions
 from tickframe.operators.sessions import session_gaps
 
@@ -95,6 +96,27 @@ def test_clock_line_is_the_highest_below_all_ticks(spark):
     assert 0 <= found[1].drift_ms_per_day - 200 < 700 and (found[2].offset_ms, found[2].drift_ms_per_day, found[2].network_ms) == (0, 0, 0)
 
 
+def test_a_trailing_feed_is_found_whatever_the_blocks(spark):
+    rng, price, rows = random.Random(3), 100_000, []
+    for k in range(300):  # the second broker repeats the first one's price 300 ms later, the third is still
+        price += rng.randrange(-50, 51)
+        at = k * 1700 + rng.randrange(900)
+        rows += [tick(1, at, price / 1000), tick(2, at + 300, price / 1000), tick(3, at, 7), tick(1, at + 5, 0)]
+    rows += [tick(1, 9_000_000, price / 1000 + 0.02), tick(2, 30_000_000, price / 1000 - 0.01), tick(4, 0, 5)]  # long silences, and a feed without moves
+    pairs = spark.createDataFrame([(p, p) for p in (1, 2, 3, 4)] + [(5, 1)], "pair_id int, broker_id int")
+    aliases = spark.createDataFrame([(1, "GOLD")], "alias_id int, alias string")
+    links = spark.createDataFrame([(p, 1) for p in (1, 2, 3, 4, 5)], "pair_id int, alias_id int")
+    prices = {p: sorted({r[1]: round(r[5] * 100_000) for r in rows if r[0] == p and r[5] > 0}.items()) for p in (1, 2)}
+    moves = {p: [((a - START) / dt.timedelta(milliseconds=1), (b - START) / dt.timedelta(milliseconds=1), y - x) for (a, x), (b, y) in zip(v, v[1:])] for p, v in prices.items()}
+    sums = {lag: sum(c * d for a, b, c in moves[1] for s, e, d in moves[2] if s < b + lag and e > a + lag) for lag in range(-1000, 1001, 100)}
+    scale = (sum(m[2] ** 2 for m in moves[1]) * sum(m[2] ** 2 for m in moves[2])) ** 0.5
+    for width in (3_600_000_000, 1_000_000):
+        found = {(r.pair_id, r.other_pair_id): r for r in feed_lags(table(spark, rows), pairs, links, aliases, max_lag=1000, width=width).collect()}
+        assert set(found) == {(1, 2), (1, 3), (2, 3)}
+        assert found[1, 2].lag_ms == 300 == max(sums, key=sums.get) and abs(found[1, 2].correlation - sums[300] / scale) < 1e-12
+        assert (found[1, 3].lag_ms, found[1, 3].correlation) == (0, None)
+
+
 def test_a_long_chain_is_one_position(spark):
     n = 10_000
     trades = spark.range(n).selectExpr("id ticket_id", "cast(0.01 as decimal(5,4)) lot_size", "timestamp_ntz'2026-01-01' open_time",

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from tickframe import schemas
 from tickframe.operators import candles as candle_ops
-from tickframe.operators import arbitrage, catalog, clean, clocks, health, integrity, ledger, retention, sessions, ticks, trades
+from tickframe.operators import arbitrage, catalog, clean, clocks, health, integrity, lags, ledger, retention, sessions, ticks, trades
 from tickframe.plans import ingest as ingest_plan
-from tickframe.plans import nightly, store_admin
+from tickframe.plans import nightly, repairs, store_admin
 from tickframe.session import prepare, work_dir
 from tickframe.sources import archive, store
 
@@ -45,6 +45,7 @@ RESAMPLE_SECONDS = 300
 COMPARE_SECONDS = 3600
 THROUGHPUT_SECONDS = 3600
 STALE_TOLERANCE = timedelta(minutes=5)
+NEW_ZONE = "Europe/Athens"    # the zone that BROKER gets when its own was wrong
 CALLER_ZONE = "Europe/Berlin"
 FETCH_FROM, FETCH_UNTIL = "2026-02-01 00:00:00", "2026-03-03 00:00:00"
 CANDLE_FROM, CANDLE_UNTIL = "2025-12-01 00:00:00", "2026-03-03 00:00:00"
@@ -294,6 +295,17 @@ def snapshot_restore_store_job(spark, store_dir):
     return spark.createDataFrame(rows, "table_name string, store_rows bigint, snapshot_rows bigint")
 
 
+def correct_broker_zone_job(spark, store_dir):
+    return repairs.correct_broker_zone(_store(spark, store_dir, "broker-zone"), BROKER, NEW_ZONE)
+
+
+def merge_duplicate_brokers_job(spark, store_dir):
+    """Ingests the raw quotes that the store hasn't seen, then merges brokers that it holds twice."""
+    changed = _store(spark, store_dir, "merge-brokers")
+    nightly.ingest_new(changed, _read(spark, store_dir, "raw_quotes"))
+    return repairs.merge_duplicate_brokers(changed)
+
+
 # Trades --------------------------------------------------------------------
 
 def _trades(spark, store_dir, target, now=TRADES_NOW):
@@ -525,6 +537,10 @@ def arbitrage_windows_job(spark, store_dir):
     return arbitrage.arbitrage_windows(*_read(spark, store_dir, "ticks", "pairs", "pair_aliases", "aliases"))
 
 
+def feed_lag_job(spark, store_dir):
+    return lags.feed_lags(*_read(spark, store_dir, "ticks", "pairs", "pair_aliases", "aliases"))
+
+
 def clock_drift_job(spark, store_dir):
     return clocks.clock_drift(_read(spark, store_dir, "ticks"))
 
