@@ -110,6 +110,26 @@ def test_inner_products_equal_brute_force(spark):
         assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == best
 
 
+def test_large_vectors_take_part(spark):
+    rows = [(0, [3e6, 1.0]), (1, [1000.0, -5e5]), (2, [70_000.0, 1e6]), (3, [-9.0, 0.5]), (4, [9e5, 7e5])]
+    found = top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in rows}
+    best = sorted((-sum(a * b for a, b in zip(whole[0], v)), i) for i, v in whole.items() if i)
+    assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r.rank)] == best
+
+
+@pytest.mark.parametrize("around", ["<article>%s</article>", "<main>%s</main>", '<div class="wrap"><article>%s</article></div>', '<div id="content">%s</div>'])
+def test_short_articles_without_headings_are_kept(around):
+    model = ContentModel(labelled_pages())
+    for n in (1, 2, 3):
+        for words in (4, 90):
+            article = [" ".join(["word"] * words)] * n
+            body = "<nav><a>Home</a></nav>" + around % "".join(f"<p>{p}</p>" for p in article) + "<footer>(c)</footer>"
+            assert model.extract(f"<html><body>{body}</body></html>").split("\n") == article
+    inline = around % '<![foo[x]]><p>One <span class="advert">BUY</span> <a class="ref">two</a></p><p>Three</p>'
+    assert model.extract(f"<body>{inline}</body>") == "One two\nThree"
+
+
 def test_main_text_of_unseen_layouts(spark):
     page = ('<html><head><title>T</title><script>var a="</p>";</script></head><body><header><a href="/">Home</a></header>'
             '<div class="cookie-notice">We use cookies</div><main><h1>Head &amp; tail</h1><p>Some  <b>bold</b>\ntext<p>More'
@@ -147,6 +167,13 @@ def test_benchmark_passages_with_edits(spark):
     assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(0, 5, 0), (1, 5, 1)]
 
 
+def test_short_benchmark_items_match_whole_words(spark):
+    docs = spark.createDataFrame([(1, "So: what IS\n2+2? Four."), (2, "somewhat is 2+2?"), (3, "what is 2+2"), (4, "A cat."), (5, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "What is 2+2?"), (8, "a cat"), (9, "is"), (10, " "), (11, None)], "item_id long, text string")
+    assert {tuple(r) for r in benchmark_matches(docs, items).collect()} == {(1, 7, 4, 16, 0), (4, 8, 0, 5, 0)}
+    assert {r.doc_id for r in without_benchmark(docs, items).collect()} == {2, 3, 5}
+
+
 def test_rows_with_benchmark_passages_go_whatever_their_id(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards quietly box"
     rows = [(None, item), (None, "clean"), (1, f"x {item}"), (1, "also clean"), (2, None)]

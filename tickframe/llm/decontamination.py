@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -64,10 +65,18 @@ def best_alignment(item: str, region: str, budget: int) -> tuple[int, int, int]
 
 
 class Benchmark:
-    """The q-grams of some items, sorted by hash."""
-
-    def __init__(self, items: list[tuple[int, str]], edit_rate: float):
-        self.items = items
+    """The q-grams of some items, sorted by hash, and items of fewer than ``min_chars`` characters as they are."""
+
+    def __init__(self, items: list[tuple[int, str]], edit_rate: float, min_chars: int):
+        short: dict[str, list[int]] = {}
+        for name, text in items:
+            if len(text) < min_chars and (" " in text or len(text) >= Q):
+                short.setdefault(text, []).append(name)
+        self.short = ahocorasick.Automaton()
+        for text, names in short.items():
+            self.short.add_word(text, (len(text), names))
+        self.short.make_automaton()
+        self.items = items = [x for x in items if len(x[1]) >= min_chars]
         self.budgets = np.array([int(edit_rate * len(t)) for _, t in items], np.int64)
         hashes = [grams(t) for _, t in items]
         self.least = np.array([max(1, len(h) - k * Q) for h, k in zip(hashes, self.budgets)], np.int64)
@@ -81,6 +90,17 @@ class Benchmark:
 
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
         """Item id, start, end and edits of each item's best occurrence per region of a normalized text."""
+        return self._find_short(text) + self._find_long(text)
+
+    def _find_short(self, text: str) -> list[tuple[int, int, int, int]]:
+        found = []
+        for last, (length, names) in self.short.iter(text) if len(self.short) else ():
+            a, b = last + 1 - length, last + 1
+            if not (text[a - 1:a].isalnum() and text[a].isalnum() or text[b:b + 1].isalnum() and text[last].isalnum()):
+                found += [(name, a, b, 0) for name in names]
+        return found
+
+    def _find_long(self, text: str) -> list[tuple[int, int, int, int]]:
         found = grams(text)
         at = np.flatnonzero(self.seen[found >> np.uint64(64 - _BITS)])
         low = np.searchsorted(self.hashes, found[at])
@@ -110,14 +130,14 @@ class Benchmark:
         return [(name, a, b, edits) for (name, a, b), edits in out.items()]
 
 
-def _blocks(benchmark: DataFrame, min_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """Ids and normalized texts of the benchmark's items, in blocks of bounded size."""
     known = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     total = known.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / BLOCK_CHARS))
     for block in range(blocks):
         rows = known.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).distinct().collect()
-        yield [(r.item_id, t) for r in rows if len(t := normalize(r.text)) >= max(min_chars, Q)]
+        yield [(r.item_id, t) for r in rows if (t := normalize(r.text))]
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, edit_rate: float = 0.06, min_chars: int = 30) -> DataFrame:
@@ -126,15 +146,16 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, edit_rate: flo
     Returns ``doc_id``, ``item_id``, ``start`` and ``end`` (characters of the text in
     lower case with single spaces) and ``edits``, at most ``edit_rate`` of the item's
     length.  Null and empty texts match nothing.  Items of fewer than ``min_chars``
-    characters are ordinary phrases and not searched for.  The benchmark goes to the
+    characters count only as whole words without edits, and single words of fewer
+    than ``Q`` not at all: they are in any text.  The benchmark goes to the
     executors in blocks of bounded size, one pass over the documents for each.
     """
     schema = "doc_id long, item_id long, start long, end long, edits long"
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL")
     result = None
-    for items in _blocks(benchmark, min_chars):
+    for items in _blocks(benchmark):
         def run(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
-            index = Benchmark(items, edit_rate)
+            index = Benchmark(items, edit_rate, max(min_chars, Q))
             for batch in batches:
                 found = [(i, *x) for i, t in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text"))) for x in index.find(normalize(t))]
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in zip(*found)] if found
@@ -149,9 +170,9 @@ def without_benchmark(documents: DataFrame, benchmark: DataFrame, edit_rate: flo
 
     Every row is judged by its own text, whether or not it has an id or shares it.
     """
-    for items in _blocks(benchmark, min_chars):
+    for items in _blocks(benchmark):
         def run(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
-            index = Benchmark(items, edit_rate)
+            index = Benchmark(items, edit_rate, max(min_chars, Q))
             for batch in batches:
                 clean = [t is None or not index.find(normalize(t)) for t in batch.column("text").to_pylist()]
                 yield batch.filter(pa.array(clean, pa.bool_()))

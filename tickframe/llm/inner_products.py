@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 #: Vectors of one stored block, and queries of one block.
 BLOCK, QUERIES = 4096, 512
+#: Vectors that one task compares with a block of queries.
+GROUP = 1 << 18
+LONGEST = 2**63 - 1
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -31,13 +34,15 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 
 def exact_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Whole-number inner products, in floating point where that is exact."""
+    """Whole-number inner products, in floating point where that is exact; ``LONGEST`` stands for all that aren't longs."""
     if not len(queries) or not len(vectors):
         return np.zeros((len(queries), len(vectors)), np.int64)
     most = float(np.abs(queries).max()) * float(np.abs(vectors).max()) * queries.shape[1]
     if most < 2**53:
         return (queries.astype(float) @ vectors.astype(float).T).astype(np.int64)
-    return queries @ vectors.T
+    if most < 2**62:
+        return queries @ vectors.T
+    return np.clip(queries.astype(object) @ vectors.astype(object).T, -LONGEST, LONGEST).astype(np.int64)
 
 
 def best_of_block(queries: np.ndarray, own: np.ndarray, least: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
@@ -65,6 +70,8 @@ def best_of_block(queries: np.ndarray, own: np.ndarray, least: np.ndarray, ids:
         rows.append(np.full(len(at), i))
         names.append(ids[columns[at]])
         found.append(scores[i, at])
+        if (np.abs(found[-1]) == LONGEST).any():
+            raise OverflowError("an inner product doesn't fit a long")
     return np.concatenate(rows), np.concatenate(names), np.concatenate(found)
 
 
@@ -74,22 +81,26 @@ def top_inner_products(vectors: DataFrame, id_column: str = "vec_id", vector_col
 
     Queries are the rows whose id is divisible by ``every``.  Components count as
     ``floor(scale * x)``.  Vectors that are null, or hold null or non-finite
-    components, or components too large for an exact product (2^26 and more after
-    scaling), take no part.  Shorter vectors count as filled up with zeros.  Rows
+    components, take no part.  A component or score that doesn't fit a long is an
+    error.  Shorter vectors count as filled up with zeros.  Rows
     that repeat an id and its vector count once, and a query is never compared with
     its own id.  Ties go to the smaller id.  Returns ``query_id``, ``rank`` (from 1),
     ``vec_id`` and ``score``.
     """
     spark = vectors.sparkSession
-    whole = F.transform(F.col(vector_column).cast("array<double>"), lambda v: F.floor(v * scale))
+    whole = F.transform(F.col(vector_column).cast("array<double>"), lambda v: F.when(F.abs(v * scale) < 2.0**63, F.floor(v * scale)).otherwise(
+        F.raise_error(F.lit("a component is too large")).cast("long")))
     usable = F.forall(F.col(vector_column).cast("array<double>"),
-                      lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v * scale) < 2**26))
+                      lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < math.inf))
     rows = (vectors.where(F.col(id_column).isNotNull() & F.col(vector_column).isNotNull() & usable)
             .select(F.col(id_column).cast("long").alias("id"), whole.alias("v")).distinct()
-            .withColumn("length2", F.aggregate("v", F.lit(0).cast("long"), lambda a, x: a + x * x)))
-    facts = rows.agg(F.max(F.size("v")), F.sum((F.col("id") % every == 0).cast("long"))).first()
+            .withColumn("length2", F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))))
+    facts = rows.agg(F.max(F.size("v")), F.sum((F.col("id") % every == 0).cast("long")), F.count("*")).first()
     result = "query_id long, vec_id long, score long"
-    width, blocks = facts[0] or 1, math.ceil((facts[1] or 0) / QUERIES)
+    width, blocks = facts[0] or 1, max(1, math.ceil((facts[1] or 0) / QUERIES))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A block of queries meets the vectors in several groups, so no task reads the whole table.
+    groups = max(math.ceil(facts[2] / GROUP), tasks // blocks, 1)
 
     longest = rows.orderBy(F.desc("length2"), "id").limit(BLOCK).toArrow()
     first = _matrix(longest.column("v").combine_chunks(), width) if longest.num_rows else np.zeros((0, width), np.int64)
@@ -115,19 +126,20 @@ def top_inner_products(vectors: DataFrame, id_column: str = "vec_id", vector_col
                 start[own[:, None] == first_ids] = np.iinfo(np.int64).min
                 least = np.partition(start, -k, axis=1)[:, -k] if len(first) >= k else np.full(len(own), np.iinfo(np.int64).min)
                 ids = np.array(row["ids"])
-                at, names, scores = best_of_block(queries, own, least.astype(float), ids,
+                at, names, scores = best_of_block(queries, own, least, ids,
                                                   np.frombuffer(row["matrix"], "<i8").reshape(len(ids), width), basis, k)
                 yield pa.RecordBatch.from_arrays([pa.array(own[at]), pa.array(names), pa.array(scores)],
                                                  ["query_id", "vec_id", "score"])
 
     queries = (rows.where(F.col("id") % every == 0)
-               .groupBy(F.pmod(F.xxhash64("id"), F.lit(max(blocks, 1))).alias("block"))
-               .agg(F.collect_list(F.struct("id", "v")).alias("queries")))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+               .groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
+               .agg(F.collect_list(F.struct("id", "v")).alias("queries"))
+               .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
     data = (rows.repartitionByRange(tasks, F.desc("length2"), "id").sortWithinPartitions(F.desc("length2"), "id")
             .select("id", "v").mapInArrow(packed, "ids array<long>, matrix binary")
-            .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(blocks, 1) - 1).cast("long")))))
-    found = data.join(queries, "block").select("ids", "matrix", "queries").mapInArrow(searched, result)
+            .withColumn("group", F.pmod(F.hash("ids"), F.lit(groups)))
+            .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))))
+    found = data.join(queries, ["block", "group"]).select("ids", "matrix", "queries").mapInArrow(searched, result)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from itertools import cycle, islice
 
 #: Elements that hold an article.
-ARTICLES = ("<article>", "<main>", '<div class="post-content">', '<div id="content">', '<section class="article body">',
+ARTICLES = ("<article>", "<main>", "<article>", '<div class="post-content">', '<div id="content">', '<section class="article body">',
             '<div class="entry text">', '<div id="main" role="main">', '<article class="story post">')
 #: Elements around and inside articles that hold something else, with %s for their text.
 OTHERS = (
@@ -34,10 +34,14 @@ OTHERS = (
     '<ol class="comment list responses"><li class="comment"><article class="comment"><p>%s</p></article></li></ol>',
     '<div class="pagination pager tags"><a>%s</a><a>%s</a></div>',
 )
+#: A paragraph with an advert in it.
+INLINE = '<p>%s <span class="ad ads advert advertisement sponsored promo" data-content="0">%s</span> <a class="link">more</a></p>'
 #: What articles are made of.
-BLOCKS = ("<h1>%s</h1>", "<p>%s</p>", "<p>%s</p>", "<p>%s</p>", "<h2>%s</h2>", "<p>%s <a>more</a> <em>%s</em></p>", "<ul><li>%s</li><li>%s</li></ul>",
+BLOCKS = ("<h1>%s</h1>", "<p>%s</p>", "<p>%s</p>", "<p>%s</p>", "<h2>%s</h2>", "<p>%s <a>more</a> <em>%s</em></p>", INLINE, "<ul><li>%s</li><li>%s</li></ul>",
           "<p>%s</p>", "<blockquote><p>%s</p></blockquote>", "<h3>%s</h3>", "<div><p>%s</p><p>%s</p></div>", "<pre>%s</pre>", "%s",
           "<table><tr><th>%s</th><td>%s</td></tr></table>", "<figure><img><figcaption>%s</figcaption></figure>", "<ol><li>%s</li></ol>", "<section><p>%s</p></section>")
+#: How many blocks articles have, taken in turn: many are short.
+SIZES = (1, 10, 2, 12, 1, 9, 3, 16, 2, 11, 1)
 #: Words in the texts of blocks and of other elements, taken in turn.
 LENGTHS, SHORT = (4, 60, 1, 25, 200, 9, 90, 3, 450, 14), (1, 2, 8, 3, 1, 20, 5)
 
@@ -51,13 +55,13 @@ def labelled_pages(pages: int = 160) -> list[str]:
     out, long, short = [], cycle(LENGTHS), cycle(SHORT)
     for n in range(pages):
         others = [_filled(OTHERS[(n * 3 + k * (1 + n % 7)) % len(OTHERS)], short).replace(">", ' data-content="0">', 1) for k in range(5)]
-        blocks = [_filled(BLOCKS[(n + k * (1 + n % 3)) % len(BLOCKS)], long) for k in range(2 + n % 9)]
-        if n % 2:
+        blocks = [_filled(BLOCKS[(n + k * (1 + n % 3)) % len(BLOCKS)], long) for k in range(SIZES[n % len(SIZES)])]
+        if n % 2 and len(blocks) > 2:
             blocks.insert(len(blocks) // 2, others.pop())
         article = ARTICLES[n % len(ARTICLES)]
         inner = article.replace(">", ' data-content="1">', 1) + "".join(blocks) + f"</{article[1:].split('>')[0].split()[0]}>"
         page = "<html>"
-        if n % 10 == 9:  # a page without an element for its article
+        if n % 7 == 6:  # a page without an element for its article
             inner, page = "".join(blocks), '<html data-content="1">'
         elif n % 3 == 0:
             inner = f'<div class="wrapper page container">{others.pop()}{inner}</div>'

@@ -29,15 +29,17 @@ def letters(text: str) -> str:
     return _OTHER.sub(" ", text.lower())
 
 
-def learn_dictionaries(labelled: DataFrame, rows_per_language: int = 400, dictionary_bytes: int = 16_000) -> dict[str, bytes]:
+def learn_dictionaries(labelled: DataFrame, rows_per_language: int = 100, dictionary_bytes: int = 16_000) -> dict[str, bytes]:
     """Sample text of every language in ``labelled`` (``id``, ``text``, ``lang``), the most frequent language first.
 
-    At most ``rows_per_language`` rows of a language are read and ``dictionary_bytes``
-    of their text kept, however large the table is.
+    A dictionary is made of equally long pieces from varying places of ``rows_per_language`` rows, and has
+    ``dictionary_bytes`` at most, however large the table is.
     """
+    length = dictionary_bytes // rows_per_language
+    start = 1 + F.pmod(F.xxhash64("id", "text"), F.greatest(F.length("text") - length + 1, F.lit(1)))
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"))
-    sample = (known.select("id", "lang", F.substring("text", 1, 500).alias("text")).withColumn("n", F.row_number().over(order))
+    sample = (known.select("id", "lang", F.substring("text", start.cast("int"), F.lit(length)).alias("text")).withColumn("n", F.row_number().over(order))
               .where(F.col("n") <= rows_per_language).collect())
     found: dict[str, list[str]] = {
         row.lang: [] for row in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}

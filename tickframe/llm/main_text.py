@@ -72,6 +72,10 @@ class Page(HTMLParser):
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>``, whatever it holds, as browsers do."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
 
@@ -97,7 +101,10 @@ class Page(HTMLParser):
             linked[self.parents[i]] += linked[i]
         out = []
         for i in range(n):
-            found = [f"tag {self.tags[i]}"] + [f"name {w}" for w in set(_SPLIT.split(self.names[i])) if w]
+            found = [f"name {w}" for w in set(_SPLIT.split(self.names[i])) if w]
+            if self.tags[i] not in INLINE:
+                # A tag says less about an element with names.
+                found.append(f"{'named' if found else 'tag'} {self.tags[i]}")
             if self.tags[i] in CONTAINERS:
                 found.append(f"links {int(4 * linked[i] / max(chars[i], 1))}")
                 found.append(f"size {min(4, int(math.log(chars[i] + 1, 5)))}")
@@ -122,12 +129,14 @@ class ContentModel:
                 counts.update((f, label[i]) for f in found)
         self.speaks = {f: math.log((counts[f, 1] + 0.3) / (states[1] + 0.6)) - math.log((counts[f, 0] + 0.3) / (states[0] + 0.6))
                        for f, _ in counts}
+        for known, other in (("named ", "tag "), ("tag ", "named ")):  # tags learnt with or without names only
+            self.speaks = {f.replace(known, other, 1): x for f, x in self.speaks.items() if f.startswith(known)} | self.speaks
         self.pair = pairs / pairs.sum(1, keepdims=True)
 
-    def marginals(self, page: Page) -> np.ndarray:
+    def marginals(self, page: Page, features: list[list[str]]) -> np.ndarray:
         """Each element's probability of being content."""
         n = len(page.tags)
-        odds = np.array([sum(self.speaks.get(f, 0.0) for f in found) for found in page.features()])
+        odds = np.array([sum(self.speaks.get(f, 0.0) for f in found) for found in features])
         own = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         up = np.stack([1 - own, own], 1).tolist()
         (p00, p01), (p10, p11) = self.pair.tolist()
@@ -156,13 +165,14 @@ class ContentModel:
         if not html:
             return ""
         page = Page(html)
-        content = self.marginals(page) > 0.5
+        features = page.features()
+        content = self.marginals(page, features) > 0.5
         hidden, block = [False] * len(page.tags), [0] * len(page.tags)
         for i in range(1, len(page.tags)):
             hidden[i] = page.tags[i] in HIDDEN or hidden[page.parents[i]]
             block[i] = block[page.parents[i]] if page.tags[i] in INLINE else i
-            if page.tags[i] in INLINE:
-                content[i] = content[block[i]]
+            if page.tags[i] in INLINE:  # as the text around it, unless its names speak against it
+                content[i] = content[page.parents[i]] and sum(self.speaks.get(f, 0.0) for f in features[i]) > -1
         blocks: list[list[str]] = []
         last = -1
         for i, text in page.pieces:
