@@ -8,6 +8,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tickframe.llm.decontamination import benchmark_matches, without_benchmark
@@ -17,7 +18,7 @@ from tickframe.llm.language import document_languages
 from tickframe.llm.licences import scan_licences
 from tickframe.llm.main_text import ContentModel, extract_main_text
 from tickframe.llm.near_duplicates import near_duplicates
-from tickframe.llm import licences, repeated_passages
+from tickframe.llm import licences, near_duplicates as duplicates, repeated_passages
 from tickframe.llm.passage_reports import repeated_passage_report
 from tickframe.llm.sharding import shard_documents
 from tickframe.llm.toxicity import document_toxicity
@@ -76,6 +77,27 @@ def test_near_duplicates_equal_brute_force(documents):
     assert near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_pairs_just_below_the_threshold_are_not_verified(spark):
+    # Made-up texts: 30 copies of one text with an edit each, and 30 texts that are about 0.7 similar to all of them.
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(300)]
+    rows = []
+    for n in range(60):
+        words = list(base)
+        for place in [7 * n % 300] if n < 30 else rng.sample(range(0, 300, 6), 10):
+            words[place] = f"x{n}-{place}"
+        rows.append((n, " ".join(words)))
+    signed = spark.createDataFrame(rows, "id long, text string").mapInArrow(
+        duplicates._signatures, "id long, size long, low long, high long, bands array<long>, prints array<long>, odd array<long>")
+    kept = (signed.alias("x").join(signed.alias("y"), F.expr("x.id < y.id") & duplicates._may_match("x", "y", 0.75, 1e-5))
+            .selectExpr("x.id", "y.id").collect())
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(296)} for _, t in rows]
+    similar = {(a, b) for a in range(60) for b in range(a + 1, 60) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    found = {tuple(r) for r in kept}
+    assert similar <= found
+    assert len(found - similar) <= 90
+
+
 def test_cleaning_keeps_repeated_rows_once(spark):
     rng = random.Random(8)
     twice, nameless, both, first, second = (sentence(rng, 90) for _ in range(5))

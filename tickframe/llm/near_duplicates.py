@@ -8,7 +8,10 @@ Documents with equal sets are joined first, so a large group of copies is one
 representative.  Representatives sharing a MinHash band are candidates.  Batches
 of fingerprint bits of a candidate pair are compared one after another, and the
 pair is dropped once the posterior probability that it reaches the threshold
-falls below ``miss``.  Every surviving pair is verified on the full sets.
+falls below ``miss``.  A sketch of bits then gives a lower bound of how many runs
+only one of the two documents has, which drops nearly all pairs just below the
+threshold and none that reaches it.  Every surviving pair is verified on the full
+sets.
 
 Large groups of near copies never emit all their pairs: each bucket is first
 compared with one pivot, the member that shares most buckets with others, and
@@ -35,6 +38,8 @@ SHARE = 250
 #: Fingerprint hashes, four bits of each, in 64-bit words that form one batch each.
 PRINTS = 512
 BATCHES = PRINTS // 16
+#: 64-bit words of the sketch that holds, per bit, whether an odd number of runs falls on it.
+ODD_WORDS = 32
 
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(
     0, 2**32, BANDS * ROWS + PRINTS, dtype=np.uint32) | np.uint32(1)
@@ -61,6 +66,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = len(batch)
         low, high = np.zeros(n, np.uint64), np.zeros(n, np.uint64)
         bands, prints = np.zeros((n, BANDS), np.uint64), np.zeros((n, BATCHES), np.uint64)
+        odd = np.zeros(n * ODD_WORDS, np.uint64)
+        word = np.repeat(np.arange(n), sizes) * ODD_WORDS + (hashes >> np.uint64(32)).astype(np.int64) % ODD_WORDS
+        np.bitwise_xor.at(odd, word, np.uint64(1) << (hashes & np.uint64(63)))
         if len(full):
             starts = at[:-1][full]
             low[full] = np.add.reduceat(hashes, starts)
@@ -77,10 +85,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shifts = (np.arange(PRINTS, dtype=np.uint64) % np.uint64(16) * np.uint64(4))[:, None]
             prints[full] = np.bitwise_or.reduce((nibbles << shifts).reshape(BATCHES, 16, -1), 1).T
         lists = [pa.ListArray.from_arrays(np.arange(0, n * w + 1, w, dtype=np.int32), pa.array(x.view(np.int64).ravel()))
-                 for x, w in ((bands, BANDS), (prints, BATCHES))]
+                 for x, w in ((bands, BANDS), (prints, BATCHES), (odd, ODD_WORDS))]
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(sizes), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)), *lists],
-            ["id", "size", "low", "high", "bands", "prints"])
+            ["id", "size", "low", "high", "bands", "prints", "odd"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +119,7 @@ def match_bounds(threshold: float, miss: float) -> list[int]:
 
 
 def _may_match(x: str, y: str, threshold: float, miss: float) -> Column:
-    """Whether the fingerprints keep the pair; all are read only if the first ones do."""
+    """Whether fingerprints and sketches keep the pair; each is read only if those before it do."""
     def differing(p: str, q: str) -> str:
         d = f"({p} ^ {q})"
         d = f"({d} | shiftright({d}, 1))"
@@ -119,7 +127,11 @@ def _may_match(x: str, y: str, threshold: float, miss: float) -> Column:
     bounds, first = match_bounds(threshold, miss), 4
     some = " + ".join(differing(f"{x}.prints[{k}]", f"{y}.prints[{k}]") for k in range(first))
     every = f"aggregate(zip_with({x}.prints, {y}.prints, (p, q) -> {differing('p', 'q')}), 0, (m, n) -> m + n)"
-    return F.expr(f"{some} <= {16 * first - bounds[first - 1]} AND {every} <= {PRINTS - bounds[-1]}")
+    # Each differing bit of the sketches stands for at least one run that only one document has.
+    apart = f"aggregate(zip_with({x}.odd, {y}.odd, (p, q) -> bit_count(p ^ q)), 0, (m, n) -> m + n)"
+    hundredths = round(threshold * 100)
+    return F.expr(f"{some} <= {16 * first - bounds[first - 1]} AND {every} <= {PRINTS - bounds[-1]}"
+                  f" AND {apart} * {100 + hundredths} <= ({x}.size + {y}.size) * {100 - hundredths}")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -151,7 +163,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     signed = stored(texts.mapInArrow(
-        _signatures, "id long, size long, low long, high long, bands array<long>, prints array<long>"), "signatures")
+        _signatures, "id long, size long, low long, high long, bands array<long>, prints array<long>, odd array<long>"), "signatures")
     filled = signed.where("size > 0 AND id IS NOT NULL")
     same = filled.groupBy("low", "high", "size").agg(F.min("id").alias("first"))
     first = same.select(F.col("first").alias("id"), "low", "high", "size")
@@ -160,12 +172,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     shared = band.groupBy("band").agg(F.count("*").alias("members"), F.min("id").alias("l"), F.max("id").alias("h")).where("l < h")
     members = stored(band.join(shared.select("band", "members"), "band"), "members")
     weights = members.groupBy("id").agg(F.sum("members").alias("weight"))
-    prints = filled.select("id", "prints", "bands").join(weights, "id").dropDuplicates(["id"])
+    prints = filled.select("id", "size", "prints", "odd", "bands").join(weights, "id").dropDuplicates(["id"])
     active = stored(members.select("id", "band").join(prints, "id"), "active")
     sets = stored(texts.join(weights.select("id"), "id", "left_semi").mapInArrow(_sets, "id long, items array<long>"), "sets")
 
-    pivot = active.groupBy("band").agg(F.max_by(F.struct("id", "prints"), F.struct("weight", -F.col("id"))).alias("p"))
-    close = (active.alias("x").join(pivot.select("band", "p.id", "p.prints").alias("y"),
+    pivot = active.groupBy("band").agg(F.max_by(F.struct("id", "size", "prints", "odd"), F.struct("weight", -F.col("id"))).alias("p"))
+    close = (active.alias("x").join(pivot.select("band", "p.*").alias("y"),
                                     (F.col("x.band") == F.col("y.band")) & (F.col("x.id") != F.col("y.id"))
                                     & _may_match("x", "y", threshold, miss))
              .groupBy(F.col("x.id").alias("a")).agg(F.max_by("y.id", "weight").alias("b")))
@@ -176,7 +188,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     open_bands = (labelled.groupBy("band").agg(F.min("component").alias("l"), F.max("component").alias("h"), F.count("*").alias("n"))
                   .where("l < h").select("band", F.ceil(F.col("n") / SHARE).cast("int").alias("shares")))
     left = stored(labelled.join(open_bands, "band")
-                  .select("band", "shares", "id", "component", "prints", "bands"), "open")
+                  .select("band", "shares", "id", "component", "size", "prints", "odd", "bands"), "open")
     # The rows are few and their comparison is long: a fixed number of tasks keeps them apart.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     x = left.withColumn("share", F.pmod(F.hash("id"), "shares")).repartition(tasks, "band", "share").alias("x")
