@@ -239,3 +239,13 @@ def test_pieces_decode_to_the_same_text(documents):
     encoded = encode_documents(documents, piece_model(), ["doc_id"])
     found = Counter((r.doc_id, r.text) for r in decode_documents(encoded, piece_model(), ["doc_id"]).collect())
     assert found == Counter((r.doc_id, r.text) for r in documents.collect())
+
+
+def test_encoding_and_decoding_run_in_separate_tasks(documents, spark, tmp_path):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    from tickframe.llm.jobs import encode_decode_job
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    decoded = encode_decode_job(spark, str(tmp_path))
+    assert decoded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert Counter((r.doc_id, r.text) for r in decoded.collect()) == Counter((r.doc_id, r.text) for r in documents.collect())

@@ -20,6 +20,7 @@ from tickframe.llm.passage_reports import repeated_passage_report
 from tickframe.llm.pieces import decode_documents, encode_documents
 from tickframe.llm.sharding import shard_documents
 from tickframe.llm.toxicity import document_toxicity
+from tickframe.session import work_dir
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -64,8 +65,10 @@ def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_decode_job(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document and the text that they decode to."""
-    encoded = encode_documents(read(spark, folder, "documents"), piece_model(), ["doc_id"])
-    return decode_documents(encoded, piece_model(), ["doc_id", "piece_ids"])
+    # Written in between, so that a task never holds the Python workers of both.
+    path = f"{work_dir(spark, 'pieces')}/encoded"
+    encode_documents(read(spark, folder, "documents"), piece_model(), ["doc_id"]).write.parquet(path)
+    return decode_documents(spark.read.parquet(path), piece_model(), ["doc_id", "piece_ids"])
 
 
 def languages_job(spark: SparkSession, folder: str) -> DataFrame:
