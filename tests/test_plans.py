@@ -2,6 +2,8 @@
 
 import pytest
 
+from tickframe import schemas
+from tickframe.operators import integrity
 from tickframe.plans import jobs
 
 READ_ONLY = [
@@ -30,3 +32,11 @@ def test_plan_stays_on_the_jvm_and_parallel(spark, small_store, name):
         assert python_node not in plan, python_node
     if name not in BLOCK_SUMMARY_SCANS:
         assert "SinglePartition" not in plan
+
+
+def test_new_keys_reach_the_ticks_without_a_shuffle_by_pair(spark):
+    tables = {name: spark.createDataFrame([], schemas.TABLES[name]) for name in schemas.STORE_TABLES}
+    changed, _ = integrity.cascade_rekey(spark, tables, "pairs", {2: 1002})
+    plan = changed["ticks"]._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan

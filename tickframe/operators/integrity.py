@@ -130,7 +130,8 @@ def cascade_rekey(spark: SparkSession, tables: dict[str, DataFrame], table: str,
 
     def remap(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
         mm = m.withColumnRenamed(col, column)
-        j = df.join(mm, column, "left")
+        # The mapping comes from the caller's memory; sent to the rows, it spares a shuffle by the skewed id.
+        j = df.join(F.broadcast(mm), column, "left")
         n = j.filter(F.col("_new").isNotNull())
         res = j.withColumn(column, F.coalesce("_new", column).cast("int")).drop("_new")
         return res.select(*df.columns), n
