@@ -249,3 +249,24 @@ def test_encoding_and_decoding_run_in_separate_tasks(documents, spark, tmp_path)
     decoded = encode_decode_job(spark, str(tmp_path))
     assert decoded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
     assert Counter((r.doc_id, r.text) for r in decoded.collect()) == Counter((r.doc_id, r.text) for r in documents.collect())
+
+
+def largest_batch(spark):
+    """Bytes of the largest batch in which 17 MB of made-up texts in one partition reach Python."""
+    texts = spark.range(0, 3000, 1, 1).select(F.concat(F.col("id"), F.repeat(F.lit(" made up"), 700)).alias("text"))
+
+    def sizes(batches):
+        import pyarrow as pa
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+    return texts.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0]
+
+
+def test_texts_are_encoded_in_small_batches(documents, spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    from tickframe.llm.jobs import piece_model
+    from tickframe.llm.pieces import encode_documents
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    encode_documents(documents, piece_model(), ["doc_id"])
+    assert largest_batch(spark) < 6_000_000

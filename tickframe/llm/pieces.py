@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm.words import chunks, mix
+from tickframe.session import small_batches
 
 SPACE = "\u2581"
 #: Longer words are cut here, which only moves piece borders.
@@ -98,24 +99,33 @@ class PieceTable:
         ends = np.cumsum(lengths)
         word, left = np.repeat(np.arange(len(words)), lengths), np.repeat(ends, lengths) - np.arange(len(codes))
         found = []
-        for n, (h, hashes, ids, scores) in enumerate(zip(_hashes(codes, len(self.ids)), self.hashes, self.ids, self.scores), 1):
-            start = np.flatnonzero(self.seen[h >> np.uint64(44)] & (left[:len(h)] >= n)) if n > 1 else np.arange(len(codes))
-            if not len(hashes):
+        begun, raw = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+        for n, (hashes, ids, scores) in enumerate(zip(self.hashes, self.ids, self.scores), 1):
+            # Only substrings that end inside their word go on.
+            inside = left[begun] >= n
+            begun, raw = begun[inside], raw[inside]
+            raw = raw * _FACTOR + codes[begun + n - 1]
+            if not len(hashes) or not len(begun):
                 continue
-            at = np.minimum(np.searchsorted(hashes, h[start]), len(hashes) - 1)
-            hit = hashes[at] == h[start]
+            start, h = begun, mix(raw + np.uint64(n))
+            if n > 1:
+                likely = self.seen[h >> np.uint64(44)]
+                start, h = start[likely], h[likely]
+            at = np.minimum(np.searchsorted(hashes, h), len(hashes) - 1)
+            hit = hashes[at] == h
             found.append((start[hit], np.full(hit.sum(), n), ids[at[hit]], scores[at[hit]]))
             if n == 1:
                 found.append((start[~hit], np.ones((~hit).sum(), np.int64), np.full((~hit).sum(), -1, np.int32), np.full((~hit).sum(), self.unknown)))
         start, n, ids, scores = (np.concatenate(x) for x in zip(*found))
-        order = np.argsort(start + n, kind="stable")
+        # Small numbers are sorted much faster.
+        order = np.argsort((start + n).astype(np.uint16 if len(codes) < 1 << 16 else np.int64), kind="stable")
         start, n, ids, scores = start[order], n[order], ids[order], scores[order]
         begin = (ends - lengths)[word[start]]
         return word[start], start - begin, start + n - begin, ids, scores
 
-    def best_pieces(self, words: list[str], best: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of all words in one array and how many each has, from the best score into each place of each word."""
-        word, start, end, ids, scores = self.edges(words)
+    def best_pieces(self, words: list[str], edges: tuple[np.ndarray, ...], best: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all words in one array and how many each has, from their edges and the best score into each place of each word."""
+        word, start, end, ids, scores = edges
         lengths = np.array([len(w) for w in words])
         first = np.cumsum(lengths + 1) - lengths - 1
         fits = np.flatnonzero(best[first[word] + start] + scores == best[first[word] + end])
@@ -138,6 +148,21 @@ class PieceTable:
         return out.astype(np.int32), np.bincount(word, n, len(words)).astype(np.int64)
 
 
+#: Kinds of an edge's word, start, end, piece and score.
+EDGE_KINDS = ["<i4", "<i4", "<i4", "<i4", "<f8"]
+
+
+def packed_edges(edges: tuple[np.ndarray, ...]) -> bytes:
+    """Edges as bytes, one of their columns after another."""
+    return b"".join(x.astype(kind).tobytes() for x, kind in zip(edges, EDGE_KINDS))
+
+
+def unpacked_edges(data: bytes) -> tuple[np.ndarray, ...]:
+    """The edges that ``packed_edges`` made bytes of."""
+    n = len(data) // 24
+    return tuple(np.frombuffer(data, kind, n, 4 * n * k) for k, kind in enumerate(EDGE_KINDS))
+
+
 def split_pieces(text: str) -> list[str]:
     """Words of a text, each with the spaces before it as space signs."""
     return _WORDS.findall(SPACE + text.replace(SPACE, _LITERAL).replace(" ", SPACE)) if text else []
@@ -167,24 +192,24 @@ def encode_documents(documents: DataFrame, model: str, columns: list[str]) -> Da
     ``model`` is the path of a SentencePiece model on the Spark driver, which sends
     it to the executors.
     """
-    # Rows are large here, so tasks must hand over few at a time.
-    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+    small_batches(documents.sparkSession)
     table = PieceTable.load(model)
     edge = "struct<start: int, score: double>"
     names = [f"c{k}" for k in range(len(columns))]
     kinds = [documents.schema[c].dataType.simpleString() for c in columns]
 
-    def lattice(words: list[str]) -> pa.Array:
-        """Edges of each word by the place where they end."""
+    def lattice(words: list[str]) -> tuple[pa.Array, bytes]:
+        """Edges of each word by the place where they end, and all of them packed."""
         if not words:
-            return pa.array([], pa.list_(pa.list_(pa.struct([("start", pa.int32()), ("score", pa.float64())]))))
-        word, start, end, _, scores = table.edges(words)
+            return pa.array([], pa.list_(pa.list_(pa.struct([("start", pa.int32()), ("score", pa.float64())])))), b""
+        found = table.edges(words)
+        word, start, end, _, scores = found
         lengths = np.array([len(w) for w in words])
         first = np.cumsum(lengths) - lengths
         cut = np.searchsorted(first[word] + end, np.arange(1, lengths.sum() + 2))
         edges = pa.StructArray.from_arrays([pa.array(start.astype(np.int32)), pa.array(scores)], ["start", "score"])
         places = pa.ListArray.from_arrays(cut.astype(np.int32), edges)
-        return pa.ListArray.from_arrays(np.append(first, lengths.sum()).astype(np.int32), places)
+        return pa.ListArray.from_arrays(np.append(first, lengths.sum()).astype(np.int32), places), packed_edges(found)
 
     def lattices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
@@ -204,9 +229,10 @@ def encode_documents(documents: DataFrame, model: str, columns: list[str]) -> Da
                 last = b == len(words)
                 one = [0, len(batch) if last else 0]
                 rows = [pa.ListArray.from_arrays(one, batch.column(n)) for n in names]
+                places, edges = lattice(words[a:b])
                 yield pa.RecordBatch.from_arrays(
                     [*rows, pa.array([before + a], pa.int32()), pa.ListArray.from_arrays(one, numbers), pa.array([words[a:b]], pa.list_(pa.string())),
-                     pa.ListArray.from_arrays([0, b - a], lattice(words[a:b]))], [*names, "before", "numbers", "words", "lattices"])
+                     pa.ListArray.from_arrays([0, b - a], places), pa.array([edges], pa.binary())], [*names, "before", "numbers", "words", "lattices", "edges"])
 
     def assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows of a task arrive in the order in which its words were numbered.
@@ -222,7 +248,7 @@ def encode_documents(documents: DataFrame, model: str, columns: list[str]) -> Da
                 words = row.column("words").flatten().to_pylist()
                 if words:
                     best = row.column("best").flatten().flatten().to_numpy(zero_copy_only=False)
-                    pool, sizes = (np.concatenate(x) for x in zip((pool, sizes), table.best_pieces(words, best)))
+                    pool, sizes = (np.concatenate(x) for x in zip((pool, sizes), table.best_pieces(words, unpacked_edges(row.column("edges")[0].as_py()), best)))
                 texts = row.column("numbers").flatten()
                 if not len(texts):  # lattices of words in the rows to come
                     continue
@@ -237,11 +263,11 @@ def encode_documents(documents: DataFrame, model: str, columns: list[str]) -> Da
 
     made = ", ".join(f"{n} array<{t}>" for n, t in zip(names, kinds))
     chunked = documents.select(*(F.col(c).alias(n) for c, n in zip(columns, names)), F.col("text").cast("string").alias("text")).mapInArrow(
-        lattices, f"{made}, before int, numbers array<array<int>>, words array<string>, lattices array<array<array<{edge}>>>")
+        lattices, f"{made}, before int, numbers array<array<int>>, words array<string>, lattices array<array<array<{edge}>>>, edges binary")
     # The best score of any path to each place of each word.
     best = F.expr("""transform(lattices, word -> aggregate(word, array(0D), (best, ending) -> array_append(best,
         aggregate(ending, double('-infinity'), (most, e) -> greatest(most, best[e.start] + e.score)))))""")
-    result = chunked.select(*names, "before", "numbers", "words", best.alias("best")).mapInArrow(
+    result = chunked.select(*names, "before", "numbers", "words", "edges", best.alias("best")).mapInArrow(
         assembled, ", ".join(f"{n} {t}" for n, t in zip(names, kinds)) + ", piece_ids array<int>")
     return result.select(*(F.col(n).alias(c) for c, n in zip(columns, names)), "piece_ids")
 

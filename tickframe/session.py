@@ -27,6 +27,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand rows with whole texts to Python few at a time, as every worker and its task hold a batch each."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder, the same one for the whole session.
 
