@@ -15,11 +15,12 @@ from tickframe.llm.language import identify_languages, learn_dictionaries
 from tickframe.llm.near_duplicates import near_duplicates
 from tickframe.llm.passage_reports import remove_repeated_passages
 from tickframe.llm.pieces import encode_documents
-from tickframe.session import work_dir
+from tickframe.session import small_batches, work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is clear, with that language."""
+    small_batches(spark)
     learnt = learn_dictionaries(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
     return identify_languages(docs, learnt, keep=True)
 

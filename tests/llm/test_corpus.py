@@ -270,3 +270,9 @@ def test_texts_are_encoded_in_small_batches(documents, spark):
     spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
     encode_documents(documents, piece_model(), ["doc_id"])
     assert largest_batch(spark) < 6_000_000
+
+
+def test_repeated_passages_are_removed_in_small_batches(documents, spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    repeated_passage_report(documents)
+    assert largest_batch(spark) < 6_000_000

@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.fm_index import FMIndex
 from tickframe.llm.words import Words, chunks, mix, run_hashes, split_words
-from tickframe.session import work_dir
+from tickframe.session import small_batches, work_dir
 
 ANCHOR = 12
 #: Distinct stretches of text in one index shard.
 SHARD = 10_000
+#: Bytes of text whose words are looked at together; their hashes and places take many times as much.
+CHUNK_BYTES = 250_000
 
 
 def anchored_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -80,6 +82,7 @@ def without_repeats(documents: DataFrame, finish: Callable[[str | None, np.ndarr
     if not ANCHOR <= window <= 40:
         raise ValueError(f"a window has {ANCHOR} to 40 words")
     spark = documents.sparkSession
+    small_batches(spark)
     folder = work_dir(spark, "repeated-passages")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
@@ -90,7 +93,7 @@ def without_repeats(documents: DataFrame, finish: Callable[[str | None, np.ndarr
     keyed = documents.select(*columns, text.alias("text"), F.xxhash64(text).alias("k1"), F.xxhash64(text, F.lit(1)).alias("k2"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", CHUNK_BYTES):
             at, _, _, anchor = anchored_runs(split_words(batch.column("text")), window)
             keys = batch.column("k1").to_numpy()[at]
             pairs, n = np.unique(np.stack((anchor.view(np.int64), keys)), axis=1, return_counts=True) if len(at) else (np.zeros((2, 0), np.int64), at)
@@ -109,7 +112,7 @@ def without_repeats(documents: DataFrame, finish: Callable[[str | None, np.ndarr
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.set_column(0, "text", _unpacked(batch.column("text")))
-            for part in chunks(iter([batch]), "text"):
+            for part in chunks(iter([batch]), "text", CHUNK_BYTES):
                 words = split_words(part.column("text"))
                 at, first, n, anchor = anchored_runs(words, window)
                 keep = np.zeros(len(at), bool)
