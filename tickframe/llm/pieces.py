@@ -33,7 +33,7 @@ SPACE = "\u2581"
 LONGEST = 256
 CHUNK_BYTES = 250_000
 #: Characters of new words whose lattices one row carries.
-LATTICE_CHARS = 50_000
+LATTICE_CHARS = 25_000
 #: A task forgets the words it knows once they have this many characters.
 KNOWN_CHARS = 4_000_000
 _WORDS = re.compile(rf"{SPACE}*[^{SPACE}]{{1,{LONGEST}}}|{SPACE}{{1,{LONGEST}}}")
