@@ -87,3 +87,16 @@ def test_registration_is_idempotent(spark):
     assert {"EURUSD", "GER30"} <= names and len(names) == 9
     again_aliases, again_links = catalog.register_aliases(scope, pairs, aliases, links)
     assert again_aliases.count() == aliases.count() and again_links.count() == links.count() == 4
+
+
+def test_cleaned_rows_are_not_shuffled_by_feed(spark):
+    quotes = spark.createDataFrame([_quote(1), _quote(2, bid=1.05), _quote(3, symbol="T")], schemas.RAW_QUOTES)
+    plan = clean.clean_quotes(quotes)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_code_of_a_row_with_several_prices_is_small_enough_to_compile(spark):
+    quotes = clean.with_prices(spark.createDataFrame([_quote(1)], schemas.RAW_QUOTES)).select("bid", "ask", "last")
+    code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(quotes._jdf.queryExecution().executedPlan())
+    # The JVM leaves methods of more than 8,000 bytes interpreted.
+    assert code.size() and all(code.apply(i)._3().maxMethodCodeSize() < 8000 for i in range(code.size()))

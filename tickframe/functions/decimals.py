@@ -53,25 +53,33 @@ def round_exact(x, precision: int, scale: int) -> Column:
     return F.when(is_finite(x), signed)
 
 
-def round_fast(x, precision: int, scale: int) -> Column:
-    """``round_exact`` with a double-arithmetic fast path.
+def rounded_steps(x, scale: int) -> Column:
+    """``|x|`` in steps of the last decimal, rounded half up from the double's exact value, as a long.
 
-    ``|x| * 10^scale`` is off from the exact product by at most a few units
-    in its last place, so when its fraction is clearly away from one half
-    ``floor(y + 0.5)`` is already the exactly rounded integer and is scaled
-    back with an exact decimal multiplication.  Only values within that
-    error of a half (rare) take the exact decimal path.
+    Null for NaN and from 10^15 steps on; ``scale`` is 10 at most.  The product ``p`` of the value and
+    10^scale lacks ``err``, which is exact since the value's upper half has 24 bits.  That decides when ``p``
+    lies on a half.  The expression is kept short: a row's code with several of these must stay small enough
+    for the JVM to compile.
     """
-    x = _col(x)
-    a = F.abs(x)
-    y = a * F.lit(float(10 ** scale))
-    frac = y - F.floor(y)
-    safe = F.abs(frac - F.lit(0.5)) > (y * F.lit(1e-15) + F.lit(1e-9))
-    target = f"decimal({precision},{scale})"
-    step = F.lit(f"1e-{scale}").cast(f"decimal({scale},{scale})") if scale else F.lit(1)
-    n = F.floor(y + F.lit(0.5)).cast("decimal(20,0)")
-    quick = F.when(x < 0, -(n * step)).otherwise(n * step).try_cast(target)
-    return F.when(is_finite(x) & safe & (y < F.lit(1e17)), quick).otherwise(round_exact(x, precision, scale))
+    a, steps = F.abs(_col(x)), F.lit(float(10 ** scale))
+    p = a * steps
+    upper = a.cast("float").cast("double")
+    err = (upper * steps - p) + (a - upper) * steps
+    up = (p - F.floor(p) - F.lit(0.5)) + err >= F.lit(0.0)
+    return F.when(p < F.lit(1e15), F.floor(p) + up.cast("long"))
+
+
+def round_fast(x, precision: int, scale: int) -> Column:
+    """``round_exact`` in double arithmetic, for up to 15 digits."""
+    if precision > 15 or scale > 10:
+        return round_exact(x, precision, scale)
+    # A quotient with up to 15 digits is spelled with just these digits.
+    return (F.signum(_col(x)) * rounded_steps(x, scale) / F.lit(float(10 ** scale))).try_cast(f"decimal({precision},{scale})")
+
+
+def fits_price(x, precision: int = 15, scale: int = 5) -> Column:
+    """Whether ``round_price`` gives a value."""
+    return F.coalesce(rounded_steps(x, scale) < F.lit(10 ** precision), F.lit(False))
 
 
 def round_price(x, precision: int = 15, scale: int = 5) -> Column:

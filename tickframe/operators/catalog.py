@@ -42,8 +42,11 @@ def first_quotes(raw: DataFrame) -> DataFrame:
     all quotes; ``new_brokers``, ``new_pairs`` and ``batch_pair_ids`` give
     the same result on it as on the quotes.
     """
+    # Numbers alone keep the aggregate over all quotes hash-based; the collector's zone is text, so it is a key there.
+    by_zone = (accepted_quotes(raw).groupBy(*schemas.FEED_COLUMNS, "machine_tz")
+               .agg(F.min_by("point", "seq").alias("point"), F.min_by("digits", "seq").alias("digits"), F.min("seq").alias("seq")))
     first = F.min_by(F.struct("seq", "machine_tz", "point", "digits"), "seq").alias("_q")
-    return (accepted_quotes(raw).groupBy(*schemas.FEED_COLUMNS).agg(first)
+    return (by_zone.groupBy(*schemas.FEED_COLUMNS).agg(first)
             .select(*schemas.FEED_COLUMNS, "_q.seq", "_q.machine_tz", "_q.point", "_q.digits"))
 
 

@@ -38,7 +38,7 @@ def prices_ok() -> F.Column:
 
 
 def price_fits(c: str) -> F.Column:
-    return decimals.round_price(c).isNotNull()
+    return decimals.fits_price(c)
 
 
 def _recv_mark() -> F.Column:
@@ -46,9 +46,9 @@ def _recv_mark() -> F.Column:
     return F.unix_millis(F.col("recv_local").cast("timestamp"))
 
 
-def _prepare(raw: DataFrame, block_rows: int) -> DataFrame:
+def _prepare(raw: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
     keyed = sequence.with_feed_key(raw, schemas.FEED_COLUMNS)
-    return sequence.materialize(sequence.assign_seq_blocks(keyed, "seq", block_rows))
+    return sequence.assign_seq_blocks(keyed, "seq", block_rows)
 
 
 def drop_repeated_quotes(raw: DataFrame,
@@ -60,7 +60,7 @@ def drop_repeated_quotes(raw: DataFrame,
     null, NaN equals NaN), so A, A, A keeps the first and A, B, A keeps all.
     Replayed rows (same seq) count once.  Returns the kept raw rows.
     """
-    kept = sequence.drop_repeats(_prepare(raw, block_rows), REPEAT_FIELDS, "seq")
+    kept = sequence.drop_repeats(_prepare(raw, block_rows)[0], REPEAT_FIELDS, "seq")
     return kept.drop(sequence.FEED, sequence.BLOCK)
 
 
@@ -76,14 +76,18 @@ def clean_quotes(raw: DataFrame, block_rows: int = sequence.DEFAULT_BLOCK_ROWS,
     earlier run, so runs over consecutive slices of a feed give the same
     result as one run over all of it.  Keeps ``_feed`` and ``_blk``.
     """
-    prepared = _prepare(raw, block_rows)
-    last = None if state is None else state.select(sequence.FEED, F.col("last_raw").alias("_last"))
+    prepared, feeds = _prepare(raw, block_rows)
+    last = init = None
+    if state is not None:
+        state = state.join(feeds, sequence.FEED).drop(sequence.FEED).withColumnRenamed("_feed_no", sequence.FEED)
+        last = state.select(sequence.FEED, F.col("last_raw").alias("_last"))
+        init = state.select(
+            sequence.FEED, F.col("last_epoch").alias("_last_epoch"),
+            F.col("high_mark").alias("_high"), F.col("last_tick").alias("_last_tick"))
     kept = sequence.drop_repeats(prepared, REPEAT_FIELDS, "seq", initial=last)
-    kept = sequence.materialize(kept.withColumn(RECV_MARK, _recv_mark()))
-    init = None if state is None else state.select(
-        sequence.FEED, F.col("last_epoch").alias("_last_epoch"),
-        F.col("high_mark").alias("_high"), F.col("last_tick").alias("_last_tick"))
-    return sequence.flag_and_number(kept, "broker_epoch", RECV_MARK, "seq", numbered, init)
+    kept = kept.withColumn(RECV_MARK, _recv_mark())
+    numbered_ticks = sequence.flag_and_number(kept, "broker_epoch", RECV_MARK, "seq", numbered, init)
+    return sequence.with_feed_key(numbered_ticks, schemas.FEED_COLUMNS)
 
 
 STATE_SCHEMA = (f"{sequence.FEED} struct<broker_name:string,broker_tz:string,is_demo:boolean,"
@@ -101,9 +105,8 @@ def feed_state(raw: DataFrame, cleaned: DataFrame, numbered: str | None = None,
     One row per feed: last raw quote values, last seq, last kept broker
     epoch, highest numbered receive mark and last tick number.
     """
-    row = F.struct(*[F.col(c) for c in REPEAT_FIELDS])
     raw_last = (sequence.with_feed_key(raw, schemas.FEED_COLUMNS).groupBy(sequence.FEED)
-                .agg(F.max_by(row, "seq").alias("last_raw"), F.max("seq").alias("last_seq")))
+                .agg(sequence.last_values(REPEAT_FIELDS, "seq").alias("last_raw"), F.max("seq").alias("last_seq")))
     use = F.col(numbered) if numbered else F.lit(True)
     kept = (cleaned.groupBy(sequence.FEED)
             .agg(F.max_by("broker_epoch", "seq").alias("last_epoch"),
@@ -154,7 +157,7 @@ def number_ticks_by_high_water(raw: DataFrame,
 def number_ticks_by_run(raw: DataFrame,
                         block_rows: int = sequence.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """seq and tick_no: counts up while the receive millisecond repeats."""
-    kept = sequence.drop_repeats(_prepare(raw, block_rows), REPEAT_FIELDS, "seq")
+    kept = sequence.drop_repeats(_prepare(raw, block_rows)[0], REPEAT_FIELDS, "seq")
     kept = sequence.materialize(kept.withColumn(RECV_MARK, _recv_mark()))
     return sequence.number_by_run(kept, RECV_MARK, "seq").select("seq", "tick_no")
 
@@ -203,12 +206,13 @@ def reject_reason() -> F.Column:
             .when(decimals.whole_volume("volume").isNull(), F.lit("volume")))
 
 
-def quarantine_quotes(raw: DataFrame) -> DataFrame:
-    """Distinct raw quotes that cannot become ticks, with the reason."""
-    return (distinct_quotes(raw)
-            .withColumn("reason", reject_reason())
-            .filter(F.col("reason").isNotNull())
-            .select("seq", "broker_name", "symbol", "reason"))
+def quarantine_quotes(raw: DataFrame, *more: str) -> DataFrame:
+    """Distinct raw quotes that cannot become ticks, with the reason and ``more`` of their columns.
+
+    Copies of a quote have the same reason, so only rejected ones are compared.
+    """
+    return (distinct_quotes(raw.withColumn("reason", reject_reason()).filter(F.col("reason").isNotNull()))
+            .select("seq", "broker_name", "symbol", "reason", *more))
 
 
 def catalog_feeds(brokers: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -246,7 +250,14 @@ def resolve_key_collisions(new: DataFrame, stored: DataFrame, order: str = "seq"
     lo, hi = new.agg(F.min("recv_ts"), F.max("recv_ts")).first()
     if lo is not None:
         stored = stored.filter(F.col("recv_ts").between(F.lit(lo), F.lit(hi)))
-    stored_keys = stored.select(*key).join(new.select(*slot).distinct(), slot, "left_semi")
+    # Few times have a collision; only their ticks are ordered and numbered.
+    keys = new.select(*key, F.lit(1).alias("_new")).unionByName(stored.select(*key, F.lit(0).alias("_new")))
+    crowded = sequence.materialize(
+        keys.groupBy(*key).agg(F.sum("_new").alias("_new"), F.count("*").alias("_all"))
+        .filter("_new > 0 and _all > 1").select(*slot).distinct())
+    calm = new.join(crowded, slot, "left_anti")
+    new = new.join(crowded, slot, "left_semi")
+    stored_keys = stored.select(*key).join(crowded, slot, "left_semi")
     taken = stored_keys.distinct().withColumn("_stored", F.lit(True))
     w_key = Window.partitionBy(*key).orderBy(order)
     marked = (new.join(taken, key, "left")
@@ -264,4 +275,4 @@ def resolve_key_collisions(new: DataFrame, stored: DataFrame, order: str = "seq"
                (F.coalesce(F.col("_base"), F.lit(-1)) + F.row_number().over(w_rank)).cast("int"))
                .otherwise(F.col("tick_no")))
            .drop("_collides", "_smax", "_base"))
-    return out
+    return calm.unionByName(out)

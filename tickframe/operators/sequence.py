@@ -13,14 +13,14 @@ block:
 3. the prefixes are joined back on (feed, block) and combined with the
    in-block window values.
 
-The row side stays hash-partitioned by (feed, block) throughout, so the join
-and the following windows need no further shuffle of the rows.  Results do
-not depend on the block size; tests run with tiny blocks to cross edges.
+Rows are shuffled once, by (feed, block), for all in-block windows; what a
+later step needs of them is written, and the summaries, which are small, are
+sent to the rows.  Results do not depend on the block size; tests run with
+tiny blocks to cross edges.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,43 +44,49 @@ def with_feed_key(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def assign_seq_blocks(df: DataFrame, order: str = "seq",
-                      block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Add ``_blk``: the order key's block within its feed.
+                      block_rows: int = DEFAULT_BLOCK_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Add ``_blk``, the order key's block within its feed, and number the feeds.
 
     Block width is chosen per feed from its span and row count, so that a
-    block holds about ``block_rows`` rows whatever the feed's size.
+    block holds about ``block_rows`` rows whatever the feed's size.  In the
+    rows ``_feed`` becomes a number, since sorting by names and zones takes
+    several times as long; the second result has ``_feed`` as it was and the
+    number, ``_feed_no``.
     """
-    stats = (df.groupBy(FEED)
-             .agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"),
-                  F.count(F.lit(1)).alias("_n"))
-             .withColumn("_width", F.greatest(
-                 F.lit(1).cast("long"),
-                 F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-                        * F.lit(float(block_rows)) / F.col("_n")).cast("long")))
-             .select(FEED, "_lo", "_width"))
-    return (df.join(stats, FEED)
+    feeds = materialize(df.groupBy(FEED)
+                        .agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"),
+                             F.count(F.lit(1)).alias("_n"))
+                        .withColumn("_width", F.greatest(
+                            F.lit(1).cast("long"),
+                            F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
+                                   * F.lit(float(block_rows)) / F.col("_n")).cast("long")))
+                        .select(FEED, "_lo", "_width", F.monotonically_increasing_id().alias("_feed_no")))
+    rows = (df.join(feeds, FEED)
             .withColumn(BLOCK, F.floor((F.col(order) - F.col("_lo")) / F.col("_width")).cast("long"))
-            .drop("_lo", "_width"))
+            .drop(FEED, "_lo", "_width").withColumnRenamed("_feed_no", FEED))
+    return rows, feeds.select(FEED, "_feed_no")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint rows hash-partitioned by (feed, block) into the shared checkpoint folder.
-
-    The ordered scans read their input twice (rows and per-block
-    summaries); reading a checkpoint instead of recomputing the lineage
-    keeps the source from being scanned again for every summary, and the
-    kept partitioning lets the (feed, block) windows and aggregates run
-    without another shuffle.  It also cuts the lineage, so a lost executor
-    only costs the tasks after the checkpoint.
+    """Write rows to a new folder under the shared checkpoint folder and read them back.
+
+    What several later steps read is computed once.  Spark also learns how large
+    the result is before it plans them: a small summary is then sent to the rows
+    it is joined with, instead of shuffling these by feed, which would put a hot
+    feed into one task.
+    """
+    from tickframe.session import work_dir
+    path = work_dir(df.sparkSession, "sequence")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def last_values(values: list[str], order: str | Column) -> Column:
+    """Aggregate: a struct of ``values`` in the last row.
+
+    One ``max_by`` for each keeps the aggregate hash-based; with a struct or text Spark sorts all rows.
     """
-    from tickframe.session import checkpoint_dir
-    checkpoint_dir(df.sparkSession)
-    # Persisted first, so writing the checkpoint reads the computed rows
-    # instead of computing them a second time.
-    staged = df.repartition(FEED, BLOCK).persist(StorageLevel.MEMORY_AND_DISK)
-    out = staged.checkpoint(eager=True)
-    staged.unpersist()
-    return out
+    return F.struct(*[F.max_by(v, order).alias(v) for v in values])
 
 
 def _in_block(order: list[str]) -> Window:
@@ -108,13 +114,12 @@ def previous_row(df: DataFrame, order: list[str], order_key: Column,
     """
     row = F.struct(*[F.col(v) for v in values])
     lagged = df.withColumn(name, F.lag(row).over(_in_block(order)))
-    last = (lagged.groupBy(FEED, BLOCK)
-            .agg(F.max_by(row, order_key).alias("_last")))
+    last = df.groupBy(FEED, BLOCK).agg(last_values(values, order_key).alias("_last"))
     if initial is not None:
         last = last.unionByName(initial.select(
             FEED, F.lit(-1).cast("long").alias(BLOCK), "_last"))
-    carry = (last.withColumn("_carry", F.lag("_last").over(_over_blocks()))
-             .select(FEED, BLOCK, "_carry"))
+    carry = materialize(last.withColumn("_carry", F.lag("_last").over(_over_blocks()))
+                        .select(FEED, BLOCK, "_carry"))
     return (lagged.join(carry, [FEED, BLOCK], "left")
             .withColumn(name, F.coalesce(F.col(name), F.col("_carry")))
             .drop("_carry"))
@@ -160,18 +165,20 @@ def flag_and_number(df: DataFrame, epoch: str, mark: str, order: str = "seq",
     w_before = w.rowsBetween(Window.unboundedPreceding, -1)
     use = F.col(counted) if counted else F.lit(True)
     eff = F.when(use, F.col(mark))
+    raised = use & (F.col("_lprev_max").isNull() | (F.col(mark) > F.col("_lprev_max")))
+    # Numbers inside the block: of the row, of the last one that passed all earlier marks, and the highest mark.
     local = (df
-             .withColumn("_use", use)
-             .withColumn("_li", F.sum(F.col("_use").cast("long")).over(upto))
+             .withColumn("_li", F.sum(use.cast("long")).over(upto))
              .withColumn("_lprev_epoch", F.lag(epoch).over(w))
-             .withColumn("_lprev_max", F.max(eff).over(w_before)))
-    local = local.withColumn(
-        "_lraise", F.col("_use") & (F.col("_lprev_max").isNull() | (F.col(mark) > F.col("_lprev_max"))))
+             .withColumn("_lprev_max", F.max(eff).over(w_before))
+             .withColumn("_lraise", F.max(F.when(raised, F.col("_li"))).over(upto))
+             .withColumn("_lmax", F.greatest("_lprev_max", eff)).drop("_lprev_max"))
+    local = materialize(local)
     summary = (local.groupBy(FEED, BLOCK).agg(
-        F.sum(F.col("_use").cast("long")).alias("_cnt"),
+        F.sum(use.cast("long")).alias("_cnt"),
         F.max_by(epoch, order).alias("_last_epoch"),
-        F.max(F.when(F.col("_use"), F.col(mark))).alias("_bmax"),
-        F.max(F.when(F.col("_lraise"), F.col("_li"))).alias("_bfirst")))
+        F.max(eff).alias("_bmax"),
+        F.max("_lraise").alias("_bfirst")))
     if initial is not None:
         # The earlier run, seen as one block before all others: its last
         # numbered row is the (_last_tick + 1)-th since its last reset.
@@ -190,22 +197,18 @@ def flag_and_number(df: DataFrame, epoch: str, mark: str, order: str = "seq",
         "_raise_at", F.when(F.col("_bmax").isNotNull() & (
             F.col("_max_before").isNull() | (F.col("_bmax") > F.col("_max_before"))),
             F.col("_cnt_before") + F.col("_bfirst")))
-    carry = (summary
-             .withColumn("_reset_before", F.max("_raise_at").over(wb))
-             .select(FEED, BLOCK, "_cnt_before", "_max_before", "_epoch_before", "_reset_before"))
-    joined = local.join(carry, [FEED, BLOCK], "left")
+    carry = materialize(summary
+                        .withColumn("_reset_before", F.max("_raise_at").over(wb))
+                        .select(FEED, BLOCK, "_cnt_before", "_max_before", "_epoch_before", "_reset_before"))
     prev_epoch = F.coalesce(F.col("_lprev_epoch"), F.col("_epoch_before"))
-    prev_max = F.greatest(F.col("_lprev_max"), F.col("_max_before"))
-    joined = (joined
-              .withColumn("is_bad", F.coalesce(F.col(epoch) < prev_epoch, F.lit(False)))
-              .withColumn("_idx", F.col("_cnt_before") + F.col("_li"))
-              .withColumn("_reset", F.col("_use") & (prev_max.isNull() | (F.col(mark) > prev_max))))
-    last_reset = F.greatest(
-        F.max(F.when(F.col("_reset"), F.col("_idx"))).over(upto),
-        F.col("_reset_before"))
-    return (joined.withColumn("tick_no", F.when(F.col("_use"), (F.col("_idx") - last_reset).cast("int")))
-            .drop("_use", "_li", "_lprev_epoch", "_lprev_max", "_lraise", "_cnt_before",
-                  "_max_before", "_epoch_before", "_reset_before", "_idx", "_reset"))
+    # The last row that passed all marks of its block reset the number if it passed those of earlier blocks too.
+    reset_here = F.col("_max_before").isNull() | (F.col("_lmax") > F.col("_max_before"))
+    since = F.when(reset_here, F.col("_lraise")).otherwise(F.col("_reset_before") - F.col("_cnt_before"))
+    return (local.join(carry, [FEED, BLOCK], "left")
+            .withColumn("is_bad", F.coalesce(F.col(epoch) < prev_epoch, F.lit(False)))
+            .withColumn("tick_no", F.when(use, (F.col("_li") - since).cast("int")))
+            .drop("_li", "_lprev_epoch", "_lraise", "_lmax", "_cnt_before",
+                  "_max_before", "_epoch_before", "_reset_before"))
 
 
 def number_by_run(df: DataFrame, mark: str, order: str = "seq") -> DataFrame:

@@ -112,9 +112,10 @@ def clean_batch(raw: DataFrame, block_rows: int = sequence.DEFAULT_BLOCK_ROWS,
     """Zone-valid quotes cleaned per feed: repeats dropped, is_bad and tick_no added.
 
     Rows with unusable prices stay in (they count for repeats and bad
-    flags) with ``_price_ok`` false and no tick number.
+    flags) with ``_price_ok`` false and no tick number.  Both clocks are
+    converted here, once per quote, as that takes longer than any other step.
     """
-    accepted = raw.filter(clean.zones_ok())
+    accepted = clean.with_clocks(raw.filter(clean.zones_ok())).drop("machine_tz", "point", "digits")
     return clean.clean_quotes(accepted.withColumn(OK, clean.prices_ok()), block_rows,
                               numbered=OK, state=state)
 
@@ -125,17 +126,15 @@ def ticks_from_clean(cleaned: DataFrame, brokers: DataFrame, pairs: DataFrame,
 
     ``keep`` names extra columns of ``cleaned`` to carry along.
     """
-    good = clean.with_prices(clean.with_clocks(cleaned.filter(F.col(OK))))
-    feeds = clean.catalog_feeds(brokers, pairs)
+    good = clean.with_prices(cleaned.filter(F.col(OK)))
+    feeds = sequence.materialize(clean.catalog_feeds(brokers, pairs))
     keyed = good.join(feeds, schemas.FEED_COLUMNS)
     new = keyed.select(*schemas.TICK_COLUMNS, "seq", *(keep or []))
     return clean.resolve_key_collisions(new, stored.select(*schemas.TICK_COLUMNS))
 
 
 def rejects_of(raw: DataFrame) -> DataFrame:
-    return (clean.distinct_quotes(raw).withColumn("reason", clean.reject_reason())
-            .filter(F.col("reason").isNotNull())
-            .select("seq", "broker_name", "symbol", "reason"))
+    return clean.quarantine_quotes(raw)
 
 
 def quarantined(spark: SparkSession, target: str, batch_id: str) -> DataFrame:
@@ -161,9 +160,8 @@ def ingest(spark: SparkSession, raw: DataFrame, cat: dict[str, DataFrame], store
     """Ingest one batch of raw quotes into the store at ``target``.
 
     With ``register`` false the catalog in ``cat`` is taken as already
-    registered for these quotes.  The cleaned rows are written once under
-    ``<target>/cleaned`` and both the ticks and the per-feed end state are
-    derived from that copy, so the cleaning runs once per batch.
+    registered for these quotes.  Cleaning writes its rows once; both the
+    ticks and the per-feed end state are derived from that copy.
     """
     from tickframe.session import prepare
     prepare(spark)
@@ -171,11 +169,7 @@ def ingest(spark: SparkSession, raw: DataFrame, cat: dict[str, DataFrame], store
     if batch_id in written_batches(spark, target):
         return IngestResult(written_ticks(spark, target, batch_id), quarantined(spark, target, batch_id), True)
     registered = register_catalog(spark, raw, cat, target, run_time) if register else cat
-    # A folder of its own exists even if no quote is left.
-    cleaned_path = f"{store.table_path(target, 'cleaned')}/{BATCH}={batch_id}"
     cleaned = clean_batch(raw, block_rows, state)
-    cleaned.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(cleaned_path)
-    cleaned = spark.read.schema(cleaned.schema).parquet(cleaned_path)
     new = ticks_from_clean(cleaned, registered["brokers"], registered["pairs"], stored)
     (store.with_broker_date(new.select(*schemas.TICK_COLUMNS))
      .withColumn(BATCH, F.lit(batch_id))
@@ -218,9 +212,8 @@ def day_state_deltas(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     Columns as ``clean.feed_state`` plus ``batch``; a null means the day
     did not move that part of the state (no kept or no numbered quote).
     """
-    row = F.struct(*[F.col(c) for c in clean.REPEAT_FIELDS])
     raw_last = (sequence.with_feed_key(raw, schemas.FEED_COLUMNS).groupBy(sequence.FEED, BATCH)
-                .agg(F.max_by(row, "seq").alias("last_raw"), F.max("seq").alias("last_seq")))
+                .agg(sequence.last_values(clean.REPEAT_FIELDS, "seq").alias("last_raw"), F.max("seq").alias("last_seq")))
     use = F.col(OK)
     kept = (cleaned.groupBy(sequence.FEED, BATCH)
             .agg(F.max_by("broker_epoch", "seq").alias("last_epoch"),
@@ -277,19 +270,15 @@ def incremental_ingest(spark: SparkSession, raw: DataFrame, source: str, target:
            for n in ("brokers", "pairs", "aliases", "pair_aliases")}
     registered = register_catalog(spark, pending.drop(BATCH), cat, target, run_time)
     state = state_after(spark, target) if done else None
-    cleaned_path = store.table_path(target, "cleaned")
     cleaned = clean_batch(pending, block_rows, state)
-    cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(cleaned_path)
     written_days = [r[0] for r in pending.select(BATCH).distinct().collect()]
-    cleaned = (spark.read.schema(cleaned.schema).parquet(cleaned_path)
-               .filter(F.col(BATCH).isin(written_days)))
     stored = stored_ticks(spark, target, store.read_table(spark, source, "ticks"))
     new = ticks_from_clean(cleaned, registered["brokers"], registered["pairs"], stored, [BATCH])
     ticks_path = store.table_path(target, "ticks")
     (store.with_broker_date(new.select(*schemas.TICK_COLUMNS, BATCH))
      .repartitionByRange(store.TICK_PARTITION, "pair_id", "recv_ts")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(store.TICK_PARTITION, BATCH).parquet(ticks_path))
-    (rejects_of(pending).join(pending.select("seq", BATCH).distinct(), "seq")
+    (clean.quarantine_quotes(pending, BATCH)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(store.table_path(target, "quarantine")))
     (day_state_deltas(pending.filter(clean.zones_ok()), cleaned)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(store.table_path(target, "feed_state")))

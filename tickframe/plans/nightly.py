@@ -45,7 +45,7 @@ def ingest_new(store: VersionedStore, raw: DataFrame, run_time=None,
     now = ingest_plan.register_catalog(spark, fresh, before, work, run_time)
     for name in CATALOG:
         store.append(name, now[name].join(before[name], schemas.TABLES[name].fieldNames()[:1 + (name == "pair_aliases")], "left_anti"))
-    cleaned = store_admin.write_and_read(spark, ingest_plan.clean_batch(fresh, block_rows, state), work, "cleaned")
+    cleaned = ingest_plan.clean_batch(fresh, block_rows, state)
     ticks = store.append("ticks", ingest_plan.ticks_from_clean(cleaned, now["brokers"], now["pairs"], store.read("ticks")))
     if HISTORY in store.folders:
         store.append(HISTORY, exact_base_candles(ticks))
