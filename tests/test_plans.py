@@ -5,6 +5,7 @@ import pytest
 from tickframe import schemas
 from tickframe.operators import integrity
 from tickframe.plans import jobs
+from tickframe.sources import archive
 
 READ_ONLY = [
     "time_bucket", "bucket_spine", "ticks_in_buckets", "candles", "candles_with_bounds",
@@ -40,3 +41,9 @@ def test_new_keys_reach_the_ticks_without_a_shuffle_by_pair(spark):
     plan = changed["ticks"]._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "hashpartitioning" not in plan
+
+
+def test_archive_text_is_made_after_the_ticks_are_laid_out(spark):
+    ticks = spark.createDataFrame([], schemas.TICKS).selectExpr("*", "1 AS broker_id", "'S' AS symbol")
+    plan = archive.archive_rows(ticks)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("date_format") < plan.index("rangepartitioning")

@@ -36,7 +36,9 @@ def ingest_new(store: VersionedStore, raw: DataFrame, run_time=None,
     """
     spark = store.spark
     state = store.read("feed_state")
-    fresh = store_admin.write_and_read(spark, clean.without_replays(raw, state), work_dir(spark, "nightly-ingest"), "raw_quotes")
+    fresh = raw
+    if "feed_state" in store.folders:
+        fresh = store_admin.write_and_read(spark, clean.without_replays(raw, state), work_dir(spark, "nightly-ingest"), "raw_quotes")
     old_pairs = store.read("pairs")
     if fresh.isEmpty():
         return old_pairs.limit(0)

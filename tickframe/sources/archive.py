@@ -54,8 +54,21 @@ def archive_text_columns(ticks: DataFrame) -> list:
     return [rendered[tick].alias(old) for old, tick in ARCHIVE_COLUMNS]
 
 
+def archive_rows(old: DataFrame) -> DataFrame:
+    """Archive text of ticks that have their ``broker_id`` and ``symbol``, laid out as files.
+
+    Range partitioning keeps each output file a contiguous stretch of one
+    feed and splits a hot feed over many tasks (hash partitioning on the
+    folder columns would send a whole feed to one task).  It looks at all rows
+    first to find the ranges, so text is made from them only afterwards.
+    """
+    return (old.select(*schemas.TICK_COLUMNS, "broker_id", "symbol")
+            .repartitionByRange("broker_id", "symbol", "recv_ts")
+            .select(*archive_text_columns(old), "broker_id", "symbol"))
+
+
 def export_archive(ticks: DataFrame, pairs: DataFrame, cutoff, path: str) -> DataFrame:
-    """Write ticks with broker_ts before ``cutoff`` as bzip2 CSV, one folder per
+    """Write ticks with broker_ts before ``cutoff`` as gzip CSV, one folder per
     broker id and symbol.  Returns per-pair row counts of what was written.
 
     Times are written in UTC with milliseconds, so import gives the ticks back
@@ -63,14 +76,8 @@ def export_archive(ticks: DataFrame, pairs: DataFrame, cutoff, path: str) -> Dat
     """
     old = (ticks.filter(F.col("broker_ts") < F.lit(cutoff).cast("timestamp"))
            .join(pairs.select("pair_id", "broker_id", "symbol"), "pair_id"))
-    # Range partitioning keeps each output file a contiguous stretch of one
-    # feed and splits a hot feed over many tasks (hash partitioning on the
-    # folder columns would send a whole feed to one task).
-    (old.select(*archive_text_columns(old), "broker_id", "symbol", "recv_ts")
-     .repartitionByRange("broker_id", "symbol", "recv_ts")
-     .drop("recv_ts")
-     .write.mode("overwrite").partitionBy("broker_id", "symbol")
-     .option("header", True).option("compression", "bzip2").option("nullValue", "")
+    (archive_rows(old).write.mode("overwrite").partitionBy("broker_id", "symbol")
+     .option("header", True).option("compression", "gzip").option("nullValue", "")
      .csv(path))
     return (old.groupBy("broker_id", "pair_id", "symbol")
             .agg(F.count(F.lit(1)).alias("row_count")))
