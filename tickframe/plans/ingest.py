@@ -124,12 +124,13 @@ def ticks_from_clean(cleaned: DataFrame, brokers: DataFrame, pairs: DataFrame,
                      stored: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Keyed ticks (with seq) from cleaned quotes; collisions renumbered against ``stored``.
 
-    ``keep`` names extra columns of ``cleaned`` to carry along.
+    ``keep`` names extra columns of ``cleaned`` to carry along.  The ticks are
+    written before collisions are looked for, since that reads them several times.
     """
     good = clean.with_prices(cleaned.filter(F.col(OK)))
     feeds = sequence.materialize(clean.catalog_feeds(brokers, pairs))
     keyed = good.join(feeds, schemas.FEED_COLUMNS)
-    new = keyed.select(*schemas.TICK_COLUMNS, "seq", *(keep or []))
+    new = sequence.materialize(keyed.select(*schemas.TICK_COLUMNS, "seq", *(keep or [])))
     return clean.resolve_key_collisions(new, stored.select(*schemas.TICK_COLUMNS))
 
 
