@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickframe import schemas
 from tickframe.functions import decimals
-from tickframe.operators import catalog, clean
+from tickframe.operators import catalog, clean, sequence
+from tickframe.plans import ingest
 
 
 def _quote(seq, broker_tz="UTC", machine_tz="UTC", bid=1.0, ask=1.1, last=0.0, volume=1,
@@ -100,3 +101,26 @@ def test_code_of_a_row_with_several_prices_is_small_enough_to_compile(spark):
     code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(quotes._jdf.queryExecution().executedPlan())
     # The JVM leaves methods of more than 8,000 bytes interpreted.
     assert code.size() and all(code.apply(i)._3().maxMethodCodeSize() < 8000 for i in range(code.size()))
+
+
+def test_rows_are_sorted_without_the_names_of_their_feed(spark, monkeypatch):
+    quotes = spark.createDataFrame([_quote(1), _quote(2, bid=1.05), _quote(3, symbol="T", demo=None)], schemas.RAW_QUOTES)
+    sorted_columns, number = [], sequence.flag_and_number
+
+    def seen(rows, *args):
+        sorted_columns.extend(rows.columns)
+        return number(rows, *args)
+    monkeypatch.setattr(sequence, "flag_and_number", seen)
+    rows = clean.clean_quotes(quotes).select("seq", *schemas.FEED_COLUMNS, f"{sequence.FEED}.symbol").collect()
+    assert sorted(map(tuple, rows)) == [(1, "B", "UTC", False, "S", "S"), (2, "B", "UTC", False, "S", "S"), (3, "B", "UTC", None, "T", "T")]
+    assert sorted_columns and not set(schemas.FEED_COLUMNS) & set(sorted_columns)
+
+
+def test_ticks_are_worked_out_once_before_collisions_are_looked_for(spark):
+    seed = catalog.seed_catalog(spark)
+    quotes = spark.createDataFrame([_quote(1), _quote(2, bid=1.05)], schemas.RAW_QUOTES)
+    brokers = catalog.register_brokers(quotes, seed["brokers"])
+    pairs = catalog.register_pairs(quotes, seed["brokers"], seed["pairs"])
+    ticks = ingest.ticks_from_clean(ingest.clean_batch(quotes), brokers, pairs, spark.createDataFrame([], schemas.TICKS))
+    assert ingest.OK not in ticks._jdf.queryExecution().executedPlan().toString()
+    assert ticks.count() == 2

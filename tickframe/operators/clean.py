@@ -74,9 +74,11 @@ def clean_quotes(raw: DataFrame, block_rows: int = sequence.DEFAULT_BLOCK_ROWS,
     boolean column, only those rows are numbered; the rest still count for
     ``is_bad``.  ``state`` (see ``feed_state``) continues each feed from an
     earlier run, so runs over consecutive slices of a feed give the same
-    result as one run over all of it.  Keeps ``_feed`` and ``_blk``.
+    result as one run over all of it.  Keeps ``_feed`` and ``_blk``.  While
+    rows are sorted, their feed's number stands for its names and zone.
     """
     prepared, feeds = _prepare(raw, block_rows)
+    prepared = prepared.drop(*schemas.FEED_COLUMNS)
     last = init = None
     if state is not None:
         state = state.join(feeds, sequence.FEED).drop(sequence.FEED).withColumnRenamed("_feed_no", sequence.FEED)
@@ -87,7 +89,9 @@ def clean_quotes(raw: DataFrame, block_rows: int = sequence.DEFAULT_BLOCK_ROWS,
     kept = sequence.drop_repeats(prepared, REPEAT_FIELDS, "seq", initial=last)
     kept = kept.withColumn(RECV_MARK, _recv_mark())
     numbered_ticks = sequence.flag_and_number(kept, "broker_epoch", RECV_MARK, "seq", numbered, init)
-    return sequence.with_feed_key(numbered_ticks, schemas.FEED_COLUMNS)
+    names = feeds.select(F.col("_feed_no").alias(sequence.FEED), F.col(sequence.FEED).alias("_names"))
+    return (numbered_ticks.join(names, sequence.FEED).select("*", "_names.*")
+            .drop(sequence.FEED).withColumnRenamed("_names", sequence.FEED))
 
 
 STATE_SCHEMA = (f"{sequence.FEED} struct<broker_name:string,broker_tz:string,is_demo:boolean,"
