@@ -62,3 +62,15 @@ def test_candles_and_replays_over_batches(spark, small_store):
     assert found == {0: (1.1, 1.2, 2), 15: (1.4, 1.4, 1), 30: (1.3, 1.3, 1), 45: (1.6, 1.6, 1)}
     clean = spark.read.parquet(f"{base}/out/clean")
     assert sorted(r.seq for r in clean.collect()) == [1, 2, 3, 4, 5, 6, 7, 8]
+
+
+def test_candles_of_a_batch_are_merged_once(spark, small_store):
+    plans = {}
+
+    class Seen(feeds.CandleBatches):
+        def _write(self, rows, name, batch_id):
+            plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+            super()._write(rows, name, batch_id)
+    quotes = store.read_table(spark, small_store, "raw_quotes").limit(50)
+    Seen(work_dir(spark, "stream-merge"), 900, timedelta(minutes=10))(quotes, 0)
+    assert "Aggregate" not in plans["candles"] and "Aggregate" not in plans["open"]

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from tickframe import schemas
 from tickframe.functions import timefn
-from tickframe.operators import clean
+from tickframe.operators import clean, sequence
 from tickframe.plans import ingest as ingest_plan
 from tickframe.sources import store
 
@@ -244,7 +244,8 @@ class CandleBatches(CleanBatches):
         if previous is not None:
             still_open = spark.read.schema(candles.schema).parquet(f"{self.target}/open/{BATCH}={previous}")
             candles = candles.unionByName(still_open)
-        candles = merge_candles(candles)
+        # Merging sorts all ticks, so it is done once for both kinds of candles.
+        candles = sequence.materialize(merge_candles(candles))
         closed = F.lit(False) if latest is None else self._ended_by(latest)
         self._write(candles.filter(closed), "candles", batch_id)
         self._write(candles.filter(~closed), "open", batch_id)
